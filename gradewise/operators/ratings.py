@@ -64,7 +64,10 @@ def filter_popular_courses(rows: DataFrame, min_rows: int = MIN_COURSE_ROWS) ->
 
 
 def supported_triples(
-    scored: DataFrame, min_student_rows: int = MIN_STUDENT_ROWS, min_course_rows: int = MIN_COURSE_ROWS
+    scored: DataFrame,
+    min_student_rows: int = MIN_STUDENT_ROWS,
+    min_course_rows: int = MIN_COURSE_ROWS,
+    count_courseless_rows: bool = False,
 ) -> DataFrame:
     """(sid, cid, gpa, n, total) for the rows that pass both thresholds.
 
@@ -74,14 +77,20 @@ def supported_triples(
     a window over triples; a student has at most one triple per course and GPA,
     so no window partition grows with the raw row count. Course totals are a tiny
     aggregate that adaptive execution broadcasts for the semi join.
+
+    Rows without a course never reach the output. With ``count_courseless_rows``
+    they still count toward their student's threshold, as in the row-level
+    ``filter_active_students`` followed by ``filter_popular_courses``.
     """
-    keyed = scored.where(F.col("sid").isNotNull() & F.col("cid").isNotNull())
+    keyed = scored.where(F.col("sid").isNotNull())
+    if not count_courseless_rows:
+        keyed = keyed.where(F.col("cid").isNotNull())
     triples = keyed.groupBy("sid", "cid", "gpa").agg(
         F.count(F.lit(1)).alias("n"), F.sum("score").alias("total")
     )
     per_student = F.sum("n").over(Window.partitionBy("sid"))
     active = triples.withColumn("_student_rows", per_student).where(F.col("_student_rows") >= min_student_rows)
-    active = active.drop("_student_rows")
+    active = active.drop("_student_rows").where(F.col("cid").isNotNull())
     popular = (
         active.groupBy("cid").agg(F.sum("n").alias("_course_rows")).where(F.col("_course_rows") >= min_course_rows)
     )

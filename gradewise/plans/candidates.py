@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gradewise.operators import candidates as C
 from gradewise.plans.cleaning import records
 from gradewise.session import work_dir
+from gradewise.functions.sqltext import RECORDS
 
 
 def candidate_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,3 +34,41 @@ def export_candidate_lists(spark: SparkSession, folder: str, k: int = 7, out_dir
     out = out_dir or work_dir(spark, "candidate-lists")
     C.candidate_lists(records(spark, folder), k).write.mode("errorifexists").json(out)
     return spark.read.schema("sid bigint, courses string").json(out)
+
+
+# ---- reference statements (DuckDB dialect, over the raw tables) ------------
+
+CANDIDATE_PAIRS_SQL = f"""
+WITH r AS ({RECORDS}),
+cat AS (SELECT DISTINCT cid FROM r WHERE cid IS NOT NULL),
+g AS (SELECT sid, gpa, min(cid) AS lo, max(cid) AS hi FROM r WHERE sid IS NOT NULL AND cid IS NOT NULL GROUP BY sid, gpa)
+SELECT g.sid, cat.cid, g.gpa FROM g CROSS JOIN cat WHERE g.lo <> g.hi OR cat.cid <> g.lo
+"""
+
+UNTAKEN_COURSES_SQL = f"""
+WITH r AS ({RECORDS}),
+cat AS (SELECT DISTINCT cid FROM r WHERE cid IS NOT NULL),
+s AS (SELECT DISTINCT sid FROM r WHERE sid IS NOT NULL)
+SELECT s.sid, cat.cid FROM s CROSS JOIN cat
+EXCEPT SELECT sid, cid FROM r
+"""
+
+FIRST_CANDIDATES_SQL = f"""
+SELECT sid, CAST(rank AS INTEGER) AS rank, cid FROM (
+  SELECT sid, cid, row_number() OVER (PARTITION BY sid ORDER BY cid) AS rank
+  FROM (SELECT DISTINCT sid, cid FROM ({CANDIDATE_PAIRS_SQL})))
+WHERE rank <= 7
+"""
+
+COURSE_LISTS_SQL = f"""
+SELECT sid, '[' || array_to_string(list_sort(list_distinct(list(cid))), ',') || ']' AS courses
+FROM ({RECORDS}) WHERE sid IS NOT NULL GROUP BY sid
+"""
+
+CANDIDATE_LISTS_SQL = f"""
+WITH u AS ({UNTAKEN_COURSES_SQL}),
+k AS (SELECT sid, cid FROM u QUALIFY row_number() OVER (PARTITION BY sid ORDER BY cid) <= 7),
+a AS (SELECT sid, array_to_string(list_sort(list(cid)), ',') AS txt FROM k GROUP BY sid),
+s AS (SELECT DISTINCT student_id AS sid FROM grade_records WHERE student_id IS NOT NULL)
+SELECT s.sid, '[' || coalesce(a.txt, '') || ']' AS courses FROM s LEFT JOIN a ON a.sid = s.sid
+"""

@@ -9,6 +9,7 @@ from gradewise.operators import ratings as R
 from gradewise.operators import similarity as S
 from gradewise.plans.cleaning import records
 from gradewise.sources import tables
+from gradewise.functions.sqltext import POSITIVE_GPA, RATINGS, RECORDS, SCORE, VALID
 
 RECORDS_VIEW = "grade_records"
 
@@ -77,3 +78,90 @@ def approx_course_students(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return S.approx_score_quantiles(records(spark, folder))
+
+
+# ---- reference statements (DuckDB dialect, over the raw tables) ------------
+
+TOP_GPA_RECORDS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY gpa DESC, sid ASC NULLS LAST, cid ASC NULLS LAST, semester ASC NULLS LAST,
+       recorded_at ASC NULLS LAST, grade ASC NULLS LAST) AS INTEGER) AS rank, sid, cid, gpa, grade, semester
+FROM ({RECORDS}) WHERE {VALID} AND gpa IS NOT NULL AND NOT isnan(gpa)
+ORDER BY rank LIMIT 10
+"""
+
+SEMESTER_FIGURES_SQL = f"""
+SELECT semester, count(*) AS attempts, count(DISTINCT sid) AS students, count(DISTINCT cid) AS courses,
+       avg({SCORE}) AS mean_score, avg(CASE WHEN grade = 'F' THEN 1.0 ELSE 0.0 END::DOUBLE) AS f_share
+FROM ({RECORDS}) WHERE {VALID} AND semester IS NOT NULL GROUP BY semester
+"""
+
+STUDENT_PROFILES_SQL = f"""
+SELECT sid, count(*) AS "rows", count(*) FILTER (WHERE {VALID}) AS attempts,
+       count(*) FILTER (WHERE grade = 'W') AS withdrawals,
+       count(DISTINCT cid) FILTER (WHERE {VALID}) AS courses,
+       avg(CASE WHEN {VALID} THEN {SCORE} END) AS mean_score,
+       max(gpa) FILTER (WHERE {POSITIVE_GPA}) AS gpa,
+       min(semester) AS first_semester, max(semester) AS last_semester
+FROM ({RECORDS}) WHERE sid IS NOT NULL GROUP BY sid
+"""
+
+COURSE_PROFILES_SQL = f"""
+WITH per AS (
+  SELECT cid, count(*) FILTER (WHERE {VALID}) AS attempts, count(DISTINCT sid) FILTER (WHERE {VALID}) AS students,
+         avg(CASE WHEN {VALID} THEN {SCORE} END) AS mean_score,
+         count(*) FILTER (WHERE grade = 'F') AS f, count(*) FILTER (WHERE grade = 'W') AS w
+  FROM ({RECORDS}) WHERE cid IS NOT NULL GROUP BY cid)
+SELECT per.cid, attempts, students, mean_score,
+       CASE WHEN attempts > 0 THEN f / attempts END AS fail_share,
+       CASE WHEN attempts + w > 0 THEN w / (attempts + w) END AS withdrawal_share,
+       c.title, c.department
+FROM per LEFT JOIN course_catalog c ON c.course_id = per.cid
+"""
+
+LETTER_COUNTS_SQL = f"""
+SELECT cid, grade, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY cid) AS share
+FROM ({RECORDS}) WHERE {VALID} AND cid IS NOT NULL GROUP BY cid, grade
+"""
+
+RETAKE_CHANGES_SQL = f"""
+WITH per AS (
+  SELECT sid, cid, semester, avg({SCORE}) AS m FROM ({RECORDS})
+  WHERE {VALID} AND sid IS NOT NULL AND cid IS NOT NULL AND semester IS NOT NULL GROUP BY sid, cid, semester)
+SELECT sid, cid, count(*) AS semesters, min(semester) AS first_semester, max(semester) AS last_semester,
+       arg_min(m, semester) AS first_score, arg_max(m, semester) AS last_score,
+       arg_max(m, semester) - arg_min(m, semester) AS delta
+FROM per GROUP BY sid, cid HAVING count(*) >= 2
+"""
+
+DEPARTMENT_TRENDS_SQL = f"""
+SELECT c.department, r.semester, count(*) AS attempts, count(DISTINCT r.sid) AS students,
+       avg({SCORE}) AS mean_score, avg(CASE WHEN r.grade = 'F' THEN 1.0 ELSE 0.0 END::DOUBLE) AS f_share
+FROM ({RECORDS}) r LEFT JOIN course_catalog c ON c.course_id = r.cid
+WHERE {VALID} AND r.semester IS NOT NULL GROUP BY c.department, r.semester
+"""
+
+GPA_CONFLICTS_SQL = f"""
+WITH r AS (SELECT * FROM ({RECORDS}) WHERE sid IS NOT NULL AND {POSITIVE_GPA}),
+l AS (SELECT sid, gpa AS latest_gpa FROM r WHERE recorded_at IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY sid ORDER BY recorded_at DESC, gpa DESC) = 1)
+SELECT r.sid, count(DISTINCT r.gpa) AS n_gpas, min(r.gpa) AS min_gpa, max(r.gpa) AS max_gpa,
+       any_value(l.latest_gpa) AS latest_gpa
+FROM r LEFT JOIN l ON l.sid = r.sid GROUP BY r.sid HAVING count(DISTINCT r.gpa) >= 2
+"""
+
+GRADE_CODES_TOP_SQL = GRADE_CODES_SQL.strip() + " LIMIT 10"
+
+COENROLLMENT_SQL = f"""
+WITH p AS (SELECT DISTINCT sid, cid FROM ({RATINGS})), s AS (SELECT cid, count(*) AS n FROM p GROUP BY cid)
+SELECT a.cid AS cid_a, b.cid AS cid_b, count(*) AS shared, any_value(sa.n) AS students_a, any_value(sb.n) AS students_b
+FROM p a JOIN p b ON a.sid = b.sid AND a.cid < b.cid JOIN s sa ON sa.cid = a.cid JOIN s sb ON sb.cid = b.cid
+GROUP BY a.cid, b.cid
+"""
+
+JACCARD_NEIGHBORS_SQL = f"""
+WITH j AS (SELECT cid_a, cid_b, shared / (students_a + students_b - shared) AS jac FROM ({COENROLLMENT_SQL})),
+b AS (SELECT cid_a AS cid, cid_b AS neighbor, jac FROM j UNION ALL SELECT cid_b, cid_a, jac FROM j)
+SELECT cid, CAST(rank AS INTEGER) AS rank, neighbor, jac AS jaccard FROM (
+  SELECT *, row_number() OVER (PARTITION BY cid ORDER BY jac DESC, neighbor ASC) AS rank FROM b)
+WHERE rank <= 5
+"""

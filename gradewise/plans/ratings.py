@@ -10,6 +10,7 @@ from gradewise.operators import models
 from gradewise.operators import ratings as R
 from gradewise.plans.cleaning import records
 from gradewise.session import work_dir
+from gradewise.functions.sqltext import ACTIVE, POPULAR, RATINGS, SCORED, letter_at
 
 
 def filter_positive_gpa(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,7 +34,9 @@ def filter_popular_courses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def average_retakes(spark: SparkSession, folder: str) -> DataFrame:
-    return R.average_retakes(R.supported_triples(R.scored_rows(records(spark, folder))))
+    """Mean score per (sid, cid, gpa) over the rows kept by both row-level thresholds."""
+    triples = R.supported_triples(R.scored_rows(records(spark, folder)), count_courseless_rows=True)
+    return R.average_retakes(triples)
 
 
 def round_score(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,10 +83,44 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     return models.assemble_features(training_ratings(spark, folder))
 
 
-def student_summary_gpa(records_df: DataFrame) -> DataFrame:
-    """(sid, gpa): each student's largest GPA above 0."""
-    return (
-        records_df.where(F.col("sid").isNotNull())
-        .groupBy("sid")
-        .agg(F.max(F.when(grades.positive_gpa("gpa"), F.col("gpa"))).alias("gpa"))
-    )
+# ---- reference statements (DuckDB dialect, over the raw tables) ------------
+
+POSITIVE_GPA_ROWS_SQL = SCORED
+
+STUDENT_COUNTS_SQL = f"SELECT sid, count(*) AS n FROM ({SCORED}) WHERE sid IS NOT NULL GROUP BY sid"
+
+ACTIVE_STUDENT_ROWS_SQL = ACTIVE
+
+COURSE_COUNTS_SQL = f"SELECT cid, count(*) AS n FROM ({ACTIVE}) WHERE cid IS NOT NULL GROUP BY cid"
+
+POPULAR_COURSE_ROWS_SQL = POPULAR
+
+RETAKE_MEANS_SQL = f"SELECT sid, cid, gpa, avg(score) AS mean_score, count(*) AS n FROM ({POPULAR}) GROUP BY sid, cid, gpa"
+
+ROUNDED_MEANS_SQL = (
+    "SELECT sid, cid, gpa, mean_score, CAST(round_even(mean_score, 0) AS INTEGER) AS score "
+    f"FROM ({RETAKE_MEANS_SQL})"
+)
+
+TRAINING_RATINGS_SQL = RATINGS
+
+RATING_LETTERS_SQL = f"SELECT sid, cid, gpa, {letter_at('score')} AS grade FROM ({RATINGS})"
+
+FIRST_RATINGS_SQL = f"SELECT * FROM ({RATINGS}) ORDER BY sid, cid, gpa LIMIT 10"
+
+STUDENT_COURSE_SETS_SQL = (
+    "SELECT sid, list_sort(list_distinct(list(cid))) AS courses, CAST(count(DISTINCT cid) AS INTEGER) AS n_courses "
+    f"FROM ({RATINGS}) GROUP BY sid"
+)
+
+HEAVY_STUDENT_PAIRS_SQL = (
+    f"SELECT DISTINCT sid, cid FROM ({RATINGS}) WHERE sid IN "
+    f"(SELECT sid FROM ({RATINGS}) GROUP BY sid HAVING count(DISTINCT cid) > 15)"
+)
+
+RATING_SPLIT_SQL = (
+    "SELECT sid, cid, gpa, score, substr(md5(concat_ws(':', '12', CAST(sid AS VARCHAR), CAST(cid AS VARCHAR))), 1, 4) "
+    f">= 'cccd' AS held_out FROM ({RATINGS})"
+)
+
+RATING_FEATURES_SQL = f"SELECT sid, cid, gpa, score, [CAST(cid AS DOUBLE), gpa] AS features FROM ({RATINGS})"

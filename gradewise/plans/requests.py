@@ -10,6 +10,7 @@ from gradewise.plans.cleaning import records
 from gradewise.session import work_dir
 from gradewise.sources import factors as store
 from gradewise.sources import tables
+from gradewise.functions.sqltext import RATINGS, RECORDS, VALID_REQUESTS, clamp_round, dot, expanded, letter_at
 
 
 def build_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,3 +61,63 @@ def recommend_from_factors(spark: SparkSession, folder: str, k: int = 7) -> Data
         records(spark, folder), tables.student_factors(spark, folder), tables.course_factors(spark, folder), k
     )
     return top.select("sid", "rank", "cid", "score", grades.letter_of_prediction("score").alias("predicted_grade"))
+
+
+# ---- reference statements (DuckDB dialect, over the raw tables) ------------
+
+EXPANDED_REQUESTS_SQL = expanded("SELECT * FROM grade_requests")
+
+REQUEST_CHECKS_SQL = """
+SELECT request_id, reason IS NULL AS valid, reason FROM (
+  SELECT request_id, CASE WHEN student_id IS NULL THEN 'no_student'
+                          WHEN gpa IS NULL OR isnan(gpa) OR gpa = 0 THEN 'no_gpa'
+                          WHEN courses IS NULL OR len(courses) = 0 THEN 'no_courses' END AS reason
+  FROM grade_requests)
+"""
+
+UNSCORED_REQUESTS_SQL = f"""
+SELECT * FROM ({expanded(VALID_REQUESTS)}) e
+WHERE NOT EXISTS (SELECT 1 FROM student_factors s WHERE s.id = e.sid)
+   OR NOT EXISTS (SELECT 1 FROM course_factors c WHERE c.id = e.cid)
+"""
+
+COLD_START_SQL = f"""
+WITH v AS ({VALID_REQUESTS}),
+e AS (SELECT request_id, unnest(courses) AS cid FROM v),
+sc AS (SELECT e.request_id, count(*) AS n FROM e JOIN course_factors c ON c.id = e.cid GROUP BY e.request_id)
+SELECT v.request_id, CAST(len(v.courses) AS INTEGER) AS n_courses, s.id IS NOT NULL AS student_known,
+       CAST(CASE WHEN s.id IS NULL THEN 0 ELSE coalesce(sc.n, 0) END AS INTEGER) AS n_scored, v.channel
+FROM v LEFT JOIN student_factors s ON s.id = v.student_id LEFT JOIN sc ON sc.request_id = v.request_id
+"""
+
+FACTOR_SCORES_SQL = f"""
+SELECT request_id, position, sid, cid, raw, {clamp_round("raw")} AS score FROM (
+  SELECT e.request_id, e.position, e.sid, e.cid, {dot("s.features", "c.features")} AS raw
+  FROM ({EXPANDED_REQUESTS_SQL}) e JOIN student_factors s ON s.id = e.sid JOIN course_factors c ON c.id = e.cid)
+"""
+
+TAGGED_FACTORS_SQL = """
+SELECT 'student' AS kind, id, features FROM student_factors
+UNION ALL SELECT 'course' AS kind, id, features FROM course_factors
+"""
+
+FACTOR_RMSE_SQL = f"""
+WITH j AS (
+  SELECT r.score, CASE WHEN s.features IS NOT NULL AND c.features IS NOT NULL
+                       THEN {dot("s.features", "c.features")} END AS p
+  FROM ({RATINGS}) r LEFT JOIN student_factors s ON s.id = r.sid LEFT JOIN course_factors c ON c.id = r.cid)
+SELECT count(p) AS n, count(*) - count(p) AS dropped,
+       CASE WHEN count(p) > 0 THEN sqrt(avg((p - score) * (p - score))) END AS rmse
+FROM j
+"""
+
+FACTOR_RECOMMENDATIONS_SQL = f"""
+WITH t AS (SELECT DISTINCT sid, cid FROM ({RECORDS}) WHERE sid IS NOT NULL AND cid IS NOT NULL),
+cand AS (
+  SELECT s.id AS sid, c.id AS cid, {dot("s.features", "c.features")} AS score
+  FROM student_factors s CROSS JOIN course_factors c
+  WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.sid = s.id AND t.cid = c.id))
+SELECT sid, CAST(rank AS INTEGER) AS rank, cid, score, {letter_at(clamp_round("score"))} AS predicted_grade FROM (
+  SELECT *, row_number() OVER (PARTITION BY sid ORDER BY score DESC, cid ASC) AS rank FROM cand)
+WHERE rank <= 7
+"""

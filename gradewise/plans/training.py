@@ -27,6 +27,7 @@ from gradewise.session import ensure_checkpoint_dir, work_dir
 from gradewise.sources import factors as store
 from gradewise.sources import tables
 from gradewise.sources.records import read_grade_records, rename_id_columns
+from gradewise.functions.sqltext import RATINGS
 
 MODEL_CHOICES = ("forest", "als", "all")
 
@@ -311,3 +312,14 @@ def recommend_courses(spark: SparkSession, folder: str, k: int = 7, out_dir: str
     )
     result.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
+
+
+# ---- reference statements (DuckDB dialect, over the raw tables) ------------
+
+INCIDENCE_MATRIX_SQL = f"""
+WITH r AS ({RATINGS}),
+idx AS (SELECT sid, CAST(row_number() OVER (ORDER BY sid) - 1 AS INTEGER) AS i FROM (SELECT DISTINCT sid FROM r)),
+w AS (SELECT CAST(count(*) AS INTEGER) AS size FROM idx)
+SELECT p.cid, any_value(w.size) AS size, list_sort(list(idx.i)) AS indices
+FROM (SELECT DISTINCT sid, cid FROM r) p JOIN idx ON idx.sid = p.sid CROSS JOIN w GROUP BY p.cid
+"""
