@@ -11,13 +11,21 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def dot(u: Column | str, v: Column | str) -> Column:
-    """Dot product of two numeric arrays in double precision.
-
-    Null when either side is null or the lengths differ, so a malformed factor
-    never produces a silently truncated score.
+def dot(u: Column | str, v: Column | str, length: int | None = None) -> Column:
+    """Dot product of two numeric arrays in double precision, summed left to right.
+
+    With ``length`` known the sum is unrolled into plain arithmetic on array
+    elements, which compiles into the generated code of the stage; without it a
+    higher-order function handles any length. Either way the result is null
+    when a side is null or the lengths differ (or differ from ``length``), so a
+    malformed factor never produces a silently truncated score.
     """
     a, b = _col(u), _col(v)
+    if length is not None:
+        total = F.lit(0.0)
+        for i in range(length):
+            total = total + a[i].cast("double") * b[i].cast("double")
+        return F.when((F.size(a) == length) & (F.size(b) == length), total)
     products = F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double"))
     total = F.aggregate(products, F.lit(0.0), lambda acc, p: acc + p)
     return F.when(F.size(a) == F.size(b), total)

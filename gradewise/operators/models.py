@@ -170,13 +170,14 @@ def tagged_als_factors(model: ALSModel) -> DataFrame:
     )
 
 
-def factor_predictions(rows: DataFrame, student_factors: DataFrame, course_factors: DataFrame) -> DataFrame:
+def factor_predictions(rows: DataFrame, student_factors: DataFrame, course_factors: DataFrame,
+                       length: int | None = None) -> DataFrame:
     """Rows whose student and course both have factors, with ``prediction`` (float dot
     product, as ALS computes it) and ``predicted_grade``. Other rows give nothing."""
     s = student_factors.select(F.col("id").cast("bigint").alias("sid"), F.col("features").alias("_u"))
     c = course_factors.select(F.col("id").cast("bigint").alias("cid"), F.col("features").alias("_v"))
     joined = rows.join(s, "sid").join(c, "cid")
-    pred = dot("_u", "_v").cast("float")
+    pred = dot("_u", "_v", length).cast("float")
     return joined.select(*rows.columns, pred.alias("prediction")).withColumn(
         "predicted_grade", grades.letter_of_prediction("prediction")
     )
@@ -197,13 +198,14 @@ def rmse_of(scored: DataFrame, prediction: str = "prediction", label: str = "sco
     )
 
 
-def factor_rmse(ratings: DataFrame, student_factors: DataFrame, course_factors: DataFrame) -> DataFrame:
+def factor_rmse(ratings: DataFrame, student_factors: DataFrame, course_factors: DataFrame,
+                length: int = 20) -> DataFrame:
     """RMSE of the unrounded, unclamped factor dot product against the ratings; ratings
     lacking either factor are counted as dropped."""
     s = student_factors.select(F.col("id").cast("bigint").alias("sid"), F.col("features").alias("_u"))
     c = course_factors.select(F.col("id").cast("bigint").alias("cid"), F.col("features").alias("_v"))
     joined = ratings.join(s, "sid", "left").join(c, "cid", "left")
-    return rmse_of(joined.select("score", dot("_u", "_v").alias("prediction")))
+    return rmse_of(joined.select("score", dot("_u", "_v", length).alias("prediction")))
 
 
 def als_holdout_metrics(model: ALSModel, test: DataFrame) -> DataFrame:
@@ -212,4 +214,4 @@ def als_holdout_metrics(model: ALSModel, test: DataFrame) -> DataFrame:
     s = users.select(F.col("id").alias("sid"), F.col("features").alias("_u"))
     c = items.select(F.col("id").alias("cid"), F.col("features").alias("_v"))
     joined = test.join(s, "sid", "left").join(c, "cid", "left")
-    return rmse_of(joined.select("score", dot("_u", "_v").cast("float").alias("prediction")))
+    return rmse_of(joined.select("score", dot("_u", "_v", model.rank).cast("float").alias("prediction")))

@@ -136,8 +136,9 @@ def als_fit(spark: SparkSession, folder: str, out_dir: str | None = None) -> Dat
 
 def als_predict(spark: SparkSession, folder: str) -> DataFrame:
     _, train, _ = split_ratings(spark, folder)
-    users, items = M.als_factors(M.fit_als(train))
-    return M.factor_predictions(_valid_rows(spark, folder), users, items).select(
+    model = M.fit_als(train)
+    users, items = M.als_factors(model)
+    return M.factor_predictions(_valid_rows(spark, folder), users, items, model.rank).select(
         "request_id", "position", "sid", "cid", "gpa", "prediction", "predicted_grade"
     )
 
@@ -145,8 +146,9 @@ def als_predict(spark: SparkSession, folder: str) -> DataFrame:
 def als_top_courses(spark: SparkSession, folder: str, k: int = 7) -> DataFrame:
     """ALS fitted on all ratings; each rated student's ``k`` best-predicted unrated courses."""
     ratings = materialised_ratings(spark, records(spark, folder))
-    users, items = M.als_factors(M.fit_als(ratings))
-    top = scoring.top_untaken_by_factors(ratings, users, items, k)
+    model = M.fit_als(ratings)
+    users, items = M.als_factors(model)
+    top = scoring.top_untaken_by_factors(ratings, users, items, k, length=model.rank)
     prediction = F.col("score").cast("float")
     return top.select(
         "sid", "rank", "cid", prediction.alias("prediction"), grades.letter_of_prediction(prediction).alias("predicted_grade")
@@ -185,7 +187,7 @@ def hybrid_scores(rows: DataFrame, als: ALSModel, forest: PipelineModel) -> Data
     from gradewise.functions.vectors import dot
 
     known = F.col("_u").isNotNull() & F.col("_v").isNotNull()
-    with_pred = joined.withColumn("_als", grades.letter_of_prediction(dot("_u", "_v").cast("float")))
+    with_pred = joined.withColumn("_als", grades.letter_of_prediction(dot("_u", "_v", als.rank).cast("float")))
     scored = forest.transform(with_pred)
     forest_letter = grades.decode(F.col("prediction").cast("int"))
     return scored.select(
@@ -283,18 +285,19 @@ def train_from_folder(spark: SparkSession, folder: str, out_dir: str | None = No
 
 
 def forest_lookup(forest: PipelineModel, gpas: DataFrame, catalog: DataFrame) -> DataFrame:
-    """(gpa, fallback): per distinct GPA, a map from course id to the forest's score.
+    """(gpa, cid, fallback): the forest's score for every distinct GPA and catalog course.
 
     The forest reads only (course, GPA), so it runs once per distinct pair
     instead of once per student and course.
     """
     distinct = gpas.select("gpa").where(F.col("gpa").isNotNull()).distinct()
-    joined, _ = _with_catalog(distinct, catalog)
+    joined, _ = _with_catalog(distinct, catalog, key="gpa")
     pairs = joined.select("gpa", F.explode("catalog").alias("cid"))
     scored = M.forest_scores(forest, pairs)
-    return scored.groupBy("gpa").agg(
-        F.map_from_entries(F.collect_list(F.struct("cid", F.col("prediction").cast("int")))).alias("fallback")
-    )
+    return scored.select("gpa", "cid", F.col("prediction").cast("int").alias("fallback"))
+
+
+FALLBACK_BROADCAST_ROWS = 2_000_000
 
 
 def recommend_courses(spark: SparkSession, folder: str, k: int = 7, out_dir: str | None = None) -> DataFrame:
@@ -306,9 +309,11 @@ def recommend_courses(spark: SparkSession, folder: str, k: int = 7, out_dir: str
     profile = recs.where(F.col("sid").isNotNull()).groupBy("sid").agg(
         F.max(F.when(grades.positive_gpa("gpa"), F.col("gpa"))).alias("gpa")
     )
-    fallback = forest_lookup(fitted_forest, profile, catalog_ids(recs))
+    fallback = forest_lookup(fitted_forest, profile, catalog_ids(recs)).checkpoint(eager=True)
+    small = fallback.count() <= FALLBACK_BROADCAST_ROWS
     result = scoring.recommend_with_fallback(
-        recs, tables.student_factors(spark, folder), tables.course_factors(spark, folder), fallback, k
+        recs, tables.student_factors(spark, folder), tables.course_factors(spark, folder), fallback, k,
+        broadcast_fallback=small,
     )
     result.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
