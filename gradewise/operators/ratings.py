@@ -135,20 +135,20 @@ def stable_support_core(
     Both thresholds are re-applied until nothing changes. The fixpoint is unique
     (passing sets are closed under union), so removing every failing student and
     course at once in each round converges to it. Each round works on the
-    aggregated triples and is checkpointed, so the lineage stays one round long.
+    aggregated triples and is written to the shared work folder, so the lineage
+    stays one round long and each round is computed once.
     """
-    from gradewise.session import ensure_checkpoint_dir
+    from gradewise.session import materialise
 
-    ensure_checkpoint_dir(spark)
     keyed = scored_rows(records).where(F.col("sid").isNotNull() & F.col("cid").isNotNull())
     current = keyed.groupBy("sid", "cid", "gpa").agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("total"))
-    current = current.checkpoint(eager=True)
+    current = materialise(spark, current, "support-core", min_partitions=1)
     size = current.count()
     for _ in range(max_rounds):
         students = current.groupBy("sid").agg(F.sum("n").alias("m")).where(F.col("m") >= min_student_rows)
         courses = current.groupBy("cid").agg(F.sum("n").alias("m")).where(F.col("m") >= min_course_rows)
         nxt = current.join(students.select("sid"), "sid", "left_semi").join(courses.select("cid"), "cid", "left_semi")
-        nxt = nxt.select("sid", "cid", "gpa", "n", "total").checkpoint(eager=True)
+        nxt = materialise(spark, nxt.select("sid", "cid", "gpa", "n", "total"), "support-core", min_partitions=1)
         new_size = nxt.count()
         current = nxt
         if new_size == size:

@@ -10,7 +10,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from gradewise.operators import requests as Q
 from gradewise.operators import scoring
 from gradewise.operators.candidates import _with_catalog, catalog_ids
 from gradewise.plans.cleaning import records
-from gradewise.session import ensure_checkpoint_dir, work_dir
+from gradewise.session import materialise, work_dir
 from gradewise.sources import factors as store
 from gradewise.sources import tables
 from gradewise.sources.records import read_grade_records, rename_id_columns
@@ -33,9 +32,8 @@ MODEL_CHOICES = ("forest", "als", "all")
 
 
 def materialised_ratings(spark: SparkSession, records_df: DataFrame) -> DataFrame:
-    """Training ratings, checkpointed so that estimators re-read a table, not the plan."""
-    ensure_checkpoint_dir(spark)
-    return R.training_ratings(records_df).checkpoint(eager=True)
+    """Training ratings written once, so that estimators re-read a table, not the plan."""
+    return materialise(spark, R.training_ratings(records_df), "ratings")
 
 
 def split_ratings(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -50,7 +48,7 @@ def split_ratings(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFram
 def _kmeans(spark: SparkSession, folder: str, hashed: bool = False):
     ratings = materialised_ratings(spark, records(spark, folder))
     vectors = K.hashed_course_vectors(ratings) if hashed else K.course_vectors(ratings)
-    vectors = vectors.checkpoint(eager=True)
+    vectors = materialise(spark, vectors, "course-vectors")
     model = K.fit_kmeans(vectors)
     return model, vectors
 
@@ -220,7 +218,7 @@ def train_metrics(spark: SparkSession, ratings: DataFrame, model: str = "als") -
     if model not in MODEL_CHOICES:
         raise ValueError(f"model must be one of {MODEL_CHOICES}, not {model!r}")
     train, test = R.split(ratings)
-    vectors = K.course_vectors(ratings).checkpoint(eager=True)
+    vectors = materialise(spark, K.course_vectors(ratings), "course-vectors")
     kmeans = K.fit_kmeans(vectors)
     assignments = K.assign_clusters(kmeans, vectors)
     parts = [assignments.agg(F.count_distinct("cluster").cast("double").alias("value"))
@@ -262,6 +260,8 @@ def train_from_file(spark: SparkSession, path: str, fmt: str = "parquet", out_di
     raw = read_grade_records(spark, path, fmt)
     R.training_ratings(rename_id_columns(raw)).write.mode("errorifexists").parquet(f"{out}/ratings")
     ratings = spark.read.parquet(f"{out}/ratings")
+    if ratings.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        ratings = ratings.repartition(spark.sparkContext.defaultParallelism)
     metrics, fitted = train_metrics(spark, ratings, "all")
     fitted["clusters"].write.mode("errorifexists").parquet(f"{out}/clusters")
     fitted["kmeans"].write().save(f"{out}/kmeans")
@@ -309,7 +309,7 @@ def recommend_courses(spark: SparkSession, folder: str, k: int = 7, out_dir: str
     profile = recs.where(F.col("sid").isNotNull()).groupBy("sid").agg(
         F.max(F.when(grades.positive_gpa("gpa"), F.col("gpa"))).alias("gpa")
     )
-    fallback = forest_lookup(fitted_forest, profile, catalog_ids(recs)).checkpoint(eager=True)
+    fallback = materialise(spark, forest_lookup(fitted_forest, profile, catalog_ids(recs)), "forest-lookup")
     small = fallback.count() <= FALLBACK_BROADCAST_ROWS
     result = scoring.recommend_with_fallback(
         recs, tables.student_factors(spark, folder), tables.course_factors(spark, folder), fallback, k,

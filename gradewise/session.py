@@ -74,3 +74,22 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path for one run of a job, under the checkpoint root."""
     root = ensure_checkpoint_dir(spark)
     return f"{root}/gradewise-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialise(spark: SparkSession, df, name: str, min_partitions: int | None = None):
+    """Write ``df`` as Parquet to a fresh folder under the checkpoint root and read it back.
+
+    This cuts the lineage (a lost executor re-reads the table instead of
+    recomputing the plan) and computes the plan once, where ``checkpoint()``
+    computes it twice. Inputs that estimators scan many times are spread over
+    at least ``min_partitions`` (default: the default parallelism) when the
+    written table has fewer partitions than that, which only happens to small
+    tables.
+    """
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    out = spark.read.parquet(path)
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if out.rdd.getNumPartitions() < target:
+        out = out.repartition(target)
+    return out
