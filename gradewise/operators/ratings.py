@@ -91,8 +91,14 @@ def supported_triples(
     per_student = F.sum("n").over(Window.partitionBy("sid"))
     active = triples.withColumn("_student_rows", per_student).where(F.col("_student_rows") >= min_student_rows)
     active = active.drop("_student_rows").where(F.col("cid").isNotNull())
+    # The course totals also carry the score total. Its test is always true
+    # (scores are never negative), but it keeps the column alive, so both uses
+    # of ``active`` stay identical and adaptive execution computes the scan,
+    # the aggregate and the window once and reuses their exchanges.
     popular = (
-        active.groupBy("cid").agg(F.sum("n").alias("_course_rows")).where(F.col("_course_rows") >= min_course_rows)
+        active.groupBy("cid")
+        .agg(F.sum("n").alias("_course_rows"), F.sum("total").alias("_course_total"))
+        .where((F.col("_course_rows") >= min_course_rows) & (F.col("_course_total") >= 0))
     )
     return active.join(popular.select("cid"), "cid", "left_semi").select("sid", "cid", "gpa", "n", "total")
 

@@ -75,6 +75,25 @@ def incidence_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return K.incidence_matrix(R.training_ratings(records(spark, folder)))
 
 
+def fitted_course_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """(cid, cluster) from k-means fitted on the ratings, written once."""
+    model, vectors = _kmeans(spark, folder)
+    return materialise(spark, K.assign_clusters(model, vectors), "clusters", min_partitions=1)
+
+
+def cluster_purity(spark: SparkSession, folder: str) -> DataFrame:
+    """Agreement of the fitted course clusters with catalog departments, per cluster and overall."""
+    depts = tables.course_catalog(spark, folder).select(F.col("course_id").alias("cid"), F.col("department").alias("label"))
+    return K.cluster_purity(fitted_course_clusters(spark, folder), depts)
+
+
+def faculty_top_courses(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The ``n`` courses with most distinct students per fitted cluster (a faculty), and overall as -1."""
+    from gradewise.operators import insights
+
+    return insights.top_taken_courses(records(spark, folder), fitted_course_clusters(spark, folder), n)
+
+
 # ---- forest -----------------------------------------------------------------
 
 def forest_fit(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

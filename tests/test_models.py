@@ -178,3 +178,25 @@ def test_similar_courses_precision_and_recall(spark, folder):
     assert all(v >= 0.5 for v in got.values())
     if strong:
         assert len(strong & set(got)) >= 0.9 * len(strong)
+
+
+def test_cluster_purity_report(spark, folder):
+    report = {r["cluster"]: r for r in training.cluster_purity(spark, folder).collect()}
+    overall = report.pop(-1)
+    assert 1 <= len(report) <= 9
+    assert overall["n_courses"] == sum(r["n_courses"] for r in report.values())
+    assert overall["n_majority"] == sum(r["n_majority"] for r in report.values())
+    assert overall["purity"] >= 0.6
+    assert all(0 < r["purity"] <= 1 for r in report.values())
+
+
+def test_faculty_top_courses(spark, folder):
+    rows = training.faculty_top_courses(spark, folder).collect()
+    by_faculty = {}
+    for r in rows:
+        by_faculty.setdefault(r["faculty"], []).append((r["rank"], r["students"], r["cid"]))
+    assert -1 in by_faculty
+    for ranked in by_faculty.values():
+        ranked.sort()
+        assert [x[0] for x in ranked] == list(range(1, len(ranked) + 1)) and len(ranked) <= 10
+        assert all((a[1], -a[2]) >= (b[1], -b[2]) for a, b in zip(ranked, ranked[1:]))
