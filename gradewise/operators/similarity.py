@@ -56,9 +56,11 @@ def jaccard_neighbors(ratings: DataFrame, k: int = 5) -> DataFrame:
     pairs = coenrollment(ratings).withColumn(
         "jaccard", jaccard_of(F.col("shared"), F.col("students_a"), F.col("students_b"))
     )
-    both = pairs.select(F.col("cid_a").alias("cid"), F.col("cid_b").alias("neighbor"), "jaccard").unionByName(
-        pairs.select(F.col("cid_b").alias("cid"), F.col("cid_a").alias("neighbor"), "jaccard")
+    directions = F.array(
+        F.struct(F.col("cid_a").alias("cid"), F.col("cid_b").alias("neighbor")),
+        F.struct(F.col("cid_b").alias("cid"), F.col("cid_a").alias("neighbor")),
     )
+    both = pairs.select(F.explode(directions).alias("d"), "jaccard").select("d.cid", "d.neighbor", "jaccard")
     order = Window.partitionBy("cid").orderBy(F.desc("jaccard"), F.asc("neighbor"))
     ranked = both.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
     return ranked.select("cid", "rank", "neighbor", "jaccard")

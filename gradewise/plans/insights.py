@@ -8,6 +8,7 @@ from gradewise.operators import insights as I
 from gradewise.operators import ratings as R
 from gradewise.operators import similarity as S
 from gradewise.plans.cleaning import records
+from gradewise.session import materialise
 from gradewise.sources import tables
 from gradewise.functions.sqltext import POSITIVE_GPA, RATINGS, RECORDS, SCORE, VALID
 
@@ -60,16 +61,21 @@ def sql_insight(spark: SparkSession, folder: str, statement: str = GRADE_CODES_S
     return I.sql_insight(spark, statement, n)
 
 
+def _ratings_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The ratings written once: the similarity plans read them in several branches."""
+    return materialise(spark, R.training_ratings(records(spark, folder)), "ratings", min_partitions=1)
+
+
 def course_coenrollment(spark: SparkSession, folder: str) -> DataFrame:
-    return S.coenrollment(R.training_ratings(records(spark, folder)))
+    return S.coenrollment(_ratings_table(spark, folder))
 
 
 def course_jaccard_neighbors(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
-    return S.jaccard_neighbors(R.training_ratings(records(spark, folder)), k)
+    return S.jaccard_neighbors(_ratings_table(spark, folder), k)
 
 
 def approx_similar_courses(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:
-    return S.similar_courses(R.training_ratings(records(spark, folder)), threshold)
+    return S.similar_courses(_ratings_table(spark, folder), threshold)
 
 
 def approx_course_students(spark: SparkSession, folder: str) -> DataFrame:

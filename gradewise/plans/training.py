@@ -72,7 +72,7 @@ def hashed_course_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incidence_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return K.incidence_matrix(R.training_ratings(records(spark, folder)))
+    return K.incidence_matrix(materialise(spark, R.training_ratings(records(spark, folder)), "ratings", min_partitions=1))
 
 
 def fitted_course_clusters(spark: SparkSession, folder: str) -> DataFrame:
