@@ -48,7 +48,7 @@ def split_ratings(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFram
 def _kmeans(spark: SparkSession, folder: str, hashed: bool = False):
     ratings = materialised_ratings(spark, records(spark, folder))
     vectors = K.hashed_course_vectors(ratings) if hashed else K.course_vectors(ratings)
-    vectors = materialise(spark, vectors, "course-vectors")
+    vectors = materialise(spark, vectors, "course-vectors", min_partitions=1)
     model = K.fit_kmeans(vectors)
     return model, vectors
 
@@ -237,7 +237,7 @@ def train_metrics(spark: SparkSession, ratings: DataFrame, model: str = "als") -
     if model not in MODEL_CHOICES:
         raise ValueError(f"model must be one of {MODEL_CHOICES}, not {model!r}")
     train, test = R.split(ratings)
-    vectors = materialise(spark, K.course_vectors(ratings), "course-vectors")
+    vectors = materialise(spark, K.course_vectors(ratings), "course-vectors", min_partitions=1)
     kmeans = K.fit_kmeans(vectors)
     assignments = K.assign_clusters(kmeans, vectors)
     parts = [assignments.agg(F.count_distinct("cluster").cast("double").alias("value"))
