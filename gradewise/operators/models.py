@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from gradewise.functions import grades
 from gradewise.functions.vectors import dot
-from gradewise.sources.factors import COURSE, STUDENT
 
 FEATURE_COLUMNS = ["cid", "gpa"]
 NUM_TREES = 50
@@ -29,7 +28,6 @@ ALS_RANK = 20
 ALS_SEED = 12
 ALS_REG = 0.1
 ALS_ITERATIONS = 10
-INT_MAX = 2**31 - 1
 
 
 def feature_assembler(output: str = "features") -> VectorAssembler:
@@ -163,13 +161,6 @@ def als_factors(model: ALSModel) -> tuple[DataFrame, DataFrame]:
     return norm(model.userFactors), norm(model.itemFactors)
 
 
-def tagged_als_factors(model: ALSModel) -> DataFrame:
-    users, items = als_factors(model)
-    return users.select(F.lit(STUDENT).alias("kind"), "id", "features").unionByName(
-        items.select(F.lit(COURSE).alias("kind"), "id", "features")
-    )
-
-
 def factor_predictions(rows: DataFrame, student_factors: DataFrame, course_factors: DataFrame,
                        length: int | None = None) -> DataFrame:
     """Rows whose student and course both have factors, with ``prediction`` (float dot

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from gradewise.functions import grades
 from gradewise.operators.cleaning import filter_valid_grades
-from gradewise.sources.records import rename_id_columns
 
 MIN_STUDENT_ROWS = 7
 MIN_COURSE_ROWS = 21
@@ -32,10 +31,6 @@ def scored_rows(records: DataFrame) -> DataFrame:
     return valid.select("sid", "cid", "gpa", grades.encode("grade").alias("score"))
 
 
-def scored_rows_from_export(raw: DataFrame) -> DataFrame:
-    return scored_rows(rename_id_columns(raw))
-
-
 def student_counts(scored: DataFrame) -> DataFrame:
     """Scored rows per student before any threshold (partial aggregation, no raw shuffle)."""
     return scored.where(F.col("sid").isNotNull()).groupBy("sid").agg(F.count(F.lit(1)).alias("n"))
