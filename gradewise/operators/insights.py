@@ -207,6 +207,17 @@ def gpa_conflicts(records: DataFrame) -> DataFrame:
     )
 
 
+def register_view(df: DataFrame, name: str) -> DataFrame:
+    """Make ``df`` visible to SQL as ``name``, replacing any view of that name; returns the view."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
+
+
+def preview(df: DataFrame, n: int = 10, order_by: list | None = None) -> DataFrame:
+    """The first ``n`` rows, in ``order_by`` order when given (a top-k, not a full sort)."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
 def sql_insight(spark: SparkSession, statement: str, n: int = 10, args: dict | None = None) -> DataFrame | None:
     """Run a caller's SQL over the registered views and keep its first ``n`` rows.
 

@@ -66,6 +66,22 @@ def _ratings_table(spark: SparkSession, folder: str) -> DataFrame:
     return materialise(spark, R.training_ratings(records(spark, folder)), "ratings", min_partitions=1)
 
 
+def register_view(spark: SparkSession, folder: str, name: str = RECORDS_VIEW) -> DataFrame:
+    """Register the raw export as a SQL view and return it as SQL sees it."""
+    return I.register_view(tables.grade_records(spark, folder), name)
+
+
+PREVIEW_ORDER = ["student_id", "course_id", "semester", "recorded_at", "grade", "gpa", "source_file", "remarks"]
+
+
+def preview(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The first ``n`` raw records in a total order, for inspection."""
+    from pyspark.sql import functions as F
+
+    order = [F.asc_nulls_last(c) for c in PREVIEW_ORDER]
+    return I.preview(tables.grade_records(spark, folder), n, order)
+
+
 def course_coenrollment(spark: SparkSession, folder: str) -> DataFrame:
     return S.coenrollment(_ratings_table(spark, folder))
 
@@ -171,3 +187,10 @@ SELECT cid, CAST(rank AS INTEGER) AS rank, neighbor, jac AS jaccard FROM (
   SELECT *, row_number() OVER (PARTITION BY cid ORDER BY jac DESC, neighbor ASC) AS rank FROM b)
 WHERE rank <= 5
 """
+
+VIEW_ROWS_SQL = "SELECT * FROM grade_records"
+
+FIRST_RECORDS_SQL = (
+    "SELECT * FROM grade_records ORDER BY student_id NULLS LAST, course_id NULLS LAST, semester NULLS LAST, "
+    "recorded_at NULLS LAST, grade NULLS LAST, gpa NULLS LAST, source_file NULLS LAST, remarks NULLS LAST LIMIT 10"
+)

@@ -7,6 +7,7 @@ of one shared (sid, cid) hash split.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -183,10 +184,23 @@ class FittedModels:
     als: ALSModel
 
 
+def fit_concurrently(*fits):
+    """Run independent fits at the same time and return their results in order.
+
+    Each fit is a series of Spark jobs; submitting them from separate threads
+    lets the scheduler interleave their tasks instead of leaving cores idle
+    between the small jobs of one fit.
+    """
+    with ThreadPoolExecutor(max_workers=len(fits)) as pool:
+        futures = [pool.submit(f) for f in fits]
+        return [f.result() for f in futures]
+
+
 def fit_models(spark: SparkSession, records_df: DataFrame) -> FittedModels:
     ratings = materialised_ratings(spark, records_df)
     train, test = R.split(ratings)
-    return FittedModels(ratings, train, test, M.fit_forest(train), M.fit_als(train))
+    forest, als = fit_concurrently(lambda: M.fit_forest(train), lambda: M.fit_als(train))
+    return FittedModels(ratings, train, test, forest, als)
 
 
 def hybrid_scores(rows: DataFrame, als: ALSModel, forest: PipelineModel) -> DataFrame:
@@ -238,19 +252,25 @@ def train_metrics(spark: SparkSession, ratings: DataFrame, model: str = "als") -
         raise ValueError(f"model must be one of {MODEL_CHOICES}, not {model!r}")
     train, test = R.split(ratings)
     vectors = materialise(spark, K.course_vectors(ratings), "course-vectors", min_partitions=1)
-    kmeans = K.fit_kmeans(vectors)
+    fits = [lambda: K.fit_kmeans(vectors)]
+    if model in ("forest", "all"):
+        fits.append(lambda: M.fit_forest(train))
+    if model in ("als", "all"):
+        fits.append(lambda: M.fit_als(train))
+    fitted_models = fit_concurrently(*fits)
+    kmeans = fitted_models.pop(0)
     assignments = K.assign_clusters(kmeans, vectors)
     parts = [assignments.agg(F.count_distinct("cluster").cast("double").alias("value"))
              .select(F.lit("kmeans").alias("model"), F.lit("clusters").alias("metric"), "value")]
     fitted: dict = {"kmeans": kmeans, "clusters": assignments}
     if model in ("forest", "all"):
-        forest = M.fit_forest(train)
+        forest = fitted_models.pop(0)
         fitted["forest"] = forest
         acc = M.accuracy(M.forest_scores(forest, test))
         parts.append(acc.select(F.lit("forest").alias("model"), F.lit("accuracy").alias("metric"),
                                 F.col("accuracy").alias("value")))
     if model in ("als", "all"):
-        als = M.fit_als(train)
+        als = fitted_models.pop(0)
         fitted["als"] = als
         hold = M.als_holdout_metrics(als, test)
         parts.append(hold.select(F.lit("als").alias("model"), F.lit("rmse").alias("metric"), F.col("rmse").alias("value")))

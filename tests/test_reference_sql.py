@@ -58,6 +58,8 @@ CASES = [
     (insights.department_semester_trend, insights.DEPARTMENT_TRENDS_SQL),
     (insights.gpa_conflicts, insights.GPA_CONFLICTS_SQL),
     (insights.sql_insight, insights.GRADE_CODES_TOP_SQL),
+    (insights.register_view, insights.VIEW_ROWS_SQL),
+    (insights.preview, insights.FIRST_RECORDS_SQL),
     (insights.course_coenrollment, insights.COENROLLMENT_SQL),
     (insights.course_jaccard_neighbors, insights.JACCARD_NEIGHBORS_SQL),
     (training.incidence_matrix, training.INCIDENCE_MATRIX_SQL),
