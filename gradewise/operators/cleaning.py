@@ -36,6 +36,7 @@ def filter_valid_grades(df: DataFrame, grade: str = "grade") -> DataFrame:
 
 
 def with_score(df: DataFrame, grade: str = "grade", score: str = "score") -> DataFrame:
+    """Add the numeric score of the letter (F=0 .. A=11; null for anything else)."""
     return df.withColumn(score, grades.encode(grade))
 
 
@@ -48,6 +49,7 @@ def load_enrollments(raw: DataFrame, drop_empty: bool = False) -> DataFrame:
 
 
 def nan_gpa_to_null(df: DataFrame, gpa: str = "gpa") -> DataFrame:
+    """Turn a NaN GPA into null, so that later tests treat it as missing."""
     return df.withColumn(gpa, F.when(~F.isnan(gpa), F.col(gpa)))
 
 

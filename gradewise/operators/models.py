@@ -46,6 +46,7 @@ def assemble_features(ratings: DataFrame) -> DataFrame:
 
 
 def forest_estimator(num_trees: int = NUM_TREES, seed: int | None = None) -> RandomForestClassifier:
+    """The random-forest classifier of ``score`` with the fixed tree settings."""
     params = dict(
         labelCol="score",
         featuresCol="features",
@@ -66,6 +67,7 @@ def fit_forest(train: DataFrame, num_trees: int = NUM_TREES, seed: int | None =
 
 
 def forest_classifier(model: PipelineModel):
+    """The fitted forest inside a fitted pipeline."""
     return model.stages[-1]
 
 
@@ -125,6 +127,7 @@ def forest_sweep(train: DataFrame, test: DataFrame, trees: list[int] = (NUM_TREE
 
 def als_estimator(rank: int = ALS_RANK, seed: int = ALS_SEED, reg: float = ALS_REG, iterations: int = ALS_ITERATIONS,
                   cold_start: str = "drop") -> ALS:
+    """Explicit-feedback ALS on (sid, cid, score) with the given rank, seed, regularisation and iterations."""
     return ALS(
         rank=rank,
         seed=seed,

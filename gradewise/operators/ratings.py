@@ -111,6 +111,7 @@ def round_score(df: DataFrame, mean: str = "mean_score", score: str = "score") -
 
 
 def ratings_from_triples(triples: DataFrame) -> DataFrame:
+    """(sid, cid, gpa, score): the mean of each triple's rows rounded half to even."""
     return triples.select("sid", "cid", "gpa", grades.round_half_even(F.col("total") / F.col("n")).alias("score"))
 
 

@@ -44,6 +44,7 @@ def coenrollment(ratings: DataFrame) -> DataFrame:
 
 
 def jaccard_of(shared, students_a, students_b):
+    """Intersection over union from the shared count and the two set sizes."""
     return shared / (students_a + students_b - shared)
 
 
@@ -111,6 +112,7 @@ def similar_courses(
 
 
 def valid_attempts(records: DataFrame) -> DataFrame:
+    """Records whose grade is one of the twelve letters."""
     return records.where(grades.is_valid_letter("grade"))
 
 

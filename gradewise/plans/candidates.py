@@ -11,14 +11,17 @@ from gradewise.functions.sqltext import RECORDS
 
 
 def candidate_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate (sid, cid, gpa) triples the way a serving view lists them, for every student."""
     return C.candidate_pairs(records(spark, folder))
 
 
 def untaken_courses(spark: SparkSession, folder: str) -> DataFrame:
+    """(sid, cid) for every catalog course each student has never attempted."""
     return C.untaken_courses(records(spark, folder))
 
 
 def first_candidates(spark: SparkSession, folder: str, k: int = 7) -> DataFrame:
+    """The ``k`` smallest candidate courses per student, ranked."""
     return C.first_candidates(records(spark, folder), k)
 
 

@@ -29,14 +29,17 @@ def rename_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_empty_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The export without rows that are null in every column."""
     return cleaning.drop_empty_rows(records(spark, folder))
 
 
 def filter_valid_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Records whose grade is one of the twelve letters exactly."""
     return cleaning.filter_valid_grades(records(spark, folder))
 
 
 def load_enrollments(spark: SparkSession, folder: str, drop_empty: bool = False) -> DataFrame:
+    """The export with id columns named, optionally without empty rows, valid letters only."""
     return cleaning.load_enrollments(tables.grade_records(spark, folder), drop_empty)
 
 
@@ -58,10 +61,12 @@ def ingest_grade_records(spark: SparkSession, folder: str, out_dir: str | None =
 
 
 def dedupe_grade_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The export without exact repeated rows (re-sent batches) and without empty rows."""
     return cleaning.dedupe_records(records(spark, folder))
 
 
 def distinct_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (sid, cid, gpa) triples of the raw records."""
     return cleaning.distinct_triples(records(spark, folder))
 
 
@@ -76,14 +81,17 @@ def quarantine_invalid_records(spark: SparkSession, folder: str, out_dir: str |
 
 
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows failing each cleaning check, to judge an export before training on it."""
     return cleaning.data_quality_report(records(spark, folder))
 
 
 def late_records(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
+    """Records entered at least ``days`` days after their semester closed, with the delay."""
     return cleaning.late_records(records(spark, folder), days)
 
 
 def latest_grade_per_attempt(spark: SparkSession, folder: str) -> DataFrame:
+    """The most recently recorded row per (student, course, semester): corrections replace earlier grades."""
     return cleaning.latest_per_attempt(records(spark, folder))
 
 

@@ -24,34 +24,42 @@ ORDER BY records DESC, grade ASC NULLS LAST
 
 
 def top_students(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The ``n`` valid-letter records with the highest GPA."""
     return I.top_students(records(spark, folder), n)
 
 
 def semester_insight(spark: SparkSession, folder: str, semester: int | None = None) -> DataFrame:
+    """Attempts, students, courses, mean score and F share per semester (or for one semester)."""
     return I.semester_insight(records(spark, folder), semester)
 
 
 def student_grade_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One profile row per student."""
     return I.student_grade_summary(records(spark, folder))
 
 
 def course_grade_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per course with its figures and catalog title and department."""
     return I.course_grade_summary(records(spark, folder), tables.course_catalog(spark, folder))
 
 
 def grade_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and share of each letter per course."""
     return I.grade_distribution(records(spark, folder))
 
 
 def retake_improvement(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last semester scores of courses a student took in two or more semesters."""
     return I.retake_improvement(records(spark, folder))
 
 
 def department_semester_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Attempts, students, mean score and F share per catalog department and semester."""
     return I.department_semester_trend(records(spark, folder), tables.course_catalog(spark, folder))
 
 
 def gpa_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Students whose records carry more than one GPA, with the range and the latest value."""
     return I.gpa_conflicts(records(spark, folder))
 
 
@@ -83,22 +91,27 @@ def preview(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
 
 
 def course_coenrollment(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of rated courses sharing students, with the shared and total student counts."""
     return S.coenrollment(_ratings_table(spark, folder))
 
 
 def course_jaccard_neighbors(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Each rated course's ``k`` most similar courses by Jaccard similarity of their students."""
     return S.jaccard_neighbors(_ratings_table(spark, folder), k)
 
 
 def approx_similar_courses(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:
+    """Course pairs with Jaccard similarity at least ``threshold``, found with MinHash and verified exactly."""
     return S.similar_courses(_ratings_table(spark, folder), threshold)
 
 
 def approx_course_students(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct students per course, exact for small courses."""
     return S.approx_course_students(records(spark, folder))
 
 
 def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quartiles of the valid-letter scores per course."""
     return S.approx_score_quantiles(records(spark, folder))
 
 

@@ -13,22 +13,27 @@ from gradewise.functions.sqltext import ACTIVE, POPULAR, RATINGS, SCORED, letter
 
 
 def filter_positive_gpa(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid-letter rows with a GPA above zero, as (sid, cid, gpa, score)."""
     return R.scored_rows(records(spark, folder))
 
 
 def student_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Scored rows per student, before any threshold."""
     return R.student_counts(R.scored_rows(records(spark, folder)))
 
 
 def filter_active_students(spark: SparkSession, folder: str) -> DataFrame:
+    """Scored rows of students with more than six of them."""
     return R.filter_active_students(R.scored_rows(records(spark, folder)))
 
 
 def course_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per course among the rows of active students."""
     return R.course_counts(R.filter_active_students(R.scored_rows(records(spark, folder))))
 
 
 def filter_popular_courses(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of active students in courses with more than twenty such rows."""
     return R.filter_popular_courses(R.filter_active_students(R.scored_rows(records(spark, folder))))
 
 
@@ -39,10 +44,12 @@ def average_retakes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def round_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Retake means with their score rounded half to even."""
     return R.round_score(average_retakes(spark, folder)).select("sid", "cid", "gpa", "mean_score", "score")
 
 
 def training_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ratings every model trains on."""
     return R.training_ratings(records(spark, folder))
 
 
@@ -54,31 +61,38 @@ def build_ratings_table(spark: SparkSession, folder: str, out_dir: str | None =
 
 
 def decode_grade(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rating with its score turned back into a letter."""
     r = training_ratings(spark, folder)
     return r.select("sid", "cid", "gpa", grades.decode("score").alias("grade"))
 
 
 def preview_ratings(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The first ``n`` ratings in (sid, cid, gpa) order."""
     return R.preview(training_ratings(spark, folder), n)
 
 
 def student_course_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rated student's sorted distinct courses and their number."""
     return R.student_course_sets(training_ratings(spark, folder))
 
 
 def heavy_student_pairs(spark: SparkSession, folder: str, min_courses: int = 16) -> DataFrame:
+    """(sid, cid) of students with at least ``min_courses`` distinct rated courses."""
     return R.heavy_student_pairs(training_ratings(spark, folder), min_courses)
 
 
 def train_test_split(spark: SparkSession, folder: str, seed: int = R.SPLIT_SEED) -> DataFrame:
+    """Every rating with its held-out flag from the reproducible (sid, cid) hash split."""
     return R.train_test_split(training_ratings(spark, folder), seed)
 
 
 def stable_support_core(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings from the largest subset in which both thresholds hold at once."""
     return R.stable_support_core(spark, records(spark, folder))
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rating with its forest features [cid, gpa]."""
     return models.assemble_features(training_ratings(spark, folder))
 
 

@@ -14,19 +14,23 @@ from gradewise.functions.sqltext import RATINGS, RECORDS, VALID_REQUESTS, clamp_
 
 
 def build_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request expanded to one row per requested course, without validation."""
     return Q.expand_requests(tables.grade_requests(spark, folder))
 
 
 def validate_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each request labelled valid or invalid with the first failing check."""
     return Q.validate_requests(tables.grade_requests(spark, folder))
 
 
 def unscored_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid requested courses that the stored factors cannot score."""
     rows = Q.expand_valid_requests(tables.grade_requests(spark, folder))
     return Q.unscored_requests(rows, tables.student_factors(spark, folder), tables.course_factors(spark, folder))
 
 
 def cold_start_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Per valid request: courses asked, whether the student has factors, and how many courses can be scored."""
     return Q.cold_start_summary(
         tables.grade_requests(spark, folder), tables.student_factors(spark, folder), tables.course_factors(spark, folder)
     )

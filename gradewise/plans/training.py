@@ -63,16 +63,19 @@ def kmeans_fit(spark: SparkSession, folder: str, out_dir: str | None = None) ->
 
 
 def kmeans_assign(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rated course labelled with its nearest cluster centre."""
     model, vectors = _kmeans(spark, folder)
     return K.assign_clusters(model, vectors)
 
 
 def hashed_course_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Course clusters over hashed student columns, for exports with very many students."""
     model, vectors = _kmeans(spark, folder, hashed=True)
     return K.assign_clusters(model, vectors)
 
 
 def incidence_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The course-by-student 0/1 matrix of the ratings, one sparse row per course."""
     return K.incidence_matrix(materialise(spark, R.training_ratings(records(spark, folder)), "ratings", min_partitions=1))
 
 
@@ -107,12 +110,14 @@ def forest_fit(spark: SparkSession, folder: str, out_dir: str | None = None) ->
 
 
 def forest_sweep(spark: SparkSession, folder: str, trees: list[int] = (M.NUM_TREES,)) -> DataFrame:
+    """Held-out accuracy per tree count, with the best count marked."""
     _, train, test = split_ratings(spark, folder)
     metrics, _ = M.forest_sweep(train, test, list(trees))
     return metrics
 
 
 def feature_importances(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalised importance of course id and GPA in the fitted forest."""
     _, train, _ = split_ratings(spark, folder)
     return M.feature_importances(spark, M.fit_forest(train))
 
@@ -153,6 +158,7 @@ def als_fit(spark: SparkSession, folder: str, out_dir: str | None = None) -> Dat
 
 
 def als_predict(spark: SparkSession, folder: str) -> DataFrame:
+    """Letters from the ALS model for valid requested courses whose student and course it knows."""
     _, train, _ = split_ratings(spark, folder)
     model = M.fit_als(train)
     users, items = M.als_factors(model)
@@ -197,6 +203,7 @@ def fit_concurrently(*fits):
 
 
 def fit_models(spark: SparkSession, records_df: DataFrame) -> FittedModels:
+    """Ratings, their split, and the forest and ALS fitted on the training part."""
     ratings = materialised_ratings(spark, records_df)
     train, test = R.split(ratings)
     forest, als = fit_concurrently(lambda: M.fit_forest(train), lambda: M.fit_als(train))
@@ -229,6 +236,7 @@ def hybrid_scores(rows: DataFrame, als: ALSModel, forest: PipelineModel) -> Data
 
 
 def hybrid_predict(spark: SparkSession, folder: str) -> DataFrame:
+    """A letter for every valid requested course: ALS where it knows both ids, the forest otherwise."""
     fitted = fit_models(spark, records(spark, folder))
     return hybrid_scores(_valid_rows(spark, folder), fitted.als, fitted.forest)
 
@@ -283,6 +291,7 @@ def train_metrics(spark: SparkSession, ratings: DataFrame, model: str = "als") -
 
 
 def train_models(spark: SparkSession, folder: str, model: str = "als") -> DataFrame:
+    """Cluster courses, fit the chosen models on the split ratings and return their metrics."""
     ratings = materialised_ratings(spark, records(spark, folder))
     metrics, _ = train_metrics(spark, ratings, model)
     return metrics
@@ -320,6 +329,7 @@ def train_from_file(spark: SparkSession, path: str, fmt: str = "parquet", out_di
 
 
 def train_from_folder(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """``train_from_file`` on the folder's grade-record table."""
     return train_from_file(spark, tables.table_path(folder, tables.GRADE_RECORDS), "parquet", out_dir)
 
 

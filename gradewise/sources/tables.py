@@ -28,6 +28,7 @@ _SCHEMAS = {
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of a named table in a folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
@@ -37,20 +38,25 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def grade_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw grade export."""
     return load(spark, folder, GRADE_RECORDS)
 
 
 def grade_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The grade-prediction requests."""
     return load(spark, folder, GRADE_REQUESTS)
 
 
 def course_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The course catalog."""
     return load(spark, folder, COURSE_CATALOG)
 
 
 def student_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored latent factors of students."""
     return load(spark, folder, STUDENT_FACTORS)
 
 
 def course_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored latent factors of courses."""
     return load(spark, folder, COURSE_FACTORS)
