@@ -1,6 +1,6 @@
-"""Fragments for reference SQL written in the DuckDB dialect over the raw tables.
+"""Fragments for SQL written in the DuckDB dialect over the raw tables.
 
-The reference statements beside each job restate what the job returns in plain
+The SQL statements beside each job restate what the job returns in plain
 SQL, so tests can compare the Spark result with an independent engine.
 """
 

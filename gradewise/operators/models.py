@@ -148,6 +148,11 @@ def fit_als(train: DataFrame, rank: int = ALS_RANK, seed: int = ALS_SEED, reg: f
     from gradewise.session import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(train.sparkSession)
+    low, high = -(2**31), 2**31 - 1
+    bounds = train.agg(F.min("sid"), F.max("sid"), F.min("cid"), F.max("cid")).first()
+    for value in bounds:
+        if value is not None and not low <= value <= high:
+            raise ValueError(f"ALS needs student and course ids within 32 bits; found {value}")
     data = train.select(
         F.col("sid").cast("int").alias("sid"),
         F.col("cid").cast("int").alias("cid"),

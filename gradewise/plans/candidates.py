@@ -39,7 +39,7 @@ def export_candidate_lists(spark: SparkSession, folder: str, k: int = 7, out_dir
     return spark.read.schema("sid bigint, courses string").json(out)
 
 
-# ---- reference statements (DuckDB dialect, over the raw tables) ------------
+# ---- the same results as SQL (DuckDB dialect, over the raw tables), checked by the tests ----
 
 CANDIDATE_PAIRS_SQL = f"""
 WITH r AS ({RECORDS}),

@@ -101,7 +101,7 @@ def student_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.student_lookup(records(spark, folder), requests, "student_id")
 
 
-# ---- reference statements (DuckDB dialect, over the raw tables) ------------
+# ---- the same results as SQL (DuckDB dialect, over the raw tables), checked by the tests ----
 
 _ALL_NULL = (
     "(sid IS NULL AND cid IS NULL AND gpa IS NULL AND grade IS NULL AND semester IS NULL "

@@ -115,7 +115,7 @@ def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return S.approx_score_quantiles(records(spark, folder))
 
 
-# ---- reference statements (DuckDB dialect, over the raw tables) ------------
+# ---- the same results as SQL (DuckDB dialect, over the raw tables), checked by the tests ----
 
 TOP_GPA_RECORDS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY gpa DESC, sid ASC NULLS LAST, cid ASC NULLS LAST, semester ASC NULLS LAST,

@@ -96,7 +96,7 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     return models.assemble_features(training_ratings(spark, folder))
 
 
-# ---- reference statements (DuckDB dialect, over the raw tables) ------------
+# ---- the same results as SQL (DuckDB dialect, over the raw tables), checked by the tests ----
 
 POSITIVE_GPA_ROWS_SQL = SCORED
 

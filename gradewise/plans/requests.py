@@ -67,7 +67,7 @@ def recommend_from_factors(spark: SparkSession, folder: str, k: int = 7) -> Data
     return top.select("sid", "rank", "cid", "score", grades.letter_of_prediction("score").alias("predicted_grade"))
 
 
-# ---- reference statements (DuckDB dialect, over the raw tables) ------------
+# ---- the same results as SQL (DuckDB dialect, over the raw tables), checked by the tests ----
 
 EXPANDED_REQUESTS_SQL = expanded("SELECT * FROM grade_requests")
 

@@ -368,7 +368,7 @@ def recommend_courses(spark: SparkSession, folder: str, k: int = 7, out_dir: str
     return spark.read.parquet(out)
 
 
-# ---- reference statements (DuckDB dialect, over the raw tables) ------------
+# ---- the same results as SQL (DuckDB dialect, over the raw tables), checked by the tests ----
 
 INCIDENCE_MATRIX_SQL = f"""
 WITH r AS ({RATINGS}),

@@ -96,7 +96,7 @@ def duck_rows(con, sql: str) -> list:
 
 
 def assert_same(df, con, sql: str, columns: list[str] | None = None):
-    """The Spark result equals the reference statement's result as a multiset (floats to 1e-9)."""
+    """The Spark result equals the SQL statement's result as a multiset (floats to 1e-9)."""
     names = [d[0] for d in con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
     assert df.columns == names, f"columns {df.columns} != {names}"
     got, want = spark_rows(df), duck_rows(con, sql)

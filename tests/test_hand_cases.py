@@ -184,3 +184,10 @@ def test_data_quality_counts_nan_and_repeats(spark):
     assert got["nan_gpa"] == 2 and got["invalid_grade"] == 1 and got["no_course"] == 1
     assert got["zero_or_negative_gpa"] == 1 and got["null_semester"] == 3
     assert cleaning.drop_empty_rows(df).count() == 3
+
+
+def test_als_rejects_ids_beyond_32_bits(spark):
+    # Made-up ratings with one student id above the 32-bit range.
+    ratings_df = spark.createDataFrame([(2**31, 1, 3.0, 5), (1, 1, 3.0, 6)], "sid bigint, cid bigint, gpa double, score int")
+    with pytest.raises(ValueError, match="32 bits"):
+        models.fit_als(ratings_df)

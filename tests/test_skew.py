@@ -1,7 +1,7 @@
 """Hot keys: one course holds a third of all rows and one student repeats many rows.
 
 The rows are made up for the test. Results must stay whole and equal the
-reference statements computed by DuckDB on the same rows.
+SQL statements of the same results computed by DuckDB on the same rows.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Each job's result equals its reference statement run by DuckDB over the same tables."""
+"""Each job's result equals the same result written in SQL and run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -72,7 +72,7 @@ def con(folder):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[f"{j.__module__.split('.')[-1]}.{j.__name__}" for j, _ in CASES])
-def test_matches_reference(spark, folder, con, job, sql):
+def test_matches_sql(spark, folder, con, job, sql):
     assert_same(job(spark, folder), con, sql)
 
 
@@ -96,5 +96,5 @@ ODD_CASES = [
 
 
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[j.__name__ for j, _ in ODD_CASES])
-def test_odd_tables_match_reference(spark, odd_folder, odd_con, job, sql):
+def test_odd_tables_match_sql(spark, odd_folder, odd_con, job, sql):
     assert_same(job(spark, odd_folder), odd_con, sql)
