@@ -126,6 +126,16 @@ def department_semester_trend(records: DataFrame, catalog: DataFrame) -> DataFra
     return joined.groupBy("department", "semester").agg(*_attempt_figures())
 
 
+def cluster_semester_trend(records: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Per (faculty, semester): attempts, distinct students, mean score, share of F.
+
+    A faculty is a course cluster; records of courses without a cluster are left out.
+    """
+    rows = attach_clusters(records, clusters).where(F.col("semester").isNotNull())
+    out = rows.groupBy(F.col("cluster").alias("faculty"), "semester").agg(*_attempt_figures())
+    return out.select("faculty", "semester", "attempts", "students", "mean_score", "f_share")
+
+
 def student_grade_summary(records: DataFrame) -> DataFrame:
     """One profile row per student."""
     valid = grades.is_valid_letter("grade")

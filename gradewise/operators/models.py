@@ -143,8 +143,11 @@ def als_estimator(rank: int = ALS_RANK, seed: int = ALS_SEED, reg: float = ALS_R
 
 def fit_als(train: DataFrame, rank: int = ALS_RANK, seed: int = ALS_SEED, reg: float = ALS_REG,
             iterations: int = ALS_ITERATIONS) -> ALSModel:
-    """Explicit-feedback ALS of score on (sid, cid). Ids must fit 32 bits; a larger
-    id fails the cast loudly instead of being truncated."""
+    """Explicit-feedback ALS of score on (sid, cid).
+
+    Ids must fit 32 bits; one small aggregate checks that first, so a larger id
+    is rejected with a clear error instead of failing deep inside the fit.
+    """
     from gradewise.session import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(train.sparkSession)
@@ -214,3 +217,19 @@ def als_holdout_metrics(model: ALSModel, test: DataFrame) -> DataFrame:
     c = items.select(F.col("id").alias("cid"), F.col("features").alias("_v"))
     joined = test.join(s, "sid", "left").join(c, "cid", "left")
     return rmse_of(joined.select("score", dot("_u", "_v", model.rank).cast("float").alias("prediction")))
+
+
+def holdout_errors(model: ALSModel, test: DataFrame) -> DataFrame:
+    """Each held-out rating the model can score, with its unrounded prediction and error.
+
+    (sid, cid, gpa, score, prediction float, error = prediction - score); ratings
+    of students or courses the model never saw are left out.
+    """
+    users, items = als_factors(model)
+    u = users.select(F.col("id").alias("sid"), F.col("features").alias("_u"))
+    v = items.select(F.col("id").alias("cid"), F.col("features").alias("_v"))
+    joined = test.join(u, "sid").join(v, "cid")
+    prediction = dot("_u", "_v", model.rank).cast("float")
+    return joined.select("sid", "cid", "gpa", "score", prediction.alias("prediction")).withColumn(
+        "error", F.col("prediction").cast("double") - F.col("score")
+    )

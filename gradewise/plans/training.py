@@ -91,6 +91,24 @@ def cluster_purity(spark: SparkSession, folder: str) -> DataFrame:
     return K.cluster_purity(fitted_course_clusters(spark, folder), depts)
 
 
+def faculty_semester_insight(spark: SparkSession, folder: str) -> DataFrame:
+    """Attempts, students, mean score and F share per fitted course cluster (a faculty) and semester."""
+    from gradewise.operators import insights
+
+    return insights.cluster_semester_trend(records(spark, folder), fitted_course_clusters(spark, folder))
+
+
+def als_holdout_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Unrounded ALS predictions and errors on the held-out ratings, to see where the factor model fails."""
+    _, train, test = split_ratings(spark, folder)
+    return M.holdout_errors(M.fit_als(train), test)
+
+
+def recommendation_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per student, how many of the recommended courses came from factors and how many from the forest."""
+    return scoring.recommendation_sources(recommend_courses(spark, folder))
+
+
 def faculty_top_courses(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The ``n`` courses with most distinct students per fitted cluster (a faculty), and overall as -1."""
     from gradewise.operators import insights

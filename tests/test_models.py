@@ -200,3 +200,25 @@ def test_faculty_top_courses(spark, folder):
         ranked.sort()
         assert [x[0] for x in ranked] == list(range(1, len(ranked) + 1)) and len(ranked) <= 10
         assert all((a[1], -a[2]) >= (b[1], -b[2]) for a, b in zip(ranked, ranked[1:]))
+
+
+def test_holdout_errors_reproduce_rmse(fitted):
+    errors = M.holdout_errors(fitted.als, fitted.test)
+    hold = M.als_holdout_metrics(fitted.als, fitted.test).first()
+    row = errors.agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse")).first()
+    assert row["n"] == hold["n"]
+    assert abs(row["rmse"] - hold["rmse"]) < 1e-9
+
+
+def test_faculty_semester_figures_are_bounded_by_semesters(spark, folder):
+    per_faculty = training.faculty_semester_insight(spark, folder)
+    totals = {r["semester"]: r["attempts"] for r in insights.semester_insight(spark, folder).collect()}
+    sums = per_faculty.groupBy("semester").agg(F.sum("attempts").alias("a")).collect()
+    assert all(r["a"] <= totals[r["semester"]] for r in sums)
+    assert per_faculty.where((F.col("f_share") < 0) | (F.col("f_share") > 1)).count() == 0
+
+
+def test_recommendation_coverage_adds_up(spark, folder):
+    rows = training.recommendation_coverage(spark, folder).collect()
+    assert rows
+    assert all(r["recommended"] == r["from_factors"] + r["from_forest"] and r["recommended"] <= 7 for r in rows)
