@@ -23,6 +23,8 @@ RELATIONAL_JOBS = [
     ratings.train_test_split,
     candidates.candidate_pairs,
     candidates.untaken_courses,
+    candidates.first_candidates,
+    candidates.export_candidate_lists,
     requests.cold_start_requests,
     requests.factor_scores,
     requests.eval_rmse,
@@ -39,7 +41,7 @@ RELATIONAL_JOBS = [
 @pytest.mark.parametrize("job", RELATIONAL_JOBS, ids=[j.__name__ for j in RELATIONAL_JOBS])
 def test_no_python_and_no_cartesian_product(spark, small_folder, job):
     plan = plan_of(job(spark, small_folder))
-    assert "CartesianProduct" not in plan
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     assert not re.search(r"BatchEvalPython|ArrowEvalPython|MapInPandas|FlatMapGroupsInPandas", plan)
 
 
