@@ -1,7 +1,7 @@
 """Model jobs: clustering, forest, ALS, hybrid scoring and recommendations.
 
-Ratings are built once per job and checkpointed before fitting, because every
-estimator reads its input many times. Models are fitted on the training part
+Ratings are built once per job and written as a table before fitting, because
+every estimator reads its input many times. Models are fitted on the training part
 of one shared (sid, cid) hash split.
 """
 
@@ -16,18 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradewise.functions import grades
+from gradewise.functions.sqltext import RATINGS
 from gradewise.operators import clustering as K
 from gradewise.operators import models as M
 from gradewise.operators import ratings as R
 from gradewise.operators import requests as Q
 from gradewise.operators import scoring
-from gradewise.operators.candidates import _with_catalog, catalog_ids
+from gradewise.operators.candidates import catalog_ids, with_catalog
 from gradewise.plans.cleaning import records
 from gradewise.session import materialise, work_dir
 from gradewise.sources import factors as store
 from gradewise.sources import tables
 from gradewise.sources.records import read_grade_records, rename_id_columns
-from gradewise.functions.sqltext import RATINGS
 
 MODEL_CHOICES = ("forest", "als", "all")
 
@@ -358,7 +358,7 @@ def forest_lookup(forest: PipelineModel, gpas: DataFrame, catalog: DataFrame) ->
     instead of once per student and course.
     """
     distinct = gpas.select("gpa").where(F.col("gpa").isNotNull()).distinct()
-    joined, _ = _with_catalog(distinct, catalog, key="gpa")
+    joined, _ = with_catalog(distinct, catalog, key="gpa")
     pairs = joined.select("gpa", F.explode("catalog").alias("cid"))
     scored = M.forest_scores(forest, pairs)
     return scored.select("gpa", "cid", F.col("prediction").cast("int").alias("fallback"))
