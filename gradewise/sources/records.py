@@ -67,6 +67,12 @@ FACTOR_SCHEMA = StructType(
 # Microsecond precision with a zone offset, so text files keep every instant exactly.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# Null marker for reading CSV. The writer leaves nulls as empty unquoted fields
+# and writes empty strings as a quoted pair; the parser turns an unquoted empty
+# field into this marker and a quoted pair into an empty string, and only the
+# marker becomes null. It is a control character that does not occur in text.
+CSV_READ_NULL = "\u0000"
+
 _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -87,7 +93,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None,
     if schema is not None:
         reader = reader.schema(schema)
     if fmt == "csv":
-        reader = reader.options(**_CSV_OPTIONS)
+        reader = reader.options(**_CSV_OPTIONS).option("nullValue", CSV_READ_NULL)
     elif fmt == "json":
         reader = reader.option("timestampFormat", TIMESTAMP_FORMAT).option("mode", "FAILFAST")
     return reader.load(path)
