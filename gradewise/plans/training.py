@@ -46,18 +46,26 @@ def split_ratings(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFram
 
 # ---- clustering -------------------------------------------------------------
 
-def _kmeans(spark: SparkSession, folder: str, hashed: bool = False):
+def _kmeans(spark: SparkSession, folder: str, hashed: bool = False, min_courses: int | None = None):
+    """Fitted k-means and the course vectors it was fitted on.
+
+    With ``min_courses`` only students with at least that many distinct rated
+    courses form the matrix columns (off by default).
+    """
     ratings = materialised_ratings(spark, records(spark, folder))
+    if min_courses:
+        ratings = ratings.join(R.heavy_student_pairs(ratings, min_courses).select("sid").distinct(), "sid", "left_semi")
     vectors = K.hashed_course_vectors(ratings) if hashed else K.course_vectors(ratings)
     vectors = materialise(spark, vectors, "course-vectors", min_partitions=1)
     model = K.fit_kmeans(vectors)
     return model, vectors
 
 
-def kmeans_fit(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def kmeans_fit(spark: SparkSession, folder: str, out_dir: str | None = None,
+               min_courses: int | None = None) -> DataFrame:
     """Fit nine clusters of courses, save the model, and describe the clusters."""
     out = out_dir or work_dir(spark, "kmeans")
-    model, vectors = _kmeans(spark, folder)
+    model, vectors = _kmeans(spark, folder, min_courses=min_courses)
     model.write().save(f"{out}/model")
     return K.cluster_sizes(K.assign_clusters(model, vectors))
 

@@ -222,3 +222,8 @@ def test_recommendation_coverage_adds_up(spark, folder):
     rows = training.recommendation_coverage(spark, folder).collect()
     assert rows
     assert all(r["recommended"] == r["from_factors"] + r["from_forest"] and r["recommended"] <= 7 for r in rows)
+
+
+def test_kmeans_on_heavy_students_only(spark, folder, tmp_path):
+    sizes = training.kmeans_fit(spark, folder, out_dir=str(tmp_path / "km"), min_courses=16).collect()
+    assert 1 <= len(sizes) <= 9 and all(r["n_courses"] >= 1 for r in sizes)
