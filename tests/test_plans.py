@@ -73,3 +73,14 @@ def test_semester_report_prunes_columns(spark, small_folder):
     plan = plan_of(insights.semester_insight(spark, small_folder))
     schema = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)[0]
     assert "remarks" not in schema and "source_file" not in schema
+
+
+def test_catalog_fan_out_keeps_its_partitions(spark, small_folder):
+    lines = plan_of(requests.recommend_from_factors(spark, small_folder), "simple").splitlines()
+    # The student rows are spread by an explicit count before the catalog fans them out,
+    # and the ranking by student reuses that partitioning instead of shuffling the pairs.
+    spread = [i for i, line in enumerate(lines) if "REPARTITION_BY_NUM" in line]
+    window = [i for i, line in enumerate(lines) if "Window [" in line]
+    assert spread and window and window[0] < spread[0]
+    between = lines[window[0] + 1:spread[0]]
+    assert not [line for line in between if "Exchange" in line and "BroadcastExchange" not in line]
