@@ -15,6 +15,11 @@ checkpoint folder, so it can be stopped and restarted at any point:
 
 ``trigger_once=True`` processes everything available and stops (a scheduled
 batch-style run); otherwise the query keeps running and is returned.
+
+The totals log is append-only and grows with every micro-batch that touches
+a key. ``course_counts`` and ``semester_figures`` read it whole, so a
+long-running deployment periodically writes the current totals to a new
+folder and points readers there.
 """
 
 from __future__ import annotations
