@@ -93,3 +93,34 @@ def materialise(spark: SparkSession, df, name: str, min_partitions: int | None =
     if out.rdd.getNumPartitions() < target:
         out = out.repartition(target)
     return out
+
+
+class Scratch:
+    """Intermediate tables of one run of a job, each in a folder of its own under the checkpoint root.
+
+    ``save`` writes a DataFrame once and returns it read back, so a lost
+    executor re-reads the table instead of recomputing its plan. ``drop``
+    removes a table that nothing reads any more; it only knows folders that this
+    object made. Tables that a returned DataFrame still reads stay, and go with
+    the checkpoint folder.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.root = work_dir(spark, job)
+        self._made: dict[str, str] = {}
+
+    def save(self, df, name: str):
+        """Write ``df`` under an unused name and return the table read back with the same schema."""
+        if name in self._made:
+            raise ValueError(f"{name} was saved before; drop it first or use another name")
+        path = f"{self.root}/{name}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(path)
+        self._made[name] = path
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, name: str) -> None:
+        """Delete a table saved by this object."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self._made.pop(name))
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
