@@ -31,13 +31,13 @@ def fit_languages(docs: DataFrame) -> dict[str, bytes]:
     return fit_dictionaries(docs, training_rows(labelled), _letters)
 
 
-def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``lang_pred``, ``score``, ``accepted``.
+def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], *carried: str) -> DataFrame:
+    """Every row of ``docs`` as its carried columns and ``lang_pred``, ``score``, ``accepted``.
 
     ``score`` is the predicted language's share when every language counts by its
     compressed size. ``accepted`` is false for a narrow margin and for texts
     that are null or have no letter, which get ``und`` and score 0. So does every text when no
-    language was learned. Equal sizes go to the first language by name.
+    language was learned. Equal sizes go to the first language by name. Only ``text`` is looked at.
     """
     names = sorted(dictionaries)
 
@@ -55,12 +55,13 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataF
         return decide
 
     made = pa.schema([("lang_pred", pa.string()), ("score", pa.float64()), ("accepted", pa.bool_())])
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(text_mapper(start, made, "doc_id"), "doc_id long, lang_pred string, score double, accepted boolean")
+    rows = docs.select(*carried, *([] if "text" in carried else ["text"])).withColumn("text", F.col("text").cast("string"))
+    types = [f"`{name}` {kind}" for name, kind in rows.select(*carried).dtypes]
+    return rows.mapInArrow(text_mapper(start, made, *carried), ", ".join([*types, "lang_pred string", "score double", "accepted boolean"]))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every row of ``documents``, learned from its own labelled part."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    found = identify_languages(docs, fit_languages(docs))
+    found = identify_languages(docs, fit_languages(docs), "doc_id")
     return found.select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score", "accepted")
