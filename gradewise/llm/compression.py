@@ -13,9 +13,8 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Training rows per class: for the dictionary, and after those for calibration.
-DICTIONARY_ROWS = 400
-CALIBRATION_ROWS = 2000
+# Training rows per class at most: for the dictionary, and as many for calibration.
+TRAINING_ROWS = 400
 # Characters taken from each dictionary row, at a place given by its hash.
 SLICE_CHARS = 600
 DICTIONARY_BYTES = 110_000
@@ -36,24 +35,25 @@ def held_out(doc_id) -> F.Column:
 
 def training_rows(labelled: DataFrame) -> DataFrame:
     """A bounded, repeatable choice of rows per class: ``doc_id``, ``label``, ``place`` from 1 on.
+    Odd places are for the dictionary, even ones for calibration.
 
     ``labelled`` has ``doc_id`` and ``label``. Rows are ordered by a hash of the doc_id; each task
     keeps only the first rows of a class before the shuffle, so a class of any size is cheap.
     """
     order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
     ranked = labelled.where("label is not null and doc_id is not null").withColumn("place", F.row_number().over(order))
-    return ranked.where(F.col("place") <= DICTIONARY_ROWS + CALIBRATION_ROWS).select("doc_id", "label", "place")
+    return ranked.where(F.col("place") <= 2 * TRAINING_ROWS).select("doc_id", "label", "place")
 
 
 def fit_dictionaries(docs: DataFrame, chosen: DataFrame, prepare: Callable[[str], bytes]) -> dict:
-    """Each class's dictionary from the first ``DICTIONARY_ROWS`` chosen rows, as ``prepare`` writes them.
+    """Each class's dictionary from the chosen rows in odd places, as ``prepare`` writes them.
 
-    At most DICTIONARY_ROWS slices of SLICE_CHARS characters a class reach the driver. Equal slices count once.
+    At most TRAINING_ROWS slices of SLICE_CHARS characters a class reach the driver. Equal slices count once.
     """
     start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - SLICE_CHARS, F.lit(0)) + 1) + 1
     rows = (
         docs.select("doc_id", "text")
-        .join(F.broadcast(chosen.where(F.col("place") <= DICTIONARY_ROWS)), "doc_id")
+        .join(F.broadcast(chosen.where("place % 2 = 1")), "doc_id")
         .select("label", "place", F.substring("text", start.cast("int"), F.lit(SLICE_CHARS)).alias("slice"))
         .where("slice <> ''")
     )

@@ -203,7 +203,7 @@ def find_personal_data(docs: DataFrame, fitted) -> DataFrame:
 
     Both are arrays of ``kind`` (place in KINDS), ``start`` and ``end``, ordered by kind, then start; positions count
     characters and ends are exclusive. ``spans`` adds to the strict ones the candidates that the trees
-    let through and that no strict span overlaps. Rows with null or empty texts have empty arrays.
+    let through, unless a strict span overlaps them; a secret may hold strict spans. Rows with null or empty texts have empty arrays.
     """
     rows = _scanned(docs)
     found = F.col("_strict")
@@ -211,7 +211,9 @@ def find_personal_data(docs: DataFrame, fitted) -> DataFrame:
         model, least = fitted
         # The boosted margin m stands for the probability 1 / (1 + exp(-2 m)).
         passed = F.filter("_loose", lambda c: 1 / (1 + F.exp(-2 * _margin(model, c))) >= least)
-        apart = F.filter(passed, lambda c: ~F.exists("_strict", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])))
+        overlaps = lambda s, c: (s["start"] < c["end"]) & (c["start"] < s["end"])
+        holds = lambda c, s: (c["kind"] == KINDS.index("secret")) & (c["start"] <= s["start"]) & (s["end"] <= c["end"])
+        apart = F.filter(passed, lambda c: ~F.exists("_strict", lambda s: overlaps(s, c) & ~holds(c, s)))
         found = F.array_sort(F.array_union("_strict", F.transform(apart, lambda c: F.struct(c["kind"].alias("kind"), c["start"].alias("start"), c["end"].alias("end")))))
     return rows.withColumn("base_spans", F.col("_strict")).withColumn("spans", found).drop("_strict", "_loose")
 

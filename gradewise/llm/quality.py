@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradewise.llm.compression import DICTIONARY_ROWS, Sizes, fit_dictionaries, held_out, text_mapper, training_rows
+from gradewise.llm.compression import Sizes, fit_dictionaries, held_out, text_mapper, training_rows
 
 GOOD_FROM = 0.7
 
@@ -90,10 +90,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> tuple[dict, list[float]]:
     if len(dictionaries) < 2:
         return dictionaries, [0.0, 0.0, 4.0 if 1 in dictionaries else -4.0 if 0 in dictionaries else 0.0]
     shares = dict(labelled.groupBy("label").count().collect())
-    rest = docs.join(F.broadcast(chosen.where(F.col("place") > DICTIONARY_ROWS)), "doc_id")
+    rest = docs.join(F.broadcast(chosen.where("place % 2 = 0")), "doc_id")
     if rest.isEmpty():
         rest = docs.join(F.broadcast(chosen), "doc_id")
-    # At most CALIBRATION_ROWS rows of three numbers for each of the two classes.
+    # At most TRAINING_ROWS rows of three numbers for each of the two classes.
     found = np.array(compression_inputs(rest, dictionaries, "label").collect(), float).reshape(-1, 3)
     good = found[:, 0]
     weights = np.where(good == 1, shares.get(1, 0) / max((good == 1).sum(), 1), shares.get(0, 0) / max((good == 0).sum(), 1))
