@@ -38,33 +38,40 @@ ANCHOR = WINDOW - PERIOD + 1
 
 # Words gathered from one batch of texts before their hashes are sent.
 WORDS_PER_SEND = 3_000_000
-# Groups of hashes and of texts for each shuffle partition; a group is processed in memory.
-GROUPS_PER_PARTITION = 4
 
 _SENT = "bucket int, hashes binary, ids binary, versions binary, starts binary"
 _FOUND = "part int, ids binary, versions binary, starts binary"
-_POSITIVE = (1 << 63) - 1
+_LAST_ID = (1 << 63) - 1
+
+
+# Tells texts apart that share a doc_id.
+_VERSION = (1 << 32) - 1
 
 
 def _part(versions: np.ndarray, parts: int) -> np.ndarray:
-    return ((versions & _POSITIVE) % parts).astype(np.int32)
+    return (versions % parts).astype(np.int32)
 
 
 def _packed(keys: np.ndarray, columns: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
-    """One row per distinct key; each column holds the bytes of that key's values."""
+    """One row per distinct key; each column holds that key's values, all first bytes before all second ones.
+
+    In this order the high bytes of ids and positions are long runs, which the shuffle compresses to almost nothing.
+    """
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
     cuts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
     bounds = np.r_[cuts, len(keys)]
     arrays = [pa.array(keys[cuts], pa.int32())]
     for values in columns:
-        offsets = pa.py_buffer((bounds * values.itemsize).astype(np.int32).tobytes())
-        arrays.append(pa.Array.from_buffers(pa.binary(), len(cuts), [None, offsets, pa.py_buffer(values[order].tobytes())]))
+        planes = values[order].view(np.uint8).reshape(-1, values.itemsize)
+        arrays.append(pa.array([planes[a:b].T.tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary()))
     return pa.RecordBatch.from_arrays(arrays, names=names)
 
 
 def _unpacked(table: pa.Table, name: str, dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column(name).to_pylist()), dtype)
+    width = np.dtype(dtype).itemsize
+    rows = [np.frombuffer(b, np.uint8).reshape(width, -1).T for b in table.column(name).to_pylist()]
+    return np.ascontiguousarray(np.concatenate([np.zeros((0, width), np.uint8), *rows])).view(dtype).reshape(-1)
 
 
 def _runs(hashes: np.ndarray, ids: np.ndarray, versions: np.ndarray, starts: np.ndarray) -> tuple:
@@ -86,8 +93,11 @@ def _send(hashes, ids, versions, starts, earliest: bool, buckets: int, parts: in
     """
     order, opens, closes, elsewhere = _runs(hashes, ids, versions, starts)
     sent = opens if earliest else opens | (closes & elsewhere)
-    wanted = sent | elsewhere
-    order, sent = order[wanted], sent[wanted]
+    compared = np.zeros(len(order), bool)
+    compared[order[sent]] = True
+    wanted = compared.copy()
+    wanted[order[elsewhere]] = True
+    order, sent = np.flatnonzero(wanted), compared[wanted]
     hashes, versions = hashes[order], versions[order]
     keys = np.where(sent, (hashes >> np.uint64(33)).astype(np.int64) % buckets, buckets + _part(versions, parts))
     short = hashes if earliest else (hashes & np.uint64(0xFFFFFFFF)).astype(np.uint32)
@@ -97,7 +107,7 @@ def _send(hashes, ids, versions, starts, earliest: bool, buckets: int, parts: in
 def _comparison(earliest: bool, buckets: int, parts: int) -> Callable:
     def compare(key: tuple, table: pa.Table) -> pa.Table:
         hashes = _unpacked(table, "hashes", np.uint64 if earliest else np.uint32)
-        ids, versions, starts = _unpacked(table, "ids", np.int64), _unpacked(table, "versions", np.int64), _unpacked(table, "starts", np.int32)
+        ids, versions, starts = _unpacked(table, "ids", np.int64), _unpacked(table, "versions", np.uint32), _unpacked(table, "starts", np.int32)
         if key[0].as_py() < buckets:
             order, opens, _, elsewhere = _runs(hashes, ids, versions, starts)
             if not earliest:
@@ -121,7 +131,7 @@ def _anchors(buckets: int, parts: int) -> Callable:
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, versions = batch.column("doc_id").to_numpy(), batch.column("version").to_numpy()
+            ids, versions = batch.column("doc_id").to_numpy(), batch.column("version").to_numpy().astype(np.uint32)
             found, gathered = [], 0
             for lo, hi, data, offsets in text_blocks(batch.column("text")):
                 words = Words(data, offsets)
@@ -144,14 +154,13 @@ class _Marks:
     """Word positions found for the documents of one group."""
 
     def __init__(self, found: pa.Table):
-        versions = _unpacked(found, "versions", np.int64)
+        versions = _unpacked(found, "versions", np.uint32)
         order = np.argsort(versions, kind="stable")
         self.versions = versions[order]
         self.ids, self.starts = _unpacked(found, "ids", np.int64)[order], _unpacked(found, "starts", np.int32)[order]
 
     def of(self, doc_id: int, version: int) -> np.ndarray:
-        low, high = np.searchsorted(self.versions, [version, version + 1] if version < _POSITIVE else [version] * 2)
-        high = len(self.versions) if version == _POSITIVE else high
+        low, high = (np.searchsorted(self.versions, np.uint32(version), side) for side in ("left", "right"))
         return self.starts[low:high][self.ids[low:high] == doc_id]
 
 
@@ -159,7 +168,7 @@ def _windows(buckets: int, parts: int) -> Callable:
     def windows(docs: pa.Table, found: pa.Table) -> pa.Table:
         marks, out = _Marks(found), []
         docs = docs.combine_chunks()
-        ids, versions = docs.column("doc_id").to_numpy(), docs.column("version").to_numpy()
+        ids, versions = docs.column("doc_id").to_numpy(), docs.column("version").to_numpy().astype(np.uint32)
         for lo, hi, data, offsets in text_blocks(_whole(docs.column("text"))) if len(marks.starts) else ():
             words = Words(data, offsets)
             hashes = words.windows(WINDOW)
@@ -171,7 +180,7 @@ def _windows(buckets: int, parts: int) -> Callable:
             inside = starts + WINDOW <= _spread(words, hi - lo, np.diff(words.first))
             at = np.flatnonzero(inside & (marked[PERIOD:-1] > marked[: -PERIOD - 1]))
             out.append((hashes[at], _spread(words, hi - lo, ids[lo:hi])[at], _spread(words, hi - lo, versions[lo:hi])[at], starts[at].astype(np.int32)))
-        empty = (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32))
+        empty = (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint32), np.zeros(0, np.int32))
         return pa.Table.from_batches([_send(*map(np.concatenate, zip(*out, empty)), True, buckets, parts)])
 
     return windows
@@ -212,19 +221,20 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame
     doc_id with the same text count as one document, so they get the same result and
     do not remove each other; with another text they are documents of their own. Other columns are
     ignored. An empty table gives an empty result. The plan shuffles the texts once; both later
-    steps read that shuffle.
+    steps read that shuffle. Texts and hashes are cut into as many groups as the session has shuffle partitions, and a task
+    holds one group at a time, so that number has to suit the size of the corpus.
     """
-    groups = GROUPS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(_POSITIVE)).alias("doc_id"), F.col("text").cast("string").alias("text")
-    ).withColumn("version", F.xxhash64("doc_id", "text"))
-    texts = docs.withColumn("part", (F.col("version").bitwiseAND(F.lit(_POSITIVE)) % groups).cast("int")).groupBy("part")
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc_id"), F.col("text").cast("string").alias("text")
+    ).withColumn("version", F.xxhash64("doc_id", "text").bitwiseAND(F.lit(_VERSION)))
+    texts = docs.withColumn("part", (F.col("version") % groups).cast("int")).groupBy("part")
 
     anchors = docs.mapInArrow(_anchors(groups, groups), _SENT).groupBy("bucket").applyInArrow(_comparison(False, groups, groups), _FOUND)
     windows = texts.cogroup(anchors.groupBy("part")).applyInArrow(_windows(groups, groups), _SENT)
     repeats = windows.groupBy("bucket").applyInArrow(_comparison(True, groups, groups), _FOUND)
     cleaned = texts.cogroup(repeats.groupBy("part")).applyInArrow(_removal, "doc_id long, n_words long, n_removed long, text string")
-    return cleaned.withColumn("doc_id", F.nullif("doc_id", F.lit(_POSITIVE)))
+    return cleaned.withColumn("doc_id", F.nullif("doc_id", F.lit(_LAST_ID)))
 
 
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
