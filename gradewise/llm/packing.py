@@ -14,6 +14,7 @@ import json
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -36,11 +37,17 @@ QUERY_TOKENS = 12
 K1, B = 1.2, 0.75
 
 # Word pieces whose ids a task remembers.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 800_000
 
 # How byte-level BPE cuts a text before merging.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_BROKEN_GAPS = re.compile(r"^\s|\s$|\s | \s")
+_OTHER_SPACE = re.compile(r"[^\S \n]")
+
+
+def _has_plain_gaps(text: str) -> bool:
+    """Whether the only white space is line feeds and single spaces, none of them next to a space or at the ends."""
+    around = text[:1] + text[-1:]
+    return around == around.strip() and not ("  " in text or " \n" in text or "\n " in text or _OTHER_SPACE.search(text))
 
 
 def _byte_letters() -> dict[str, int]:
@@ -50,6 +57,22 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+class _KnownWords(dict):
+    """Ids of words after a space; a word is encoded when first asked for, and all are forgotten when there are too many."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.encode(" " + word)
+        if len(word) < 40:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class FastTokenizer:
     """Ids of whole texts, equal to those of the vocabulary's own tokenizer, as little-endian 32-bit numbers.
 
@@ -61,27 +84,17 @@ class FastTokenizer:
         letters = _byte_letters()
         entries = json.loads(vocabulary)["model"]["vocab"].items()
         ranks = {bytes(map(letters.__getitem__, token)): rank for token, rank in entries if all(c in letters for c in token) and token != "<|endoftext|>"}
-        self.encoding = tiktoken.Encoding("byte-bpe", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.known: dict[str, bytes] = {}
+        self.ordinary = tiktoken.Encoding("byte-bpe", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.known = _KnownWords(self._ids)
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        return array("I", self.ordinary(text)).tobytes()
 
     def encode(self, text: str) -> bytes:
-        if _BROKEN_GAPS.search(text):
+        if not _has_plain_gaps(text):
             return self._ids(text)
         first, *rest = text.split(" ")
-        known, out = self.known, [self._ids(first)]
-        for word in rest:
-            ids = known.get(word)
-            if ids is None:
-                ids = self._ids(" " + word)
-                if len(word) < 40:
-                    if len(known) >= CACHED_WORDS:
-                        known.clear()
-                    known[word] = ids
-            out.append(ids)
-        return b"".join(out)
+        return self._ids(first) + b"".join(map(self.known.__getitem__, rest))
 
 
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, row long, ids binary"
