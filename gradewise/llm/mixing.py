@@ -9,8 +9,9 @@ taken then follows from a seeded hash.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from gradewise.session import Scratch
 
@@ -25,10 +26,10 @@ BUCKET_ROWS = 1000
 SEARCH_WORDS = 50_000
 
 
-def word_count(text: Column) -> Column:
+@F.pandas_udf(LongType())
+def word_count(texts: pd.Series) -> pd.Series:
     """Words separated by spaces and the control characters tab to carriage return; 0 for null."""
-    spaced = F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]+", " "))
-    return F.when(F.coalesce(spaced, F.lit("")) == "", 0).otherwise(F.length(spaced) - F.length(F.replace(spaced, F.lit(" "), F.lit(""))) + 1).cast("long")
+    return texts.map(lambda text: len(text.encode().split()) if text else 0).astype("int64")
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
