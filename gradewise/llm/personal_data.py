@@ -180,7 +180,8 @@ def fit_candidate_model(docs: DataFrame):
     table = (
         rows.withColumn("c", F.explode("_loose"))
         .select("doc_id", "c.*", (certain | F.col("c.confirmed")).cast("double").alias("label"))
-        .coalesce(2)
+        .repartition(2, "doc_id")
+        .sortWithinPartitions("doc_id", "start", "kind")
         .cache()
     )
     try:
