@@ -22,6 +22,8 @@ from gradewise.functions.vectors import dot
 
 FEATURE_COLUMNS = ["cid", "gpa"]
 NUM_TREES = 50
+# Without a constant, the default seed differs between Python processes.
+FOREST_SEED = 1
 MAX_DEPTH = 5
 MAX_BINS = 32
 ALS_RANK = 20
@@ -45,22 +47,20 @@ def assemble_features(ratings: DataFrame) -> DataFrame:
     return assembled.select(*ratings.columns, vector_to_array("_vec").alias("features"))
 
 
-def forest_estimator(num_trees: int = NUM_TREES, seed: int | None = None) -> RandomForestClassifier:
+def forest_estimator(num_trees: int = NUM_TREES, seed: int = FOREST_SEED) -> RandomForestClassifier:
     """The random-forest classifier of ``score`` with the fixed tree settings."""
-    params = dict(
+    return RandomForestClassifier(
         labelCol="score",
         featuresCol="features",
         numTrees=num_trees,
         maxDepth=MAX_DEPTH,
         maxBins=MAX_BINS,
         impurity="gini",
+        seed=seed,
     )
-    if seed is not None:
-        params["seed"] = seed
-    return RandomForestClassifier(**params)
 
 
-def fit_forest(train: DataFrame, num_trees: int = NUM_TREES, seed: int | None = None) -> PipelineModel:
+def fit_forest(train: DataFrame, num_trees: int = NUM_TREES, seed: int = FOREST_SEED) -> PipelineModel:
     """Assembler plus a classifier of ``score`` from (cid, gpa)."""
     data = train.select("cid", "gpa", F.col("score").cast("double").alias("score"))
     return Pipeline(stages=[feature_assembler(), forest_estimator(num_trees, seed)]).fit(data)

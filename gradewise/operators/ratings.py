@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradewise.functions import grades
+from gradewise.session import Scratch
 from gradewise.operators.cleaning import filter_valid_grades
 
 MIN_STUDENT_ROWS = 7
@@ -130,34 +131,31 @@ def stable_support_core(
     records: DataFrame,
     min_student_rows: int = MIN_STUDENT_ROWS,
     min_course_rows: int = MIN_COURSE_ROWS,
-    max_rounds: int = 100,
 ) -> DataFrame:
     """Ratings from the largest subset in which every student and every course passes.
 
     Both thresholds are re-applied until nothing changes. The fixpoint is unique
     (passing sets are closed under union), so removing every failing student and
-    course at once in each round converges to it. Each round works on the
-    aggregated triples and is written to the shared work folder, so the lineage
-    stays one round long and each round is computed once.
+    course at once in each round converges to it, however many rounds that takes.
+    Each round works on the aggregated triples and is written to the shared work
+    folder, so the lineage stays one round long; the table before it is removed.
     """
-    from gradewise.session import materialise
+    scratch = Scratch(spark, "support-core")
 
     keyed = scored_rows(records).where(F.col("sid").isNotNull() & F.col("cid").isNotNull())
     current = keyed.groupBy("sid", "cid", "gpa").agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("total"))
-    current = materialise(spark, current, "support-core", min_partitions=1)
-    size = current.count()
-    for _ in range(max_rounds):
+    current = scratch.save(current, "round-0")
+    size, turn = current.count(), 0
+    while True:
+        turn += 1
         students = current.groupBy("sid").agg(F.sum("n").alias("m")).where(F.col("m") >= min_student_rows)
         courses = current.groupBy("cid").agg(F.sum("n").alias("m")).where(F.col("m") >= min_course_rows)
-        nxt = current.join(students.select("sid"), "sid", "left_semi").join(courses.select("cid"), "cid", "left_semi")
-        nxt = materialise(spark, nxt.select("sid", "cid", "gpa", "n", "total"), "support-core", min_partitions=1)
-        new_size = nxt.count()
-        current = nxt
-        if new_size == size:
+        kept = current.join(students.select("sid"), "sid", "left_semi").join(courses.select("cid"), "cid", "left_semi")
+        current = scratch.save(kept.select("sid", "cid", "gpa", "n", "total"), f"round-{turn}")
+        scratch.drop(f"round-{turn - 1}")
+        before, size = size, current.count()
+        if size == before:
             break
-        size = new_size
-    else:
-        raise RuntimeError(f"support thresholds did not settle within {max_rounds} rounds")
     return ratings_from_triples(current)
 
 

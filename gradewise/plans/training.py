@@ -159,12 +159,12 @@ def forest_predict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_saved_forest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Save the fitted forest, load it back and score the valid requested courses."""
+    """Save the fitted forest, load it back and score every requested course, null ones included."""
     out = out_dir or work_dir(spark, "saved-forest")
     _, train, _ = split_ratings(spark, folder)
     M.fit_forest(train).write().save(f"{out}/model")
     loaded = PipelineModel.load(f"{out}/model")
-    scored = M.forest_scores(loaded, _valid_rows(spark, folder))
+    scored = M.forest_scores(loaded, Q.expand_valid_requests(tables.grade_requests(spark, folder)))
     return scored.select("request_id", "position", "cid", "prediction")
 
 

@@ -93,7 +93,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None,
     if schema is not None:
         reader = reader.schema(schema)
     if fmt == "csv":
-        reader = reader.options(**_CSV_OPTIONS).option("nullValue", CSV_READ_NULL)
+        reader = reader.options(**_CSV_OPTIONS).option("nullValue", CSV_READ_NULL).option("enforceSchema", "false")
     elif fmt == "json":
         reader = reader.option("timestampFormat", TIMESTAMP_FORMAT).option("mode", "FAILFAST")
     return reader.load(path)
@@ -102,7 +102,8 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None,
 def read_grade_records(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The raw export with the fixed record schema, in Parquet, CSV or JSON Lines.
 
-    JSON fields are matched by name; CSV columns by the header order of the schema.
+    JSON fields are matched by name; CSV columns have to stand in the order of the
+    schema, and reading fails if the header says otherwise.
     """
     return read_table(spark, path, RECORD_SCHEMA, fmt)
 

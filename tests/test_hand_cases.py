@@ -191,3 +191,12 @@ def test_als_rejects_ids_beyond_32_bits(spark):
     ratings_df = spark.createDataFrame([(2**31, 1, 3.0, 5), (1, 1, 3.0, 6)], "sid bigint, cid bigint, gpa double, score int")
     with pytest.raises(ValueError, match="32 bits"):
         models.fit_als(ratings_df)
+
+
+def test_stable_core_follows_a_chain_of_removals(spark):
+    """Student i takes courses i and i + 1 only; the ends fail, then their neighbours, until nobody is left."""
+    rows = [(i, c, 3.0, "A") for i in range(8) for c in (i, i + 1)]
+    df = spark.createDataFrame(rows, "sid long, cid long, gpa double, grade string")
+    assert ratings.stable_support_core(spark, df, min_student_rows=2, min_course_rows=2).count() == 0
+    loop = df.unionByName(spark.createDataFrame([(8, 8, 3.0, "B"), (8, 0, 3.0, "B")], df.schema))
+    assert ratings.stable_support_core(spark, loop, min_student_rows=2, min_course_rows=2).count() == 18

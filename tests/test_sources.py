@@ -34,6 +34,14 @@ def test_csv_round_trip(spark, awkward):
     assert spark_rows(back) == spark_rows(awkward)
 
 
+def test_csv_with_swapped_columns_fails(spark, awkward):
+    path = tempfile.mkdtemp(prefix="run-csv-") + "/swapped"
+    first, second, *rest = awkward.columns
+    write_csv(awkward.select(second, first, *rest), path)
+    with pytest.raises(Exception, match="(?i)header"):
+        read_grade_records(spark, path, "csv").collect()
+
+
 def test_json_round_trip(spark, awkward):
     path = tempfile.mkdtemp(prefix="run-json-") + "/export"
     write_json_lines(awkward, path)
