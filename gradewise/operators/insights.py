@@ -40,6 +40,17 @@ def top_students(records: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select("rank", "sid", "cid", "gpa", "grade", "semester")
 
 
+def top_distinct_students(records: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` students with the highest GPA on their valid-letter records, each listed once.
+
+    Ties are broken by student id; output rank, sid, gpa.
+    """
+    rows = _valid(records).where(F.col("sid").isNotNull() & F.col("gpa").isNotNull() & ~F.isnan("gpa"))
+    order = [F.desc("gpa"), F.asc("sid")]
+    top = rows.groupBy("sid").agg(F.max("gpa").alias("gpa")).orderBy(*order).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "sid", "gpa")
+
+
 def attach_clusters(records: DataFrame, clusters: DataFrame) -> DataFrame:
     """Valid-letter records with their course's cluster; unclustered courses drop out.
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gradewise.functions.sqltext import POSITIVE_GPA, RATINGS, RECORDS, SCORE, VALID
+from gradewise.operators import histories as H
 from gradewise.operators import insights as I
 from gradewise.operators import ratings as R
 from gradewise.operators import similarity as S
-from gradewise.plans.cleaning import records
+from gradewise.plans.cleaning import LATEST_PER_ATTEMPT_SQL, records
 from gradewise.session import materialise
 from gradewise.sources import tables
 
@@ -28,6 +29,26 @@ def top_students(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     return I.top_students(records(spark, folder), n)
 
 
+def top_distinct_students(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The ``n`` students with the highest GPA, each listed once."""
+    return I.top_distinct_students(records(spark, folder), n)
+
+
+def course_difficulty_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Change of each course's mean score between its first and last semesters, adjusted for its students' GPA."""
+    return H.course_difficulty_drift(records(spark, folder))
+
+
+def student_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every student's courses, credits and mean score per semester, with running totals."""
+    return H.student_transcripts(records(spark, folder), tables.course_catalog(spark, folder))
+
+
+def course_order_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores in a course of students who took another course before it, against its other students."""
+    return H.course_order_effect(records(spark, folder))
+
+
 def semester_insight(spark: SparkSession, folder: str, semester: int | None = None) -> DataFrame:
     """Attempts, students, courses, mean score and F share per semester (or for one semester)."""
     return I.semester_insight(records(spark, folder), semester)
@@ -207,3 +228,52 @@ FIRST_RECORDS_SQL = (
     "SELECT * FROM grade_records ORDER BY student_id NULLS LAST, course_id NULLS LAST, semester NULLS LAST, "
     "recorded_at NULLS LAST, grade NULLS LAST, gpa NULLS LAST, source_file NULLS LAST, remarks NULLS LAST LIMIT 10"
 )
+
+TOP_DISTINCT_STUDENTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY gpa DESC, sid) AS INTEGER) AS rank, sid, gpa FROM (
+  SELECT sid, max(gpa) AS gpa FROM ({RECORDS})
+  WHERE {VALID} AND sid IS NOT NULL AND gpa IS NOT NULL AND NOT isnan(gpa) GROUP BY sid)
+ORDER BY rank LIMIT 10
+"""
+
+DIFFICULTY_DRIFT_SQL = f"""
+WITH r AS (SELECT cid, semester, gpa, {SCORE} AS score FROM ({RECORDS})
+           WHERE {VALID} AND {POSITIVE_GPA} AND NOT isinf(gpa) AND cid IS NOT NULL AND semester IS NOT NULL),
+line AS (SELECT CASE WHEN min(gpa) < max(gpa) THEN regr_slope(score, gpa) ELSE 0 END AS slope,
+                CASE WHEN min(gpa) < max(gpa) THEN regr_intercept(score, gpa) ELSE avg(score) END AS base FROM r),
+ends AS (SELECT cid, min(semester) AS a, max(semester) AS z FROM r GROUP BY cid HAVING min(semester) < max(semester))
+SELECT r.cid, any_value(a) AS first_semester, any_value(z) AS last_semester,
+       count(*) FILTER (WHERE semester = a) AS n_first, count(*) FILTER (WHERE semester = z) AS n_last,
+       avg(score) FILTER (WHERE semester = a) AS first_score, avg(score) FILTER (WHERE semester = z) AS last_score,
+       round(avg(score - base - slope * gpa) FILTER (WHERE semester = z)
+             - avg(score - base - slope * gpa) FILTER (WHERE semester = a), 6) AS drift
+FROM r JOIN ends ON ends.cid = r.cid CROSS JOIN line GROUP BY r.cid
+"""
+
+TRANSCRIPTS_SQL = f"""
+WITH a AS (SELECT l.sid, l.cid, l.semester, l.grade, {SCORE} AS score, coalesce(c.credits, 0) AS credits
+           FROM ({LATEST_PER_ATTEMPT_SQL}) l
+           LEFT JOIN (SELECT course_id, max(credits) AS credits FROM course_catalog GROUP BY course_id) c
+           ON c.course_id = l.cid WHERE {VALID}),
+e AS (SELECT a.*, CASE WHEN grade <> 'F' AND NOT EXISTS (
+        SELECT 1 FROM a b WHERE b.sid = a.sid AND b.cid = a.cid AND b.semester < a.semester AND b.grade <> 'F')
+      THEN credits ELSE 0 END AS earned FROM a),
+t AS (SELECT sid, semester, count(*) AS courses, CAST(sum(credits) AS BIGINT) AS credits,
+             CAST(sum(earned) AS BIGINT) AS earned, sum(score * credits) AS points FROM e GROUP BY sid, semester)
+SELECT sid, semester, courses, credits, earned, CASE WHEN credits > 0 THEN points / credits END AS mean_score,
+       CAST(sum(earned) OVER w AS BIGINT) AS total_earned,
+       CASE WHEN sum(credits) OVER w > 0 THEN sum(points) OVER w / sum(credits) OVER w END AS total_mean_score
+FROM t WINDOW w AS (PARTITION BY sid ORDER BY semester)
+"""
+
+COURSE_ORDER_SQL = f"""
+WITH per AS (SELECT sid, cid, semester, avg({SCORE}) AS score FROM ({RECORDS})
+             WHERE {VALID} AND sid IS NOT NULL AND cid IS NOT NULL AND semester IS NOT NULL GROUP BY sid, cid, semester),
+f AS (SELECT sid, cid, min(semester) AS semester, arg_min(score, semester) AS score FROM per GROUP BY sid, cid),
+w AS (SELECT p.cid AS prior_cid, c.cid, count(*) AS n, sum(c.score) AS total
+      FROM f p JOIN f c ON c.sid = p.sid AND p.semester < c.semester GROUP BY p.cid, c.cid),
+t AS (SELECT cid, count(*) AS n, sum(score) AS total FROM f GROUP BY cid)
+SELECT w.prior_cid, w.cid, w.n AS n_with, w.total / w.n AS mean_with, t.n - w.n AS n_without,
+       CASE WHEN t.n > w.n THEN (t.total - w.total) / (t.n - w.n) END AS mean_without
+FROM w JOIN t ON t.cid = w.cid
+"""

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gradewise.functions.sqltext import RATINGS, RECORDS, VALID_REQUESTS, clamp_round, dot, expanded, letter_at
-from gradewise.operators import models, requests as Q, scoring
+from gradewise.functions.sqltext import RATINGS, RECORDS, SCORE, VALID, VALID_REQUESTS, clamp_round, dot, expanded, letter_at
+from gradewise.operators import histories, models, requests as Q, scoring
 from gradewise.operators import ratings as R
 from gradewise.plans.cleaning import records
 from gradewise.session import work_dir
@@ -43,6 +44,16 @@ def factor_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("request_id", "position", "sid", "cid", "raw", "score")
 
 
+def request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Requested courses that students went on to take: the grade predicted from factors beside the one earned."""
+    valid = Q.valid_requests(tables.grade_requests(spark, folder))
+    rows = valid.select("request_id", F.posexplode("courses").alias("position", "cid"),
+                        F.col("student_id").alias("sid"), "requested_at")
+    return histories.request_outcomes(
+        rows, records(spark, folder), tables.student_factors(spark, folder), tables.course_factors(spark, folder)
+    )
+
+
 def factor_store(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write both stored factor tables as JSON Lines and read them back as one tagged table."""
     out = out_dir or work_dir(spark, "factors")
@@ -125,3 +136,18 @@ SELECT sid, CAST(rank AS INTEGER) AS rank, cid, score, {letter_at(clamp_round("s
   SELECT *, row_number() OVER (PARTITION BY sid ORDER BY score DESC, cid ASC) AS rank FROM cand)
 WHERE rank <= 7
 """
+
+REQUEST_OUTCOMES_SQL = f"""
+WITH e AS (SELECT request_id, CAST(generate_subscripts(courses, 1) - 1 AS INTEGER) AS position, student_id AS sid,
+                  unnest(courses) AS cid, requested_at FROM ({VALID_REQUESTS})),
+r AS (SELECT *, {SCORE} AS score, {VALID} AS ok FROM ({RECORDS}) WHERE recorded_at IS NOT NULL AND semester IS NOT NULL),
+o AS (SELECT e.request_id, e.position, r.semester, r.grade FROM e
+      JOIN r ON r.sid = e.sid AND r.cid = e.cid AND r.recorded_at > e.requested_at AND r.ok
+      WHERE NOT EXISTS (SELECT 1 FROM r b WHERE b.sid = e.sid AND b.cid = e.cid AND b.semester = r.semester
+                        AND b.recorded_at <= e.requested_at)
+      QUALIFY row_number() OVER (PARTITION BY e.request_id, e.position
+                                 ORDER BY r.recorded_at, r.semester DESC, r.score DESC) = 1)
+SELECT e.request_id, e.position, e.sid, e.cid, {letter_at("f.score")} AS predicted_grade, o.semester, o.grade AS actual_grade
+FROM e LEFT JOIN ({FACTOR_SCORES_SQL}) f ON f.request_id = e.request_id AND f.position = e.position
+LEFT JOIN o ON o.request_id = e.request_id AND o.position = e.position
+"""

@@ -50,6 +50,11 @@ CASES = [
     (requests.eval_rmse, requests.FACTOR_RMSE_SQL),
     (requests.recommend_from_factors, requests.FACTOR_RECOMMENDATIONS_SQL),
     (insights.top_students, insights.TOP_GPA_RECORDS_SQL),
+    (insights.top_distinct_students, insights.TOP_DISTINCT_STUDENTS_SQL),
+    (insights.course_difficulty_drift, insights.DIFFICULTY_DRIFT_SQL),
+    (insights.student_transcripts, insights.TRANSCRIPTS_SQL),
+    (insights.course_order_effect, insights.COURSE_ORDER_SQL),
+    (requests.request_outcomes, requests.REQUEST_OUTCOMES_SQL),
     (insights.semester_insight, insights.SEMESTER_FIGURES_SQL),
     (insights.student_grade_summary, insights.STUDENT_PROFILES_SQL),
     (insights.course_grade_summary, insights.COURSE_PROFILES_SQL),
@@ -82,6 +87,11 @@ def odd_con(odd_folder):
 
 
 ODD_CASES = [
+    (insights.top_distinct_students, insights.TOP_DISTINCT_STUDENTS_SQL),
+    (insights.course_difficulty_drift, insights.DIFFICULTY_DRIFT_SQL),
+    (insights.student_transcripts, insights.TRANSCRIPTS_SQL),
+    (insights.course_order_effect, insights.COURSE_ORDER_SQL),
+    (requests.request_outcomes, requests.REQUEST_OUTCOMES_SQL),
     (cleaning.data_quality_report, cleaning.QUALITY_REPORT_SQL),
     (cleaning.dedupe_grade_records, cleaning.DISTINCT_RECORDS_SQL),
     (cleaning.latest_grade_per_attempt, cleaning.LATEST_PER_ATTEMPT_SQL),
