@@ -3,16 +3,20 @@
     python -m gradewise --list
     python -m gradewise training_ratings --tables /data/registrar --out /data/out/ratings
     python -m gradewise semester_insight --tables /data/registrar --show 20
+    python -m gradewise top_students --tables /data/registrar --set n=25 --show 25
+    python -m gradewise score_with_saved_models --tables /data/registrar --set models_dir=/models/may --out /data/out/scores
 
 A job is any function of (spark, folder) in ``gradewise.plans``. The result is
 written as Parquet (or JSON Lines / CSV) to ``--out``, or its first rows are
-shown with ``--show``.
+shown with ``--show``. ``--set name=value`` gives any further parameter of the
+job; text parameters are taken as they are, others are read as JSON.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import sys
 
 from gradewise.plans import candidates, cleaning, insights, ratings, requests, training
@@ -34,6 +38,22 @@ def jobs() -> dict:
     return found
 
 
+def job_parameters(job, settings: list[str]) -> dict:
+    """``name=value`` texts as keyword arguments of ``job``; an unknown, repeated or missing name is a ValueError."""
+    accepted = {name: p for name, p in inspect.signature(job).parameters.items() if name not in ("spark", "folder")}
+    values = {}
+    for setting in settings:
+        name, found, text = setting.partition("=")
+        if not found or name not in accepted or name in values:
+            raise ValueError(f"{setting!r}: expected name=value once for each of {sorted(accepted)}")
+        typed = "str" not in str(accepted[name].annotation)
+        values[name] = json.loads(text) if typed else text
+    missing = [name for name, p in accepted.items() if p.default is p.empty and name not in values]
+    if missing:
+        raise ValueError(f"missing parameters: {missing}")
+    return values
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="gradewise", description="Run a grade-analytics job over a folder of tables.")
     parser.add_argument("job", nargs="?", help="job name, see --list")
@@ -41,6 +61,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="where to write the result")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--show", type=int, default=0, help="show this many rows instead of writing")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     parser.add_argument("--master", default=None, help="Spark master; omit under spark-submit")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
@@ -54,8 +75,12 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r}; see --list")
     if not args.tables or not (args.out or args.show):
         parser.error("--tables and one of --out or --show are required")
+    try:
+        parameters = job_parameters(available[args.job], args.set)
+    except ValueError as error:
+        parser.error(str(error))
     spark = build_session(args.master, app_name=f"gradewise-{args.job}")
-    result = available[args.job](spark, args.tables)
+    result = available[args.job](spark, args.tables, **parameters)
     if result is None:
         return 0
     if args.show:

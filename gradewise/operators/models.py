@@ -103,7 +103,7 @@ def accuracy(scored: DataFrame, label: str = "score", prediction: str = "predict
     return agg.select("n", "correct", F.when(F.col("n") > 0, F.col("correct") / F.col("n")).alias("accuracy"))
 
 
-def forest_sweep(train: DataFrame, test: DataFrame, trees: list[int] = (NUM_TREES,), seed: int | None = None):
+def forest_sweep(train: DataFrame, test: DataFrame, trees: list[int] = (NUM_TREES,), seed: int = FOREST_SEED):
     """Fit one forest per tree count; (metrics, best model).
 
     Metrics are (num_trees, accuracy, best); the best is the highest held-out

@@ -89,8 +89,8 @@ def supported_triples(
     active = active.drop("_student_rows").where(F.col("cid").isNotNull())
     # The course totals also carry the score total. Its test is always true
     # (scores are never negative), but it keeps the column alive, so both uses
-    # of ``active`` stay identical and adaptive execution computes the scan,
-    # the aggregate and the window once and reuses their exchanges.
+    # of ``active`` stay identical and share the exchange of the aggregated rows;
+    # only the cheap window after it runs twice.
     popular = (
         active.groupBy("cid")
         .agg(F.sum("n").alias("_course_rows"), F.sum("total").alias("_course_total"))

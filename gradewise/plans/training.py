@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from gradewise.functions import grades
 from gradewise.functions.sqltext import RATINGS
+from gradewise.functions.vectors import dot
 from gradewise.operators import clustering as K
 from gradewise.operators import models as M
 from gradewise.operators import ratings as R
@@ -55,7 +56,7 @@ def _kmeans(spark: SparkSession, folder: str, hashed: bool = False, min_courses:
     ratings = materialised_ratings(spark, records(spark, folder))
     if min_courses:
         ratings = ratings.join(R.heavy_student_pairs(ratings, min_courses).select("sid").distinct(), "sid", "left_semi")
-    vectors = K.hashed_course_vectors(ratings) if hashed else K.course_vectors(ratings)
+    vectors = K.hashed_course_vectors(ratings) if hashed else K.course_points(ratings)
     vectors = materialise(spark, vectors, "course-vectors", min_partitions=1)
     model = K.fit_kmeans(vectors)
     return model, vectors
@@ -198,8 +199,8 @@ def als_top_courses(spark: SparkSession, folder: str, k: int = 7) -> DataFrame:
     ratings = materialised_ratings(spark, records(spark, folder))
     model = M.fit_als(ratings)
     users, items = M.als_factors(model)
-    top = scoring.top_untaken_by_factors(ratings, users, items, k, length=model.rank)
-    prediction = F.col("score").cast("float")
+    top = scoring.top_untaken_by_factors(ratings, users, items, k, length=model.rank, precision="float")
+    prediction = F.col("score")
     return top.select(
         "sid", "rank", "cid", prediction.alias("prediction"), grades.letter_of_prediction(prediction).alias("predicted_grade")
     )
@@ -236,29 +237,49 @@ def fit_models(spark: SparkSession, records_df: DataFrame) -> FittedModels:
     return FittedModels(ratings, train, test, forest, als)
 
 
-def hybrid_scores(rows: DataFrame, als: ALSModel, forest: PipelineModel) -> DataFrame:
-    """(request_id, position, sid, cid, gpa, predicted_grade, source) for every row.
+@dataclass
+class Scorer:
+    """What scoring needs of a training run: the forest and the factors of students and courses."""
 
-    The factor model answers when it has factors for both the student and the
-    course (source 'als'); the forest answers the rest (source 'forest'). The
-    forest is evaluated on every row in the same pass, which is cheaper than a
-    second scan and a union.
-    """
-    users, items = M.als_factors(als)
-    u = users.select(F.col("id").alias("sid"), F.col("features").alias("_u"))
-    v = items.select(F.col("id").alias("cid"), F.col("features").alias("_v"))
-    joined = rows.join(u, "sid", "left").join(v, "cid", "left")
-    from gradewise.functions.vectors import dot
-
-    known = F.col("_u").isNotNull() & F.col("_v").isNotNull()
-    with_pred = joined.withColumn("_als", grades.letter_of_prediction(dot("_u", "_v", als.rank).cast("float")))
-    scored = forest.transform(with_pred)
-    forest_letter = grades.decode(F.col("prediction").cast("int"))
-    return scored.select(
-        "request_id", "position", "sid", "cid", "gpa",
-        F.when(known, F.col("_als")).otherwise(forest_letter).alias("predicted_grade"),
-        F.when(known, F.lit(scoring.SOURCE_FACTORS)).otherwise(F.lit(scoring.SOURCE_FALLBACK)).alias("source"),
-    )
+    forest: PipelineModel
+    student_factors: DataFrame
+    course_factors: DataFrame
+
+    @classmethod
+    def of(cls, als: ALSModel, forest: PipelineModel) -> Scorer:
+        """A scorer over models in memory."""
+        return cls(forest, *M.als_factors(als))
+
+    @classmethod
+    def load(cls, spark: SparkSession, models_dir: str) -> Scorer:
+        """The forest and factors that ``train_from_file`` saved in a folder; a missing part is an error."""
+        return cls(PipelineModel.load(f"{models_dir}/forest"), store.read_factors(spark, f"{models_dir}/student_factors"),
+                   store.read_factors(spark, f"{models_dir}/course_factors"))
+
+    def letters(self, rows: DataFrame) -> DataFrame:
+        """``rows`` (with sid, cid, gpa) plus predicted_grade and source.
+
+        The factors answer when they hold both the student and the course (source
+        'als'); the forest answers the rest (source 'forest'). The forest is
+        evaluated on every row in the same pass, which is cheaper than a second
+        scan and a union.
+        """
+        u = self.student_factors.select(F.col("id").alias("sid"), F.col("features").alias("_u"))
+        v = self.course_factors.select(F.col("id").alias("cid"), F.col("features").alias("_v"))
+        joined = rows.join(u, "sid", "left").join(v, "cid", "left")
+        known = F.col("_u").isNotNull() & F.col("_v").isNotNull()
+        with_pred = joined.withColumn("_als", grades.letter_of_prediction(dot("_u", "_v").cast("float")))
+        forest_letter = grades.decode(F.col("prediction").cast("int"))
+        return self.forest.transform(with_pred).select(
+            *rows.columns,
+            F.when(known, F.col("_als")).otherwise(forest_letter).alias("predicted_grade"),
+            F.when(known, F.lit(scoring.SOURCE_FACTORS)).otherwise(F.lit(scoring.SOURCE_FALLBACK)).alias("source"),
+        )
+
+
+def hybrid_scores(rows: DataFrame, als: ALSModel, forest: PipelineModel) -> DataFrame:
+    """(request_id, position, sid, cid, gpa, predicted_grade, source) for every row, from models in memory."""
+    return Scorer.of(als, forest).letters(rows.select("request_id", "position", "sid", "cid", "gpa"))
 
 
 def hybrid_predict(spark: SparkSession, folder: str) -> DataFrame:
@@ -267,17 +288,93 @@ def hybrid_predict(spark: SparkSession, folder: str) -> DataFrame:
     return hybrid_scores(_valid_rows(spark, folder), fitted.als, fitted.forest)
 
 
-def score_request_batch(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Validate all requests, quarantine the invalid ones, score the rest and write the predictions."""
-    out = out_dir or work_dir(spark, "request-scores")
-    fitted = fit_models(spark, records(spark, folder))
+def _score_requests(spark: SparkSession, folder: str, scorer: Scorer, out: str) -> DataFrame:
+    """Write the invalid requests with their reason and the predictions of the rest; returns the predictions."""
     requests = tables.grade_requests(spark, folder)
     Q.invalid_requests(requests).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    rows = Q.expand_valid_requests(requests)
-    hybrid_scores(rows, fitted.als, fitted.forest).write.mode("errorifexists").parquet(f"{out}/predictions")
+    scorer.letters(Q.expand_valid_requests(requests)).write.mode("errorifexists").parquet(f"{out}/predictions")
     return spark.read.parquet(f"{out}/predictions")
 
 
+def score_request_batch(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Fit the models, quarantine the invalid requests, score the rest and write the predictions."""
+    fitted = fit_models(spark, records(spark, folder))
+    return _score_requests(spark, folder, Scorer.of(fitted.als, fitted.forest), out_dir or work_dir(spark, "request-scores"))
+
+
+def score_with_saved_models(spark: SparkSession, folder: str, models_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score all requests with the models that ``train_from_file`` saved in ``models_dir``; nothing is fitted."""
+    return _score_requests(spark, folder, Scorer.load(spark, models_dir), out_dir or work_dir(spark, "request-scores"))
+
+
+# ---- backtests --------------------------------------------------------------
+
+def _tested_semester(recs: DataFrame, semester: int | None) -> int | None:
+    return semester if semester is not None else recs.agg(F.max("semester")).first()[0]
+
+
+def backtest_predictions(spark: SparkSession, folder: str, semester: int | None = None) -> DataFrame:
+    """Train on all semesters before the tested one (default: the latest) and compare predictions with its grades.
+
+    One row per source ('als', 'forest') and one for 'all': cases, share predicted
+    exactly, mean absolute error, and the error of always predicting the mean rating.
+    """
+    recs = records(spark, folder).where(
+        grades.is_valid_letter("grade") & grades.positive_gpa("gpa")
+        & F.col("sid").isNotNull() & F.col("cid").isNotNull() & F.col("semester").isNotNull()
+    )
+    tested = _tested_semester(recs, semester)
+    fitted_on = materialised_ratings(spark, recs.where(F.col("semester") < tested))
+    forest, als = fit_concurrently(lambda: M.fit_forest(fitted_on), lambda: M.fit_als(fitted_on))
+    mean = fitted_on.agg(F.avg("score")).first()[0]
+    cases = recs.where(F.col("semester") == tested).groupBy("sid", "cid").agg(
+        grades.round_half_even(F.avg(grades.encode("grade"))).alias("actual"), F.max("gpa").alias("gpa")
+    )
+    scored = Scorer.of(als, forest).letters(cases).withColumn("predicted", grades.encode("predicted_grade"))
+    both = scored.withColumn("source", F.explode(F.array(F.col("source"), F.lit("all"))))
+    return both.groupBy("source").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg((F.col("predicted") == F.col("actual")).cast("double")).alias("exact_share"),
+        F.avg(F.abs(F.col("predicted") - F.col("actual")).cast("double")).alias("mean_error"),
+        F.avg(F.abs(F.lit(mean) - F.col("actual"))).alias("baseline_error"),
+    )
+
+
+def backtest_recommendations(spark: SparkSession, folder: str, semester: int | None = None, k: int = 7) -> DataFrame:
+    """Whether students took the courses recommended to them, from factors and by popularity.
+
+    Lists are made from the semesters before the tested one (default: the latest)
+    for students with factors who took a new course in it.
+    """
+    recs = records(spark, folder).where(
+        F.col("sid").isNotNull() & F.col("cid").isNotNull() & F.col("semester").isNotNull()
+    ).select("sid", "cid", "semester")
+    tested = _tested_semester(recs, semester)
+    pairs = materialise(spark, recs.where(F.col("semester") <= tested).groupBy("sid", "cid").agg(
+        F.min("semester").alias("semester")), "first-taken")
+    factors = tables.student_factors(spark, folder)
+    earlier = pairs.where(F.col("semester") < tested)
+    new = pairs.where(F.col("semester") == tested).join(factors.select(F.col("id").alias("sid")), "sid", "left_semi")
+    new = materialise(spark, new.select("sid", "cid"), "newly-taken")
+    judged = new.select("sid").distinct()
+    by_factors = scoring.top_untaken_by_factors(
+        earlier, factors.join(judged, factors["id"] == judged["sid"], "left_semi"), tables.course_factors(spark, folder), k
+    )
+    by_popularity = scoring.top_untaken_by_popularity(earlier, judged, k)
+    lists = by_factors.select(F.lit("factors").alias("method"), "sid", "cid").unionByName(
+        by_popularity.select(F.lit("popular").alias("method"), "sid", "cid"))
+    hits = lists.join(new.withColumn("hit", F.lit(1)), ["sid", "cid"], "left").groupBy("method").agg(
+        F.count(F.lit(1)).alias("listed"), F.count("hit").alias("hits"))
+    totals = new.agg(F.count_distinct("sid").alias("students"), F.count(F.lit(1)).alias("new_courses")).select(
+        F.explode(F.array(F.lit("factors"), F.lit("popular"))).alias("method"), "students", "new_courses")
+    listed, found = F.coalesce("listed", F.lit(0)), F.coalesce("hits", F.lit(0))
+    return totals.join(hits, "method", "left").select(
+        "method", "students", listed.alias("listed"), found.alias("hits"), "new_courses",
+        F.when(listed > 0, found / listed).alias("precision"),
+        F.when(F.col("new_courses") > 0, found / F.col("new_courses")).alias("recall"),
+    )
+
+
 # ---- end-to-end training and recommendations ---------------------------------
 
 def train_metrics(spark: SparkSession, ratings: DataFrame, model: str = "als") -> tuple[DataFrame, dict]:
@@ -285,7 +382,7 @@ def train_metrics(spark: SparkSession, ratings: DataFrame, model: str = "als") -
     if model not in MODEL_CHOICES:
         raise ValueError(f"model must be one of {MODEL_CHOICES}, not {model!r}")
     train, test = R.split(ratings)
-    vectors = materialise(spark, K.course_vectors(ratings), "course-vectors", min_partitions=1)
+    vectors = materialise(spark, K.course_points(ratings), "course-vectors", min_partitions=1)
     fits = [lambda: K.fit_kmeans(vectors)]
     if model in ("forest", "all"):
         fits.append(lambda: M.fit_forest(train))
@@ -372,23 +469,16 @@ def forest_lookup(forest: PipelineModel, gpas: DataFrame, catalog: DataFrame) ->
     return scored.select("gpa", "cid", F.col("prediction").cast("int").alias("fallback"))
 
 
-FALLBACK_BROADCAST_ROWS = 2_000_000
-
-
 def recommend_courses(spark: SparkSession, folder: str, k: int = 7, out_dir: str | None = None) -> DataFrame:
     """Per student, the ``k`` best untaken courses from stored factors, with the forest where
     factors are missing; written per student and returned as written."""
     out = out_dir or work_dir(spark, "recommendations")
     recs = records(spark, folder)
-    fitted_forest = M.fit_forest(R.split(materialised_ratings(spark, recs))[0])
-    profile = recs.where(F.col("sid").isNotNull()).groupBy("sid").agg(
-        F.max(F.when(grades.positive_gpa("gpa"), F.col("gpa"))).alias("gpa")
-    )
-    fallback = materialise(spark, forest_lookup(fitted_forest, profile, catalog_ids(recs)), "forest-lookup")
-    small = fallback.count() <= FALLBACK_BROADCAST_ROWS
+    forest = M.fit_forest(R.split(materialised_ratings(spark, recs))[0])
+    profiles = materialise(spark, scoring.student_profiles(recs), "student-profiles")
+    fallback = materialise(spark, forest_lookup(forest, profiles, catalog_ids(recs)), "forest-lookup")
     result = scoring.recommend_with_fallback(
-        recs, tables.student_factors(spark, folder), tables.course_factors(spark, folder), fallback, k,
-        broadcast_fallback=small,
+        profiles, tables.student_factors(spark, folder), tables.course_factors(spark, folder), fallback, k
     )
     result.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)

@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gradewise.functions import grades
 from gradewise.operators import cleaning
 from gradewise.operators import requests as Q
-from gradewise.plans.training import hybrid_scores
+from gradewise.plans.training import Scorer
 from gradewise.sources.records import RECORD_SCHEMA, REQUEST_SCHEMA, rename_id_columns
 
 
@@ -138,10 +138,11 @@ def semester_figures(spark: SparkSession, log: str) -> DataFrame:
 
 
 def score_requests(spark: SparkSession, landing: str, predictions: str, quarantine: str, checkpoint: str,
-                   als_model, forest_model, max_files: int | None = None,
+                   scorer: Scorer, max_files: int | None = None,
                    trigger_once: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
     """Score arriving requests with the factor model first and the forest otherwise.
 
+    ``scorer`` holds models in memory or those loaded from a training run's folder.
     Two exactly-once file sinks: predictions for every element of a valid
     request, and invalid requests with their reason.
     """
@@ -153,7 +154,7 @@ def score_requests(spark: SparkSession, landing: str, predictions: str, quaranti
         trigger_once,
     )
     rows = Q.expand_valid_requests(requests)
-    scored = hybrid_scores(rows, als_model, forest_model)
+    scored = scorer.letters(rows)
     q_scores = _run(
         scored.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/predictions")
         .option("path", predictions).outputMode("append"),

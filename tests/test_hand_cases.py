@@ -200,3 +200,21 @@ def test_stable_core_follows_a_chain_of_removals(spark):
     assert ratings.stable_support_core(spark, df, min_student_rows=2, min_course_rows=2).count() == 0
     loop = df.unionByName(spark.createDataFrame([(8, 8, 3.0, "B"), (8, 0, 3.0, "B")], df.schema))
     assert ratings.stable_support_core(spark, loop, min_student_rows=2, min_course_rows=2).count() == 18
+
+
+def test_students_keep_an_empty_list_when_no_record_has_a_course(spark):
+    # Records made up for the test.
+    rows = spark.createDataFrame([(1, None, 3.0), (2, None, None)], "sid bigint, cid bigint, gpa double")
+    assert {r["sid"]: r["courses"] for r in candidates.candidate_lists(rows).collect()} == {1: "[]", 2: "[]"}
+
+
+def test_catalog_join_beyond_the_broadcast_limit_gives_the_same_rows(spark):
+    # Records made up for the test; small blocks and a limit of 0 force the copied-block join.
+    groups = spark.createDataFrame([(s, s % 3) for s in range(50)], "sid bigint, lo bigint")
+    catalog = spark.createDataFrame([(c,) for c in range(40)], "cid bigint")
+    small, _ = candidates.with_catalog(groups, catalog, block_size=10)
+    large, _ = candidates.with_catalog(groups, catalog, block_size=10, broadcast_limit=0)
+    want = sorted((s, s % 3, c) for s in range(50) for c in range(40))
+    for joined in (small, large):
+        rows = joined.selectExpr("sid", "lo", "explode(catalog) AS cid").collect()
+        assert sorted(tuple(r) for r in rows) == want

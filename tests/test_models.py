@@ -12,9 +12,11 @@ import tempfile
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
 from gradewise.functions.vectors import dot
+from helpers import spark_rows
 from gradewise.operators import clustering as K
 from gradewise.operators import models as M
 from gradewise.operators import ratings as R
@@ -23,6 +25,7 @@ from gradewise.operators import similarity as S
 from gradewise.plans import insights, training
 from gradewise.plans.cleaning import records
 from gradewise.sources import tables
+from gradewise.streaming import jobs
 
 
 @pytest.fixture(scope="module")
@@ -121,7 +124,7 @@ def purity(assignments, spark, folder):
 
 @pytest.mark.parametrize("hashed", [False, True])
 def test_kmeans_labels_and_purity(spark, folder, fitted, hashed):
-    vectors = K.hashed_course_vectors(fitted.ratings) if hashed else K.course_vectors(fitted.ratings)
+    vectors = K.hashed_course_vectors(fitted.ratings) if hashed else K.course_points(fitted.ratings)
     model = K.fit_kmeans(vectors)
     labels = K.assign_clusters(model, vectors)
     rated = fitted.ratings.select("cid").distinct().count()
@@ -130,6 +133,17 @@ def test_kmeans_labels_and_purity(spark, folder, fitted, hashed):
     assert purity(labels, spark, folder) >= 0.6
 
 
+def test_course_points_keep_the_distances_of_the_matrix_rows(fitted):
+    points = {r["cid"]: r["features"].toArray() for r in K.course_points(fitted.ratings).collect()}
+    rows = {r["cid"]: set(r["indices"]) for r in K.incidence_matrix(fitted.ratings).collect()}
+    assert set(points) == set(rows) and all(len(p) <= len(rows) for p in points.values())
+    some = sorted(rows)[::17]
+    for a in some:
+        for b in some:
+            cosine = len(rows[a] & rows[b]) / math.sqrt(len(rows[a]) * len(rows[b]))
+            assert abs(float(points[a] @ points[b]) - cosine) < 1e-9
+
+
 def test_incidence_columns_follow_student_order(spark, fitted):
     m = K.incidence_matrix(fitted.ratings)
     n_students = fitted.ratings.select("sid").distinct().count()
@@ -227,3 +241,98 @@ def test_recommendation_coverage_adds_up(spark, folder):
 def test_kmeans_on_heavy_students_only(spark, folder, tmp_path):
     sizes = training.kmeans_fit(spark, folder, out_dir=str(tmp_path / "km"), min_courses=16).collect()
     assert 1 <= len(sizes) <= 9 and all(r["n_courses"] >= 1 for r in sizes)
+
+
+def test_saved_models_score_like_those_in_memory(spark, small_folder, tmp_path):
+    metrics = training.train_from_folder(spark, small_folder, str(tmp_path / "run")).collect()
+    ratings = R.training_ratings(records(spark, small_folder))
+    assert {(m["model"], m["metric"]) for m in metrics} == {
+        ("kmeans", "clusters"), ("forest", "accuracy"), ("als", "rmse"), ("als", "cold_dropped")}
+    assert all(m["n_train"] + m["n_test"] == ratings.count() for m in metrics)
+    assert spark.read.parquet(str(tmp_path / "run/clusters")).count() == ratings.select("cid").distinct().count()
+
+    scores = training.score_with_saved_models(spark, small_folder, str(tmp_path / "run"), str(tmp_path / "out"))
+    requests = tables.grade_requests(spark, small_folder)
+    assert spark.read.parquet(str(tmp_path / "out/quarantine")).count() == Q.invalid_requests(requests).count()
+    rows = Q.expand_valid_requests(requests)
+    in_memory = training.Scorer.of(ALSModel.load(str(tmp_path / "run/als")), PipelineModel.load(str(tmp_path / "run/forest")))
+    assert spark_rows(scores) == spark_rows(in_memory.letters(rows))
+    assert scores.count() == rows.count() and scores.where("predicted_grade IS NULL").count() == 0
+    with pytest.raises(Exception, match="(?i)not exist|not found"):
+        training.Scorer.load(spark, str(tmp_path / "nowhere"))
+
+
+def test_request_stream_equals_batch_after_a_restart(spark, folder, fitted, tmp_path):
+    scorer = training.Scorer.of(fitted.als, fitted.forest)
+    source = tables.grade_requests(spark, folder)
+    paths = [str(tmp_path / name) for name in ("landing", "predictions", "quarantine", "checkpoint")]
+    for part in source.randomSplit([0.5, 0.5], seed=3):
+        part.write.mode("append").parquet(paths[0])
+        jobs.score_requests(spark, *paths, scorer)
+    assert spark_rows(spark.read.parquet(paths[1])) == spark_rows(scorer.letters(Q.expand_valid_requests(source)))
+    assert spark.read.parquet(paths[2]).count() == Q.invalid_requests(source).count()
+
+
+def test_recommendations_equal_brute_force(spark, small_folder):
+    got = {}
+    for r in training.recommend_courses(spark, small_folder).collect():
+        got.setdefault(r["sid"], []).append((r["rank"], r["cid"], r["score"], r["source"]))
+    recs = records(spark, small_folder)
+    forest = M.fit_forest(R.split(training.materialised_ratings(spark, recs))[0])
+    users = {r["id"]: r["features"] for r in tables.student_factors(spark, small_folder).collect()}
+    items = {r["id"]: r["features"] for r in tables.course_factors(spark, small_folder).collect()}
+    taken, gpas = {}, {}
+    for r in recs.where("sid IS NOT NULL").select("sid", "cid", "gpa").collect():
+        taken.setdefault(r["sid"], set()).add(r["cid"])
+        if r["gpa"] is not None and r["gpa"] > 0:
+            gpas[r["sid"]] = max(gpas.get(r["sid"], 0.0), r["gpa"])
+    catalog = set().union(*taken.values()) - {None}
+    pairs = spark.createDataFrame([(g, c) for g in set(gpas.values()) for c in catalog], "gpa double, cid bigint")
+    by_forest = {(r["gpa"], r["cid"]): r["prediction"] for r in M.forest_scores(forest, pairs).collect()}
+    assert set(got) == {s for s in gpas if catalog - taken[s]}
+    for sid, listed in got.items():
+        options = []
+        for cid in catalog - taken[sid]:
+            known = sid in users and cid in items
+            raw = sum(a * b for a, b in zip(users[sid], items[cid])) if known else by_forest[gpas[sid], cid]
+            options.append((-min(max(raw, 0.0), 11.0), cid, "factors" if known else "forest"))
+        want = [(i + 1, cid, -score, source) for i, (score, cid, source) in enumerate(sorted(options)[:7])]
+        assert sorted(listed) == want
+
+
+def test_als_top_courses_are_unrated_and_in_order(spark, small_folder):
+    rated = {(r["sid"], r["cid"]) for r in R.training_ratings(records(spark, small_folder)).collect()}
+    per_student = {}
+    for r in training.als_top_courses(spark, small_folder).collect():
+        assert (r["sid"], r["cid"]) not in rated
+        per_student.setdefault(r["sid"], []).append((r["rank"], -r["prediction"], r["cid"]))
+    assert per_student
+    for listed in per_student.values():
+        listed.sort()
+        assert [x[0] for x in listed] == list(range(1, len(listed) + 1)) and len(listed) <= 7
+        assert [x[1:] for x in listed] == sorted(x[1:] for x in listed)
+
+
+def test_forest_sweep_marks_the_first_best_count_and_returns_its_model(fitted):
+    metrics, model = M.forest_sweep(fitted.train, fitted.test, [2, 2, 5])
+    rows = metrics.collect()
+    best = [i for i, r in enumerate(rows) if r["best"]]
+    top = max(r["accuracy"] for r in rows)
+    assert best == [min(i for i, r in enumerate(rows) if r["accuracy"] == top)]
+    assert len(M.forest_classifier(model).trees) == rows[best[0]]["num_trees"]
+
+
+def test_forest_gives_unseen_students_and_courses_a_letter(spark, fitted):
+    rows = spark.createDataFrame([(-5, 999_999, 3.0), (-6, 1, 0.5)], "sid bigint, cid bigint, gpa double")
+    assert all(r["predicted_grade"] in M.grades.LETTERS for r in M.forest_predict(fitted.forest, rows).collect())
+
+
+def test_backtests(spark, folder):
+    report = {r["source"]: r for r in training.backtest_predictions(spark, folder).collect()}
+    assert report["all"]["n"] == sum(r["n"] for s, r in report.items() if s != "all")
+    assert report["als"]["mean_error"] < report["als"]["baseline_error"]
+    lists = {r["method"]: r for r in training.backtest_recommendations(spark, folder).collect()}
+    assert set(lists) == {"factors", "popular"}
+    for r in lists.values():
+        assert 0 < r["hits"] <= min(r["listed"], r["new_courses"]) and r["listed"] <= 7 * r["students"]
+        assert r["precision"] == r["hits"] / r["listed"] and r["recall"] == r["hits"] / r["new_courses"]
