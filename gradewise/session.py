@@ -16,12 +16,15 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 # Settings a session for these jobs should carry: adaptive execution (runtime
-# broadcast of small sides, partition coalescing, skew-join splitting) and UTC.
+# broadcast of small sides, partition coalescing, skew-join splitting), UTC, and
+# stream state on disk, since it holds an entry per student and course.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
