@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gradewise.functions import grades
-from gradewise.operators import candidates, cleaning, models, ratings, requests, scoring
+from gradewise.operators import candidates, cleaning, histories, models, ratings, requests, scoring
 from gradewise.sources.records import read_table, rename_id_columns
 
 RECORD_DDL = "sid bigint, cid bigint, gpa double, grade string, semester int, recorded_at timestamp, source_file string, remarks string"
@@ -218,3 +218,14 @@ def test_catalog_join_beyond_the_broadcast_limit_gives_the_same_rows(spark):
     for joined in (small, large):
         rows = joined.selectExpr("sid", "lo", "explode(catalog) AS cid").collect()
         assert sorted(tuple(r) for r in rows) == want
+
+
+def test_difficulty_drift_takes_out_what_gpas_explain(spark):
+    # Records made up for the test: course 1 grades exactly by GPA, course 2 drops from A to F at one GPA.
+    rows = [(1, 20201, 1.0, "D"), (1, 20202, 3.0, "B"), (2, 20201, 2.0, "A"), (2, 20202, 2.0, "F"), (3, 20201, 2.0, "B")]
+    records = spark.createDataFrame(rows, "cid bigint, semester int, gpa double, grade string")
+    got = {r["cid"]: r for r in histories.course_difficulty_drift(records).collect()}
+    # Scores 2, 8, 11, 0 and 8; the line through all five rows rises by 3 per GPA point.
+    assert set(got) == {1, 2}
+    assert (got[1]["first_score"], got[1]["last_score"], got[1]["drift"]) == (2.0, 8.0, 0.0)
+    assert got[2]["drift"] == -11.0
