@@ -2,8 +2,8 @@
 
 Each page scores its containers by the text they hold outside links, and votes for the best. A
 container is named by its path of tags and classes, with digits and generated suffixes removed, so the pages of a
-host vote for the same path. Every page is then read again at the path its host elected; a
-page without text there uses its own best container.
+host vote for the same path. Every page is then read again from the path its host elected on down; a
+page with no text there, or far less than in its own best container, uses that one.
 """
 
 from __future__ import annotations
@@ -35,6 +35,14 @@ _CONTAINERS = {"body", "main", "article", "section", "div", "table", "td", "cent
 # An element of the key closes an open element of the same row that it cannot stand in.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
+# Containers further out than this many levels get no score for a text.
+OUTER_LEVELS = 8
+# A container's own text as a share of what the best container inside it scores, from which on both are one text.
+OWN_SHARE = 0.1
+# A page leaves the elected path for a container with more than this many times its text, if that is long enough for an article.
+FAR_LESS = 10
+ARTICLE_CHARS = 250
+
 _TAG = re.compile(r"""<!--|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+>|[^>]*>|[^>]*\Z)|<[!?/][^>]*>""")
 _NAME = re.compile(r"""(?:^|\s)(?:class|id)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _WORD = re.compile(r"[a-z]+")
@@ -109,12 +117,43 @@ def text_blocks(page: str) -> Iterator[tuple[str, str, int]]:
         yield found
 
 
+def _within(path: str, container: str) -> bool:
+    return path == container or path.startswith(f"{container}/")
+
+
 def best_container(blocks: list[tuple[str, str, int]]) -> str | None:
-    """The path with most text outside links; the first by name on ties, None without text."""
-    scores: dict[str, int] = {}
+    """The path that holds most text outside links; the first by name on ties, None without text.
+
+    Text counts in full for its own container and half as much for each one further out, since the outer ones also hold
+    what stands around the article. Containers inside a text, such as quotes and tables, give way to the outermost one
+    below the body that has a fair amount of text of its own.
+    """
+    own: dict[str, float] = {}
     for path, text, linked in blocks:
-        scores[path] = scores.get(path, 0) + max(len(text) - 2 * linked, 0)
-    return min(scores, key=lambda p: (-scores[p], p), default=None)
+        own[path] = own.get(path, 0) + max(len(text) - 2 * linked, 0)
+    scores = dict(own)
+    for path, score in own.items():
+        for _ in range(OUTER_LEVELS):
+            path, score = path.rpartition("/")[0], score / 2
+            if not path:
+                break
+            scores[path] = scores.get(path, 0) + score
+    best = min(scores, key=lambda p: (-scores[p], p), default=None)
+    below = lambda p: p and not p.rpartition("/")[2].startswith("body")
+    around = [p for p in own if below(p) and best.startswith(f"{p}/") and own[p] >= OWN_SHARE * scores[best]]
+    return min(around, key=len, default=best)
+
+
+def main_text(blocks: list[tuple[str, str, int]], elected: str | None) -> str:
+    """All blocks at or below the elected path, or the page's own best container if that holds far more text."""
+    size = lambda container: sum(max(len(text) - linked, 0) for path, text, linked in blocks if _within(path, container))
+    if elected is None or not any(_within(path, elected) for path, _, _ in blocks):
+        elected = best_container(blocks)
+    elif (there := size(elected)) * FAR_LESS < sum(len(text) for _, text, _ in blocks):
+        own = best_container(blocks)
+        if size(own) > max(there * FAR_LESS, ARTICLE_CHARS):
+            elected = own
+    return "\n".join(text for path, text, _ in blocks if _within(path, elected))
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,10 +166,7 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
         for page, elected in zip(batch.column("html"), batch.column("path").to_pylist()):
-            blocks = list(text_blocks(page.as_py() or ""))
-            if not any(path == elected for path, _, _ in blocks):
-                elected = best_container(blocks)
-            out.append("\n".join(text for path, text, _ in blocks if path == elected))
+            out.append(main_text(list(text_blocks(page.as_py() or "")), elected))
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(out, pa.string())], names=["page_id", "url", "text"])
 
 

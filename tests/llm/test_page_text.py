@@ -1,6 +1,6 @@
 """Main text of made-up pages."""
 
-from gradewise.llm.page_text import extract_main_text
+from gradewise.llm.page_text import best_container, extract_main_text, main_text, text_blocks
 
 PAGES = [
     (1, "http://a.org/1", "<html><head><title>T</title></head><body><nav><a>menu</a></nav><article><h1>Head &amp; more</h1><p>One <b>two</b>\n three<p>Four &lt;5&gt;<br>six<script>var x='</p>';</script></article><footer>&copy; x</footer>", "Head & more\nOne two three\nFour <5> six"),
@@ -19,3 +19,22 @@ def test_pages(spark):
     assert found.columns == ["page_id", "url", "text"]
     assert sorted((r.page_id, r.url or "", r.text) for r in found.collect()) == sorted((i, u or "", t) for i, u, _, t in PAGES)
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def alone(page, elected=None):
+    return main_text(list(text_blocks(page)), elected)
+
+
+def test_quotes_tables_and_sections_belong_to_the_text_around_them():
+    quote = "quoted words " * 20
+    page = f'<body><div class="top">Other words</div><div class="story"><p>The first part of a story.</p><div class="quote"><p>{quote}</p></div><table><tr><td>cell</td></tr></table></div></body>'
+    assert alone(page) == alone(page, "/body/div.story") == f"The first part of a story.\n{quote.strip()}\ncell"
+    parts = "".join(f'<section id="{n}"><p>{n} has some words</p></section>' for n in ("one", "two", "three"))
+    assert alone(f'<body><div class="text">{parts}</div></body>').count("has some words") == 3
+
+
+def test_a_page_whose_article_stands_elsewhere_keeps_it():
+    story = ("a long story " * 40).strip()
+    page = f'<body><div class="story">Moved.</div><div class="special"><p>{story}</p></div></body>'
+    assert best_container(list(text_blocks(page))) == "/body/div.special"
+    assert alone(page, "/body/div.story") == story
