@@ -20,12 +20,16 @@ from pyspark.sql import functions as F
 _RAW = ("script", "style", "noscript", "template", "textarea", "iframe", "svg", "math", "object", "head")
 # Elements around the article rather than in it. A header inside an article belongs to it.
 _ASIDE = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog"}
-# Words in class or id attributes that mark menus, adverts, notices, comments and the like.
+# Words in class or id attributes that mark menus, adverts, notices, comments and the like, unless the element holds the article.
 _ASIDE_WORDS = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies",
     "footer", "header", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "share",
     "sidebar", "social", "sponsor", "sponsored", "subscribe",
 }
+_COMMENT_WORDS = {"comment", "comments"}
+# First words of names that tell what stands beside or inside an element, such as has-sidebar.
+_LAYOUT_WORDS = {"has", "no", "with", "without", "show", "hide"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "hgroup"}
 _INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q",
     "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
@@ -42,9 +46,13 @@ OWN_SHARE = 0.1
 # A page leaves the elected path for a container with more than this many times its text, if that is long enough for an article.
 FAR_LESS = 10
 ARTICLE_CHARS = 250
+# Readers' comments can outgrow an article, so their text counts by this factor when it is compared with the rest of a page.
+COMMENT_WEIGHT = 0.1
+# An article element counts as the page's article from this share of the page's text on.
+ARTICLE_SHARE = 0.1
 
 _TAG = re.compile(r"""<!--|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+>|[^>]*>|[^>]*\Z)|<[!?/][^>]*>""")
-_NAME = re.compile(r"""(?:^|\s)(?:class|id)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+_NAME = re.compile(r"""(?:^|\s)(class|id)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _WORD = re.compile(r"[a-z]+")
 
 
@@ -54,25 +62,77 @@ def _label(tag: str, names: list[str]) -> str:
     return f"{tag}.{'-'.join(words[:3])}" if words else tag
 
 
-def text_blocks(page: str) -> Iterator[tuple[str, str, int]]:
+def _aside_weight(tag: str, names: list[tuple[str, str]], inside: bool) -> float | None:
+    """What the text of an element counts if its class or id marks it as standing beside the article, else None.
+
+    ``inside`` an article, headers belong to it, and ids of sections name their subject.
+    """
+    if tag in ("body", *_HEADINGS) or (tag == "header" and inside):
+        return None
+    words = set()
+    for kind, name in names:
+        for part in name.split():
+            found = _WORD.findall(part)
+            if found and found[0] not in _LAYOUT_WORDS:
+                words.update(_COMMENT_WORDS.intersection(found) if inside and tag == "section" and kind == "id" else found)
+    words &= _ASIDE_WORDS - {"header"} if inside else _ASIDE_WORDS
+    return (COMMENT_WEIGHT if words & _COMMENT_WORDS else 1.0) if words else None
+
+
+class _Part:
+    """An article, or an element marked as standing beside one, with the text outside links that it holds."""
+
+    def __init__(self, outer: _Part | None, article: bool, weight: float | None):
+        self.outer, self.article, self.weight, self.size = outer, article, weight, 0
+        self.kept = weight is None or article
+
+    def chain(self) -> Iterator[_Part]:
+        part: _Part | None = self
+        while part:
+            yield part
+            part = part.outer
+
+
+def _keep_parts(parts: list[_Part], total: int) -> None:
+    """Decide which marked elements stay: those that hold the page's article, or most of its text."""
+    articles = [p for p in parts if p.article]
+    weigh = lambda p: p.size * (1.0 if p.weight is None else p.weight)
+    article = max(articles, key=weigh, default=None)
+    if article and article.size < ARTICLE_SHARE * total:
+        article = None
+    holders = set(article.chain()) if article else set()
+    for part in parts:
+        if not part.kept:
+            within = article is None or article in part.chain()
+            whole = article.size if article else total
+            part.kept = part in holders or (within and weigh(part) > whole - part.size)
+
+
+def text_blocks(page: str) -> list[tuple[str, str, int]]:
     """Blocks of text outside boilerplate in page order: container path, text, characters inside links."""
-    stack: list[tuple[str, str, bool]] = []
-    parts: list[str] = []
+    # Open elements: tag, container path, whether nothing in it is text, innermost part, whether it is in an article.
+    stack: list[tuple[str, str, bool, _Part | None, bool]] = []
+    pieces: list[str] = []
+    blocks: list[tuple[str, str, int, _Part | None]] = []
+    parts: list[_Part] = []
     linked, links, at = 0, 0, 0
 
-    def block() -> tuple[str, str, int] | None:
+    def end_block() -> None:
         nonlocal linked
-        text = " ".join("".join(parts).split())
-        found = (stack[-1][1] if stack else "", text, linked) if text and not (stack and stack[-1][2]) else None
-        parts.clear()
+        text = " ".join("".join(pieces).split())
+        _, path, skipped, part, _ = stack[-1] if stack else ("", "", False, None, False)
+        if text and not skipped:
+            blocks.append((path, text, linked, part))
+            if part:
+                part.size += max(len(text) - linked, 0)
+        pieces.clear()
         linked = 0
-        return found
 
     while True:
         tag = _TAG.search(page, at)
         piece = page[at : tag.start() if tag else len(page)]
         if piece and not (stack and stack[-1][2]):
-            parts.append(html.unescape(piece))
+            pieces.append(html.unescape(piece))
             linked += len(piece) if links else 0
         if not tag:
             break
@@ -85,12 +145,11 @@ def text_blocks(page: str) -> Iterator[tuple[str, str, int]]:
         if not name:
             continue
         if name == "br":
-            parts.append(" ")
+            pieces.append(" ")
         elif name in _INLINE:
             links = max(0, links + (-1 if tag[1] else 1)) if name == "a" else links
         else:
-            if found := block():
-                yield found
+            end_block()
             if name in _VOID:
                 continue
             links = 0
@@ -104,17 +163,27 @@ def text_blocks(page: str) -> Iterator[tuple[str, str, int]]:
             else:
                 while stack and (stack[-1][0] == "p" or stack[-1][0] in _CLOSES.get(name, ())):
                     stack.pop()
-                path, skipped = stack[-1][1:] if stack else ("", False)
-                names = [m.strip("\"'").lower() for m in _NAME.findall(tag[3])]
-                inside = "article" in path or "main" in path
-                words = {w for n in names for w in _WORD.findall(n)}
-                skipped = skipped or name in _ASIDE or (name == "header" and not inside) or (name not in ("body", "article", "main") and bool(words & _ASIDE_WORDS))
+                path, skipped, part, inside = stack[-1][1:] if stack else ("", False, None, False)
+                names = [(m[0].lower(), m[1].strip("\"'").lower()) for m in _NAME.findall(tag[3])]
+                skipped = skipped or name in _ASIDE or (name == "header" and not inside)
+                article = name in ("article", "main") and not inside
+                weight = None if skipped else _aside_weight(name, names, inside)
+                if not skipped and (article or weight is not None):
+                    part = _Part(part, article, weight)
+                    parts.append(part)
                 # All that stands in an article or main element belongs together, whatever wraps it.
                 if name in _CONTAINERS and not inside:
-                    path = f"{path}/{_label(name, names)}"
-                stack.append((name, path, skipped))
-    if found := block():
-        yield found
+                    path = f"{path}/{_label(name, [n for _, n in names])}"
+                stack.append((name, path, skipped, part, inside or article))
+    end_block()
+    # Inner parts come after outer ones, so sizes add up from the end and decisions go down from the start.
+    for part in reversed(parts):
+        if part.outer:
+            part.outer.size += part.size
+    _keep_parts(parts, sum(max(len(text) - linked, 0) for _, text, linked, _ in blocks))
+    for part in parts:
+        part.kept = part.kept and (part.outer is None or part.outer.kept)
+    return [(path, text, linked) for path, text, linked, part in blocks if part is None or part.kept]
 
 
 def _within(path: str, container: str) -> bool:

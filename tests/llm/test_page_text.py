@@ -38,3 +38,17 @@ def test_a_page_whose_article_stands_elsewhere_keeps_it():
     page = f'<body><div class="story">Moved.</div><div class="special"><p>{story}</p></div></body>'
     assert best_container(list(text_blocks(page))) == "/body/div.special"
     assert alone(page, "/body/div.story") == story
+
+
+def test_names_of_wrappers_and_headings_do_not_hide_the_article():
+    story = ("a long story " * 40).strip()
+    beside = '<div class="sidebar">Beside it</div><div class="ad">Buy</div>'
+    for wrapper in ("layout has-sidebar", "no-sidebar", "sidebar-layout", "banner"):
+        assert alone(f'<body><div class="{wrapper}"><article><p>{story}</p></article>{beside}</div></body>') == story
+        assert alone(f'<body><div class="{wrapper}"><div class="text"><p>{story}</p></div>{beside}</div></body>') == story
+    article = '<header class="article-header"><h1>Title</h1></header><h2 id="share-prices">Prices</h2><section id="related-work"><p>Others</p></section>'
+    assert alone(f'<body><article>{article}<div class="share">Send</div><p>{story}</p><section id="comments">Hm</section></article></body>') == f"Title\nPrices\nOthers\n{story}"
+
+
+def test_an_advert_longer_than_the_article_stays_out():
+    assert alone(f'<body><div class="ad">{"buy this " * 5}</div><article>Short article.</article><div class="comments">{"me too " * 15}</div></body>') == "Short article."
