@@ -35,6 +35,16 @@ def test_languages(spark, odd_docs, no_docs):
     assert carried.count() == odd_docs.count()
 
 
+def test_texts_in_a_language_that_was_not_learned_are_rejected(spark):
+    rows = list(texts(900))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for known in (["aa", "bb"], ["aa"]):
+        found = L.identify_languages(docs, L.fit_languages(docs.where(docs.lang.isin(known))), "lang").groupBy("lang").agg({"accepted": "count_if"})
+        kept = dict(found.collect())
+        total = {lang: sum(r[2] == lang for r in rows) for lang in SOUNDS}
+        assert all(kept[lang] >= 0.95 * total[lang] if lang in known else kept[lang] <= 0.05 * total[lang] for lang in SOUNDS), (known, kept, total)
+
+
 def test_quality(spark, odd_docs, no_docs):
     rows, labels = [], []
     for i, text, _ in texts(800):
