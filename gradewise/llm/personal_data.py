@@ -29,7 +29,7 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
 LOOSE_EMAIL = r"(?<![^\s<>()\[\],;:\x22])[^\s@<>()\[\],;:\x22]{1,64}+@[^\s@<>()\[\],;:\x22]{3,255}+"
 LOOSE_NUMBER = r"(?<![0-9A-Za-z])[+(]?[0-9](?:[\x20().\-/]{0,2}[0-9]){6,39}+(?![0-9A-Za-z])"
-LONG_TOKEN = r"(?<![A-Za-z0-9_\-])[A-Za-z0-9_\-]{20,200}+(?![A-Za-z0-9_\-])"
+LONG_TOKEN = r"(?<![A-Za-z0-9_\-])[A-Za-z0-9_\-]{20,}+(?![A-Za-z0-9_\-])"
 
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _MARK = "\x01"

@@ -60,3 +60,9 @@ def test_overlapping_spans_are_masked_once(spark):
     spans = "array(named_struct('kind', 0, 'start', 2, 'end', 6), named_struct('kind', 3, 'start', 4, 'end', 8), named_struct('kind', 1, 'start', 8, 'end', 9))"
     df = spark.range(1).select(F.lit("ab😀defghijk").alias("t"), F.expr(spans).alias("s"))
     assert df.select(P.masked(F.col("t"), F.col("s"))).first()[0] == "ab[EMAIL][IP]jk"
+
+
+def test_secrets_of_any_length_are_candidates(spark):
+    tokens = ["a1" * n for n in (10, 100, 101, 4000)]
+    rows = spark.createDataFrame([(f'token = "{t}"', len(t)) for t in tokens], "text string, n int")
+    assert all([s.end - s.start for s in r.s] == [r.n] for r in rows.select("n", P._matches(F.col("text"), P.LONG_TOKEN).alias("s")).collect())
