@@ -2,11 +2,12 @@
 
 Strict patterns with checks find e-mail addresses, IPv4 addresses, card numbers
 (Luhn) and phone numbers; these spans are always reported. Beside them, loose patterns
-propose overlapping candidates: anything with an @, number groups, long tokens. Gradient-boosted
-trees judge each candidate by its format and by what stands before it, and those
-above a calibrated threshold are reported too. The trees learn from the corpus itself: candidates
-that a strict span or an assignment such as ``token = "..."`` confirms, against the others. The
-fitted trees become one SQL expression, so texts are scored in the scan without a join.
+propose overlapping candidates: anything with an @, number groups, long tokens. Candidates that the
+text itself names, as in ``phone: ...`` or ``token = "..."``, are reported too, whatever their
+format. Gradient-boosted trees judge the others by their format, and those above a calibrated threshold
+are reported as well. The trees learn from the corpus itself: named candidates against those without
+a name, leaving out what the strict patterns settle. The fitted trees become one SQL expression, so texts are
+scored in the scan without a join.
 """
 
 from __future__ import annotations
@@ -31,11 +32,22 @@ LOOSE_EMAIL = r"(?<![^\s<>()\[\],;:\x22])[^\s@<>()\[\],;:\x22]{1,64}+@[^\s@<>()\
 LOOSE_NUMBER = r"(?<![0-9A-Za-z])[+(]?[0-9](?:[\x20().\-/]{0,2}[0-9]){6,39}+(?![0-9A-Za-z])"
 LONG_TOKEN = r"(?<![A-Za-z0-9_\-])[A-Za-z0-9_\-]{20,}+(?![A-Za-z0-9_\-])"
 
+# Words that name what follows them, for each kind, and what may stand between.
+_NAMED = {
+    "email": "e-?mail|mail(?:to)?|courriel|correo|contact",
+    "ip": "ip(?:v4)?",
+    "card": "(?:credit|debit|master|kredit)?(?:card|karte)|visa|amex|carte|tarjeta",
+    "phone": "(?:tele|cell)?phone|tel(?:efon|efono|éfono)?|tél(?:éphone)?|call|fax|mobile?|móvil|handy|cell|whatsapp",
+    "secret": "token|key|secret|password|passwd|pwd",
+}
+_BETWEEN = r"(?:[^\p{L}0-9]{1,3}(?:number|no|nr|num|address|is|at|me|us|on))*[^\p{L}0-9]{0,4}$"
+_DATE = r"^(?:[0-9]{4}[-/.][0-9]{1,2}[-/.][0-9]{1,2}|[0-9]{1,2}[-/.][0-9]{1,2}[-/.][0-9]{4})$"
+
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _MARK = "\x01"
 _CONTEXT = 24
 
-# Rows of text that the trees learn from, and the share of confirmed candidates among those a threshold lets through.
+# Rows of text that the trees learn from, and the share of named candidates among those a threshold lets through.
 TRAINING_ROWS = 5000
 PRECISION = 0.95
 TREES = 10
@@ -116,38 +128,48 @@ def _features(span: Column) -> dict[str, Column]:
         "dots": count("[^.]"),
         "gaps": count("[^ ()/-]"),
         "at": count("[^@]"),
-        "plus": value.startswith("+").cast("double"),
-        "luhn": _is_card(value).cast("double"),
-        "octets": _is_ip(value).cast("double"),
         "assigned": before.rlike("[=:]\\s*[\"']?$").cast("double"),
-        "cue": before.rlike("(?i)(mail|phone|tel|call|fax|mobile|card|visa|ip|addr|contact)[^A-Za-z]{0,4}$").cast("double"),
     }
 
 
-FEATURES = ("length", "digits", "letters", "beyond_hex", "dots", "gaps", "at", "plus", "luhn", "octets", "assigned", "cue")
+FEATURES = ("length", "digits", "letters", "beyond_hex", "dots", "gaps", "at", "assigned")
 
 
 def _candidates(text: Column) -> Column:
-    """Loose candidates with their features; ``confirmed`` marks those named by an assignment to a secret."""
+    """Loose candidates with their features; ``named`` marks those that a word before them names."""
 
-    def described(span: Column, kind: Column, confirmed: Column) -> Column:
+    def described(span: Column, kind: Column, named: Column) -> Column:
         return F.struct(
-            kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"), confirmed.alias("confirmed"),
+            kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"), named.alias("named"),
             *(v.alias(k) for k, v in _features(span).items()),
         )
 
-    def number_kind(value: Column) -> Column:
-        shape = F.when(value.rlike(r"^[0-9]+(\.[0-9]+){3}$"), "ip").when(F.length(_digits(value)) >= 13, "card").otherwise("phone")
-        return F.array_position(F.array(*map(F.lit, KINDS)), shape).cast("int") - 1
+    def follows(span: Column, kind: str) -> Column:
+        return span["before"].rlike(rf"(?i)(?<!\p{{L}})(?:{_NAMED[kind]}){_BETWEEN}")
+
+    def number(span: Column) -> Column:
+        value, digits = span["value"], F.length(_digits(span["value"]))
+        dotted = value.rlike(r"^[0-9]+(\.[0-9]+){3}$")
+        phone = follows(span, "phone") & (digits <= 15) & ~value.rlike(_DATE)
+        shape = F.when(phone, "phone").when(dotted, "ip").when(digits >= 13, "card").otherwise("phone")
+        kind = F.array_position(F.array(*map(F.lit, KINDS)), shape).cast("int") - 1
+        return described(span, kind, phone | (dotted & follows(span, "ip")) | (~dotted & (digits >= 13) & follows(span, "card")))
 
-    secret = "(?i)(token|key|secret|password|passwd|pwd)\\W{1,5}$"
+    secret = rf"(?i)(?:{_NAMED['secret']})\W{{1,5}}$"
     return F.concat(
-        F.transform(_matches(text, LOOSE_EMAIL), lambda s: described(s, F.lit(0), F.lit(False))),
-        F.transform(_matches(text, LOOSE_NUMBER), lambda s: described(s, number_kind(s["value"]), F.lit(False))),
+        F.transform(_matches(text, LOOSE_EMAIL), lambda s: described(s, F.lit(0), follows(s, "email"))),
+        F.transform(_matches(text, LOOSE_NUMBER), number),
         F.transform(_matches(text, LONG_TOKEN), lambda s: described(s, F.lit(4), s["before"].rlike(secret))),
     )
 
 
+def _is_open(candidate: Column) -> Column:
+    """Whether no strict span overlaps a candidate; a secret may hold strict spans."""
+    overlaps = lambda s, c: (s["start"] < c["end"]) & (c["start"] < s["end"])
+    holds = lambda c, s: (c["kind"] == KINDS.index("secret")) & (c["start"] <= s["start"]) & (s["end"] <= c["end"])
+    return ~F.exists("_strict", lambda s: overlaps(s, candidate) & ~holds(candidate, s))
+
+
 def _scanned(docs: DataFrame) -> DataFrame:
     """Every row with its strict spans and its loose candidates; a null text counts as empty."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -171,15 +193,15 @@ def fit_candidate_model(docs: DataFrame):
     """Trees and their threshold from TRAINING_ROWS rows of ``docs``, chosen by a hash of their doc_id.
 
     Half of the rows grow the trees, the other half set the threshold: the lowest from 0.5 on at which PRECISION of the
-    candidates let through are confirmed. None if the rows have no confirmed or no other candidates,
+    candidates let through are named. None if the rows have no named or no other candidates,
     or if no threshold is precise enough.
     """
     chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
     rows = _scanned(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi"))
-    certain = F.exists("_strict", lambda s: (s["start"] == F.col("c.start")) & (s["end"] == F.col("c.end")))
     table = (
         rows.withColumn("c", F.explode("_loose"))
-        .select("doc_id", "c.*", (certain | F.col("c.confirmed")).cast("double").alias("label"))
+        .where(_is_open(F.col("c")))
+        .select("doc_id", "c.*", F.col("c.named").cast("double").alias("label"))
         .repartition(2, "doc_id")
         .sortWithinPartitions("doc_id", "start", "kind")
         .cache()
@@ -203,19 +225,17 @@ def find_personal_data(docs: DataFrame, fitted) -> DataFrame:
     """``docs`` with two more columns, ``base_spans`` and ``spans``, replacing any of these names.
 
     Both are arrays of ``kind`` (place in KINDS), ``start`` and ``end``, ordered by kind, then start; positions count
-    characters and ends are exclusive. ``spans`` adds to the strict ones the candidates that the trees
+    characters and ends are exclusive. ``spans`` adds to the strict ones the candidates that the text names and those that the trees
     let through, unless a strict span overlaps them; a secret may hold strict spans. Rows with null or empty texts have empty arrays.
     """
     rows = _scanned(docs)
-    found = F.col("_strict")
+    passed = lambda c: c["named"]
     if fitted:
         model, least = fitted
         # The boosted margin m stands for the probability 1 / (1 + exp(-2 m)).
-        passed = F.filter("_loose", lambda c: 1 / (1 + F.exp(-2 * _margin(model, c))) >= least)
-        overlaps = lambda s, c: (s["start"] < c["end"]) & (c["start"] < s["end"])
-        holds = lambda c, s: (c["kind"] == KINDS.index("secret")) & (c["start"] <= s["start"]) & (s["end"] <= c["end"])
-        apart = F.filter(passed, lambda c: ~F.exists("_strict", lambda s: overlaps(s, c) & ~holds(c, s)))
-        found = F.array_sort(F.array_union("_strict", F.transform(apart, lambda c: F.struct(c["kind"].alias("kind"), c["start"].alias("start"), c["end"].alias("end")))))
+        passed = lambda c: c["named"] | (1 / (1 + F.exp(-2 * _margin(model, c))) >= least)
+    added = F.transform(F.filter(F.filter("_loose", passed), _is_open), lambda c: F.struct(c["kind"].alias("kind"), c["start"].alias("start"), c["end"].alias("end")))
+    found = F.array_sort(F.array_union("_strict", added))
     return rows.withColumn("base_spans", F.col("_strict")).withColumn("spans", found).drop("_strict", "_loose")
 
 

@@ -66,3 +66,17 @@ def test_secrets_of_any_length_are_candidates(spark):
     tokens = ["a1" * n for n in (10, 100, 101, 4000)]
     rows = spark.createDataFrame([(f'token = "{t}"', len(t)) for t in tokens], "text string, n int")
     assert all([s.end - s.start for s in r.s] == [r.n] for r in rows.select("n", P._matches(F.col("text"), P.LONG_TOKEN).alias("s")).collect())
+
+
+def test_what_the_text_names_is_masked_in_any_format(spark):
+    cases = {
+        "phone: (017) 555-7713 now": "phone: [PHONE] now", "Call me at 0171 555 7713.": "Call me at [PHONE].", "mail: me@localhost ok": "mail: [EMAIL] ok",
+        "card number 4539 1488 0343 6468": "card number [CARD]", "IP address 10.0.0.256": "IP address [IP]", f'token = "{"a1" * 150}"': 'token = "[SECRET]"',
+        "part 0171 555 7713": None, "order 4539148803436468": None, "version 10.0.19041.12": None, "call 2027-01-09": None, "ship 10.0.0.256": None,
+    }
+    filler = [("tel. 0171 555 77%02d" % i if i % 9 == 0 else "lot 12-34-56-78-%02d" % i) for i in range(90)]
+    docs = spark.createDataFrame(list(enumerate([*cases, *filler])), "doc_id long, text string")
+    for fitted in (None, P.fit_candidate_model(docs.where("doc_id >= 11"))):
+        rows = P.find_personal_data(docs.where("doc_id < 11"), fitted).select("text", P.masked(F.col("text"), F.col("spans")).alias("m")).collect()
+        found = {r.text: r.m for r in rows if fitted is None or cases[r.text]}
+        assert found == {t: m or t for t, m in cases.items() if t in found}
