@@ -2,7 +2,8 @@
 
 Every document is tokenized once and ends with a separator id. Full sequences are cut off long
 documents; what remains of each document goes to a shard of an inverted index with BM25
-weights. A shard takes its pieces in turn as seeds: the unused neighbours that score best for the seed's most
+weights. Pieces with the same most telling token go to the same shard, so related texts meet however many there
+are; only a token with more pieces than a shard holds is split. A shard takes its pieces in turn as seeds: the unused neighbours that score best for the seed's most
 telling tokens fill its sequence, and the last one is cut to fit, its rest staying in the index.
 So every sequence is full, except the last of a shard.
 """
@@ -32,6 +33,8 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 
 # Remainders of documents that one shard indexes.
 SHARD_ROWS = 2000
+# Fewest pieces that share a token by which they are dealt to a shard: about as many as fill a sequence.
+LEAST_SHARING = 8
 # Most telling distinct tokens of a seed that query the index.
 QUERY_TOKENS = 12
 K1, B = 1.2, 0.75
@@ -132,6 +135,49 @@ def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(seen[at], pa.int64())], names=["token", "n"])
 
 
+def _subject(ids: bytes, rarity: np.ndarray) -> int:
+    """The most telling token of a piece, by its rarity and how often it is repeated."""
+    tokens, counts = np.unique(np.frombuffer(ids, "<u4"), return_counts=True)
+    return int(tokens[np.argmax(rarity[tokens] * counts / (counts + K1))])
+
+
+def _subject_counts(rarity: np.ndarray) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(len(rarity), np.int64)
+        for batch in batches:
+            for ids in batch.column("ids").to_pylist():
+                seen[_subject(ids, rarity)] += 1
+        at = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(seen[at], pa.int64())], names=["token", "n"])
+
+    return run
+
+
+def _plan_shards(counts: dict[int, int], size: int) -> tuple[dict[int, tuple[int, int]], int]:
+    """The first shard and the number of shards of each token, and the number of all shards."""
+    plan, shard, filled = {}, 0, 0
+    for token, n in sorted(counts.items()):
+        if filled and filled + n > size:
+            shard, filled = shard + 1, 0
+        parts = -(-n // size)
+        plan[token] = (shard, parts)
+        shard, filled = (shard + parts, 0) if parts > 1 else (shard, filled + n)
+    return plan, shard + 1
+
+
+def _dealt(rarity: np.ndarray, plan: dict[int, tuple[int, int]]) -> Callable:
+    """Adds the shard of each piece; ``spread`` deals the pieces of a token that has several."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shards = []
+            for ids, spread in zip(batch.column("ids").to_pylist(), batch.column("spread").to_pylist()):
+                first, parts = plan[_subject(ids, rarity)]
+                shards.append(first + spread % parts)
+            yield batch.drop_columns(["spread"]).append_column("shard", pa.array(shards, pa.int64()))
+
+    return run
+
+
 class _Shard:
     """An inverted index with BM25 weights over some pieces, from which used pieces are struck."""
 
@@ -222,9 +268,14 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_dir: str) ->
         found[token] = n
     rarity = np.log1p((total - found + 0.5) / (found + 0.5))
 
-    shards = total // SHARD_ROWS + 1
-    shard = F.pmod(F.xxhash64("doc_id", "row"), F.lit(shards))
-    packed = rest.withColumn("shard", shard).groupBy("shard").applyInPandas(
+    if total > SHARD_ROWS:
+        shared = np.where(found >= LEAST_SHARING, rarity, 0.0)
+        sizes = rest.select("ids").mapInArrow(_subject_counts(shared), "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).collect()
+        plan, shards = _plan_shards({token: n for token, n in sizes}, SHARD_ROWS)
+        dealt = rest.withColumn("spread", F.xxhash64("doc_id", "row")).mapInArrow(_dealt(shared, plan), f"{_PIECES}, shard long")
+    else:
+        shards, dealt = 1, rest.withColumn("shard", F.lit(0).cast("long"))
+    packed = dealt.groupBy("shard").applyInPandas(
         _packer(rarity, mean_length or 1.0),
         "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, shard long, number long, offset long",
     )

@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
+from gradewise.llm import packing
 from gradewise.llm.packing import LENGTH, VOCABULARY_FILE, FastTokenizer, pack_documents
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -65,3 +66,15 @@ def test_related_documents_share_sequences(spark):
     for row in rows:
         groups.setdefault(row.sequence_id, set()).add(row.doc_id % 2)
     assert sum(len(g) == 1 for g in groups.values()) >= len(groups) - 2
+
+
+def test_related_documents_meet_when_there_are_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_ROWS", 20)
+    subjects, r = ["river", "engine", "music", "doctor", "garden", "football", "planet", "coffee", "castle", "winter"], random.Random(7)
+    texts = [(i, " ".join(r.choices([subjects[i % 10], "the", "and", "with", "from"], k=150))) for i in range(200)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    check(spark, docs, texts)
+    groups = {}
+    for row in pack_documents(spark, docs, FOLDER).collect():
+        groups.setdefault(row.sequence_id, []).append(row.doc_id % 10)
+    assert sum(max(map(g.count, g)) for g in groups.values()) >= 0.9 * sum(map(len, groups.values()))
