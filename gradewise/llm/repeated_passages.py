@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradewise.llm.packed import packed, unpacked
 from gradewise.llm.words import Words, text_blocks
 
 WINDOW = 20
@@ -52,28 +53,6 @@ def _part(versions: np.ndarray, parts: int) -> np.ndarray:
     return (versions % parts).astype(np.int32)
 
 
-def _packed(keys: np.ndarray, columns: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
-    """One row per distinct key; each column holds that key's values, all first bytes before all second ones.
-
-    In this order the high bytes of ids and positions are long runs, which the shuffle compresses to almost nothing.
-    """
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    cuts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
-    bounds = np.r_[cuts, len(keys)]
-    arrays = [pa.array(keys[cuts], pa.int32())]
-    for values in columns:
-        planes = values[order].view(np.uint8).reshape(-1, values.itemsize)
-        arrays.append(pa.array([planes[a:b].T.tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary()))
-    return pa.RecordBatch.from_arrays(arrays, names=names)
-
-
-def _unpacked(table: pa.Table, name: str, dtype) -> np.ndarray:
-    width = np.dtype(dtype).itemsize
-    rows = [np.frombuffer(b, np.uint8).reshape(width, -1).T for b in table.column(name).to_pylist()]
-    return np.ascontiguousarray(np.concatenate([np.zeros((0, width), np.uint8), *rows])).view(dtype).reshape(-1)
-
-
 def _runs(hashes: np.ndarray, ids: np.ndarray, versions: np.ndarray, starts: np.ndarray) -> tuple:
     """Order by hash and place; which rows open a run of equal hashes, close one, and lie elsewhere than its first."""
     order = np.lexsort((starts, versions, ids, hashes))
@@ -101,13 +80,13 @@ def _send(hashes, ids, versions, starts, earliest: bool, buckets: int, parts: in
     hashes, versions = hashes[order], versions[order]
     keys = np.where(sent, (hashes >> np.uint64(33)).astype(np.int64) % buckets, buckets + _part(versions, parts))
     short = hashes if earliest else (hashes & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-    return _packed(keys.astype(np.int32), [short, ids[order], versions, starts[order]], ["bucket", "hashes", "ids", "versions", "starts"])
+    return packed(keys.astype(np.int32), [short, ids[order], versions, starts[order]], ["bucket", "hashes", "ids", "versions", "starts"])
 
 
 def _comparison(earliest: bool, buckets: int, parts: int) -> Callable:
     def compare(key: tuple, table: pa.Table) -> pa.Table:
-        hashes = _unpacked(table, "hashes", np.uint64 if earliest else np.uint32)
-        ids, versions, starts = _unpacked(table, "ids", np.int64), _unpacked(table, "versions", np.uint32), _unpacked(table, "starts", np.int32)
+        hashes = unpacked(table, "hashes", np.uint64 if earliest else np.uint32)
+        ids, versions, starts = unpacked(table, "ids", np.int64), unpacked(table, "versions", np.uint32), unpacked(table, "starts", np.int32)
         if key[0].as_py() < buckets:
             order, opens, _, elsewhere = _runs(hashes, ids, versions, starts)
             if not earliest:
@@ -115,7 +94,7 @@ def _comparison(earliest: bool, buckets: int, parts: int) -> Callable:
                 elsewhere = np.bincount(run, elsewhere, minlength=1)[run] > 0
             order = order[elsewhere]
             ids, versions, starts = ids[order], versions[order], starts[order]
-        return pa.Table.from_batches([_packed(_part(versions, parts), [ids, versions, starts], ["part", "ids", "versions", "starts"])])
+        return pa.Table.from_batches([packed(_part(versions, parts), [ids, versions, starts], ["part", "ids", "versions", "starts"])])
 
     return compare
 
@@ -154,10 +133,10 @@ class _Marks:
     """Word positions found for the documents of one group."""
 
     def __init__(self, found: pa.Table):
-        versions = _unpacked(found, "versions", np.uint32)
+        versions = unpacked(found, "versions", np.uint32)
         order = np.argsort(versions, kind="stable")
         self.versions = versions[order]
-        self.ids, self.starts = _unpacked(found, "ids", np.int64)[order], _unpacked(found, "starts", np.int32)[order]
+        self.ids, self.starts = unpacked(found, "ids", np.int64)[order], unpacked(found, "starts", np.int32)[order]
 
     def of(self, doc_id: int, version: int) -> np.ndarray:
         low, high = (np.searchsorted(self.versions, np.uint32(version), side) for side in ("left", "right"))

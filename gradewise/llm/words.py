@@ -14,10 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text hashed at once; bounds the temporary arrays (about 40 bytes a byte of text).
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 18
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SPACES = bytes([*range(0x09, 0x0E), 0x20])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -35,6 +34,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 _BYTE_CODE = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
+_SUM_CODE = mix(np.arange(1001, 1257, dtype=np.uint64) * _BASE)
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -51,12 +51,15 @@ class Words:
     """The words of several texts.
 
     ``hashes`` has one value per word, ``first[i]:first[i + 1]`` are the words of
-    text ``i``, and ``begin``/``end`` are byte positions in ``data``.
+    text ``i``, and ``begin``/``end`` are byte positions in ``data``. ``between`` has the ASCII characters that part words.
+    With ``sums``, each word also has a second hash in ``sums``, made in another way.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, lower: bool = False):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, lower: bool = False, between: bytes = SPACES, sums: bool = False):
         self.data = data
-        space = _SPACE[data]
+        separates = np.zeros(256, bool)
+        separates[list(between)] = True
+        space = separates[data]
         word = ~space
         opens, closes = word.copy(), word.copy()
         opens[1:] &= space[:-1]
@@ -68,6 +71,10 @@ class Words:
         self.end = np.flatnonzero(closes) + 1
         self.first = np.searchsorted(self.begin, offsets)
         self.hashes = self._hash(_LOWER if lower else None)
+        if sums:
+            total = np.zeros(len(data) + 1, np.uint64)
+            np.cumsum(_SUM_CODE[_LOWER[data] if lower else data], out=total[1:])
+            self.sums = total[self.end] - total[self.begin]
 
     def _hash(self, fold: np.ndarray | None) -> np.ndarray:
         out = np.zeros(len(self.begin), np.uint64)
