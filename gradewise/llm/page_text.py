@@ -10,14 +10,19 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Elements whose content is never text.
-_RAW = ("script", "style", "noscript", "template", "textarea", "iframe", "svg", "math", "object", "head")
+from gradewise.session import Scratch
+
+# Elements whose content is never text. They may stand inside a sentence, all but the title.
+_RAW = {"script", "style", "noscript", "template", "textarea", "iframe", "svg", "object", "title", "annotation", "annotation-xml"}
+# Without an end tag, these reach to the end of the page; of others only the tag itself is left out.
+_OPEN_ENDED = {"script", "style"}
 # Elements around the article rather than in it. A header inside an article belongs to it.
 _ASIDE = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog"}
 # Words in class or id attributes that mark menus, adverts, notices, comments and the like, unless the element holds the article.
@@ -32,13 +37,16 @@ _LAYOUT_WORDS = {"has", "no", "with", "without", "show", "hide"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "hgroup"}
 _INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q",
-    "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
+    "math", "mfrac", "mi", "mmultiscripts", "mn", "mo", "mover", "mpadded", "mphantom", "mroot", "mrow", "ms", "mspace", "msqrt", "mstyle", "msub", "msubsup",
+    "msup", "mtext", "munder", "munderover", "semantics", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _CONTAINERS = {"body", "main", "article", "section", "div", "table", "td", "center"}
 # An element of the key closes an open element of the same row that it cannot stand in.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
+# Containers nested deeper than this count as part of the one at this level, which bounds the length of paths.
+DEEPEST = 64
 # Containers further out than this many levels get no score for a text.
 OUTER_LEVELS = 8
 # A container's own text as a share of what the best container inside it scores, from which on both are one text.
@@ -50,6 +58,8 @@ ARTICLE_CHARS = 250
 COMMENT_WEIGHT = 0.1
 # An article element counts as the page's article from this share of the page's text on.
 ARTICLE_SHARE = 0.1
+# Elected paths up to this size, in bytes, are sent to the pages; beyond it the pages are shuffled to them.
+BROADCAST_LIMIT = 32 << 20
 
 _TAG = re.compile(r"""<!--|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+>|[^>]*>|[^>]*\Z)|<[!?/][^>]*>""")
 _NAME = re.compile(r"""(?:^|\s)(class|id)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
@@ -115,6 +125,7 @@ def text_blocks(page: str) -> list[tuple[str, str, int]]:
     pieces: list[str] = []
     blocks: list[tuple[str, str, int, _Part | None]] = []
     parts: list[_Part] = []
+    opened: Counter[str] = Counter()
     linked, links, at = 0, 0, 0
 
     def end_block() -> None:
@@ -144,7 +155,13 @@ def text_blocks(page: str) -> list[tuple[str, str, int]]:
         name = (tag[2] or "").lower()
         if not name:
             continue
-        if name == "br":
+        if name in _RAW and not tag[1]:
+            if name == "title":
+                end_block()
+            if not tag[3].endswith("/>") or name in _OPEN_ENDED:
+                end = re.compile(rf"</{name}\b[^>]*>?", re.I).search(page, at)
+                at = end.end() if end else len(page) if name in _OPEN_ENDED else at
+        elif name == "br":
             pieces.append(" ")
         elif name in _INLINE:
             links = max(0, links + (-1 if tag[1] else 1)) if name == "a" else links
@@ -154,15 +171,14 @@ def text_blocks(page: str) -> list[tuple[str, str, int]]:
                 continue
             links = 0
             if tag[1]:
-                depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-                if depth is not None:
-                    del stack[depth:]
-            elif name in _RAW:
-                end = re.compile(rf"</{name}\b[^>]*>?", re.I).search(page, at)
-                at = end.end() if end else len(page)
+                while opened[name]:
+                    closed = stack.pop()[0]
+                    opened[closed] -= 1
+                    if closed == name:
+                        break
             else:
                 while stack and (stack[-1][0] == "p" or stack[-1][0] in _CLOSES.get(name, ())):
-                    stack.pop()
+                    opened[stack.pop()[0]] -= 1
                 path, skipped, part, inside = stack[-1][1:] if stack else ("", False, None, False)
                 names = [(m[0].lower(), m[1].strip("\"'").lower()) for m in _NAME.findall(tag[3])]
                 skipped = skipped or name in _ASIDE or (name == "header" and not inside)
@@ -172,9 +188,10 @@ def text_blocks(page: str) -> list[tuple[str, str, int]]:
                     part = _Part(part, article, weight)
                     parts.append(part)
                 # All that stands in an article or main element belongs together, whatever wraps it.
-                if name in _CONTAINERS and not inside:
+                if name in _CONTAINERS and not inside and path.count("/") < DEEPEST:
                     path = f"{path}/{_label(name, [n for _, n in names])}"
                 stack.append((name, path, skipped, part, inside or article))
+                opened[name] += 1
     end_block()
     # Inner parts come after outer ones, so sizes add up from the end and decisions go down from the start.
     for part in reversed(parts):
@@ -244,13 +261,16 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     A null or empty page, or one without text outside boilerplate, gives an empty text. Pages with a null or broken url
     vote together as one host. Equal votes go to the first path by name. Other columns are ignored.
+    A host elects one short path, so usually only the paths travel, not the pages.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     pages = pages.select("page_id", F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"), host.alias("host"))
     votes = pages.select("host", "html").mapInArrow(_votes, "host string, path string").where("path is not null")
     first = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("n"), "path"))
     elected = votes.groupBy("host", "path").agg(F.count("*").alias("n")).withColumn("place", first).where("place = 1")
-    chosen = pages.join(elected.select("host", "path"), "host", "left").select("page_id", "url", "html", "path")
+    elected = Scratch(pages.sparkSession, "page-text").save(elected.select("host", "path"), "elected")
+    size = elected.agg(F.sum(F.octet_length("host") + F.octet_length("path") + 64)).first()[0] or 0
+    chosen = pages.join(F.broadcast(elected) if size <= BROADCAST_LIMIT else elected, "host", "left").select("page_id", "url", "html", "path")
     return chosen.mapInArrow(_texts, f"page_id {dict(pages.dtypes)['page_id']}, url string, text string")
 
 

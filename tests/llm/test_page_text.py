@@ -1,5 +1,7 @@
 """Main text of made-up pages."""
 
+import time
+
 from gradewise.llm.page_text import best_container, extract_main_text, main_text, text_blocks
 
 PAGES = [
@@ -52,3 +54,20 @@ def test_names_of_wrappers_and_headings_do_not_hide_the_article():
 
 def test_an_advert_longer_than_the_article_stays_out():
     assert alone(f'<body><div class="ad">{"buy this " * 5}</div><article>Short article.</article><div class="comments">{"me too " * 15}</div></body>') == "Short article."
+
+
+def test_pages_without_a_closed_head_and_with_drawings_and_formulas_keep_their_text():
+    for head in ("<head><title>T</title>", "<head><meta charset=utf-8><title>T</title><style>p{}</style>", "<title>T</title>"):
+        assert alone(f"<html>{head}<body><p>All of it</p>") == "All of it"
+    assert alone("<p>before <svg class=x /> after</p><p>more</p>") == "before after\nmore"
+    assert alone("<p>see <svg><text>A</text></svg>this</p>") == "see this"
+    assert alone("<p>If <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds, stop.</p>") == "If x=2 holds, stop."
+    assert alone("<p>one<script>var a = '<p>';</script> block</p>") == "one block"
+    assert alone("<p>an open <svg> drawing</p><p>more</p>") == "an open drawing\nmore"
+
+
+def test_deep_nesting_takes_linear_time():
+    start = time.process_time()
+    mixed = "".join(f'<div class="{"abcdefg"[i % 7]}"><section>' for i in range(40_000))
+    assert alone(f"<body>{mixed}deep{'</table>' * 40_000}") == "deep"
+    assert time.process_time() - start < 10
