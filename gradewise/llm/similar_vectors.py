@@ -28,8 +28,10 @@ BLOCKS = 8
 GRID = 2
 # Vectors of one cell that a task compares with each other or with as many others.
 CHUNK_ROWS = 16_384
-# Pairs checked at a time.
-TILE_PAIRS = 1 << 21
+# Pairs compared at a time. More than that are first narrowed down by the part's next component.
+TILE_PAIRS = 1 << 18
+# Rows are cut into so many strips along a component.
+STRIPS = 4
 
 _MARGIN = 1e-9
 
@@ -93,6 +95,28 @@ def merge(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray
             labels = labels[labels]
 
 
+def _within_reach(near: np.ndarray, rows: np.ndarray, columns: np.ndarray, axis: int, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Groups of rows, each with all columns that can be near them.
+
+    Rows are cut into strips along one component after the other, and a strip keeps the columns within reach of it. All
+    pairs are left only where few remain or no component is left.
+    """
+    if not len(rows) or not len(columns):
+        return
+    if len(rows) * len(columns) <= TILE_PAIRS:
+        yield rows, columns
+    elif axis >= near.shape[1]:
+        step = max(TILE_PAIRS // len(columns), 1)
+        yield from ((rows[at : at + step], columns) for at in range(0, len(rows), step))
+    else:
+        rows, columns = rows[np.argsort(near[rows, axis])], columns[np.argsort(near[columns, axis])]
+        places = near[columns, axis]
+        for strip in np.array_split(rows, STRIPS):
+            if len(strip):
+                low, high = near[strip[0], axis] - reach, near[strip[-1], axis] + reach
+                yield from _within_reach(near, strip, columns[np.searchsorted(places, low) : np.searchsorted(places, high, "right")], axis + 1, reach)
+
+
 def _compare(key: tuple, table: pa.Table) -> pa.Table:
     """Links inside one chunk of a cell, or between two: how many each vector has, and the group it falls in."""
     table = table.sort_by("vec_id")
@@ -105,15 +129,15 @@ def _compare(key: tuple, table: pa.Table) -> pa.Table:
     for axis in range(grid.shape[1]):
         home = home * 65536 + grid[:, axis] + 32768
     near = turned[:, parts[number]]
-    lengths = (near * near).sum(axis=1)
+    # A product of these rows is a squared distance. Single precision will do, since what it lets through is checked again.
+    lengths, ones = (near * near).sum(axis=1)[:, None], np.ones((len(ids), 1))
+    left, right = np.hstack([-2 * near, lengths, ones]).astype(np.float32), np.hstack([near, ones, lengths]).astype(np.float32)
+    least = np.float32(_budget(parts[number], width) + 1e-5)
     counts, labels = np.zeros(len(ids), np.int64), np.arange(len(ids))
     rows, columns = (np.flatnonzero(side == 0), np.flatnonzero(side == 1)) if side.any() else (np.arange(len(ids)),) * 2
-    step = max(TILE_PAIRS // max(len(columns), 1), 1)
-    for at in range(0, len(rows), step):
-        tile = rows[at : at + step]
-        distances = lengths[tile][:, None] + lengths[columns][None] - 2 * near[tile] @ near[columns].T
-        i, j = np.nonzero(distances <= _budget(parts[number], width) + _MARGIN)
-        i, j = tile[i], columns[j]
+    for tile, others in _within_reach(near, rows, columns, GRID, np.sqrt(_budget(parts[number], width)) + _MARGIN):
+        i, j = np.divmod(np.flatnonzero(left[tile] @ right[others].T <= least), len(others))
+        i, j = tile[i], others[j]
         if not side.any():
             i, j = i[i < j], j[i < j]
         for low in range(0, len(i), 65536):
