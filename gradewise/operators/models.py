@@ -9,6 +9,8 @@ rounding half to even and decoding.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -22,6 +24,9 @@ from gradewise.functions.vectors import dot
 
 FEATURE_COLUMNS = ["cid", "gpa"]
 NUM_TREES = 50
+# Estimators read their rows in so many partitions, or in more if these would hold more rows than FIT_ROWS.
+FIT_PARTITIONS = 8
+FIT_ROWS = 2_000_000
 # Without a constant, the default seed differs between Python processes.
 FOREST_SEED = 1
 MAX_DEPTH = 5
@@ -60,10 +65,22 @@ def forest_estimator(num_trees: int = NUM_TREES, seed: int = FOREST_SEED) -> Ran
     )
 
 
+def dealt(ratings: DataFrame) -> DataFrame:
+    """The ratings in partitions and an order that depend on them alone.
+
+    Estimators sample and add up by partition, so the same ratings then give the same model on any machine.
+    """
+    parts = max(FIT_PARTITIONS, math.ceil(ratings.count() / FIT_ROWS))
+    return ratings.repartition(parts, "sid", "cid").sortWithinPartitions("sid", "cid", "gpa")
+
+
 def fit_forest(train: DataFrame, num_trees: int = NUM_TREES, seed: int = FOREST_SEED) -> PipelineModel:
-    """Assembler plus a classifier of ``score`` from (cid, gpa)."""
-    data = train.select("cid", "gpa", F.col("score").cast("double").alias("score"))
-    return Pipeline(stages=[feature_assembler(), forest_estimator(num_trees, seed)]).fit(data)
+    """Assembler plus a classifier of ``score`` from (cid, gpa), fitted on ratings (sid, cid, gpa, score)."""
+    data = dealt(train).select("cid", "gpa", F.col("score").cast("double").alias("score")).persist()
+    try:
+        return Pipeline(stages=[feature_assembler(), forest_estimator(num_trees, seed)]).fit(data)
+    finally:
+        data.unpersist()
 
 
 def forest_classifier(model: PipelineModel):
@@ -72,7 +89,7 @@ def forest_classifier(model: PipelineModel):
 
 
 def forest_scores(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """``rows`` (with cid, gpa, neither null) plus ``prediction``: the class as a double."""
+    """``rows`` (with cid, gpa; a null counts as a missing value) plus ``prediction``: the class as a double."""
     return model.transform(rows).select(*rows.columns, "prediction")
 
 
@@ -156,7 +173,7 @@ def fit_als(train: DataFrame, rank: int = ALS_RANK, seed: int = ALS_SEED, reg: f
     for value in bounds:
         if value is not None and not low <= value <= high:
             raise ValueError(f"ALS needs student and course ids within 32 bits; found {value}")
-    data = train.select(
+    data = dealt(train).select(
         F.col("sid").cast("int").alias("sid"),
         F.col("cid").cast("int").alias("cid"),
         F.col("score").cast("float").alias("score"),

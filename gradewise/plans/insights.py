@@ -79,6 +79,11 @@ def department_semester_trend(spark: SparkSession, folder: str) -> DataFrame:
     return I.department_semester_trend(records(spark, folder), tables.course_catalog(spark, folder))
 
 
+def grade_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Grades by department, course level and semester with all subtotals."""
+    return I.grade_cube(records(spark, folder), tables.course_catalog(spark, folder))
+
+
 def gpa_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Students whose records carry more than one GPA, with the range and the latest value."""
     return I.gpa_conflicts(records(spark, folder))
@@ -196,6 +201,17 @@ FROM ({RECORDS}) r LEFT JOIN course_catalog c ON c.course_id = r.cid
 WHERE {VALID} AND r.semester IS NOT NULL GROUP BY c.department, r.semester
 """
 
+GRADE_CUBE_SQL = f"""
+SELECT department, level, semester,
+       concat_ws(',', CASE WHEN grouping(department) = 1 THEN 'department' END, CASE WHEN grouping(level) = 1 THEN 'level' END,
+                 CASE WHEN grouping(semester) = 1 THEN 'semester' END) AS totalled,
+       count(*) AS attempts, count(DISTINCT sid) AS students, avg({SCORE}) AS mean_score,
+       avg(CASE WHEN grade = 'F' THEN 1.0 ELSE 0.0 END::DOUBLE) AS f_share
+FROM ({RECORDS}) r LEFT JOIN (SELECT course_id, max({{'d': department, 'l': level}}) AS c FROM course_catalog GROUP BY course_id) k ON k.course_id = r.cid,
+LATERAL (SELECT k.c.d AS department, k.c.l AS level)
+WHERE {VALID} GROUP BY CUBE (department, level, semester)
+"""
+
 GPA_CONFLICTS_SQL = f"""
 WITH r AS (SELECT * FROM ({RECORDS}) WHERE sid IS NOT NULL AND {POSITIVE_GPA}),
 l AS (SELECT sid, gpa AS latest_gpa FROM r WHERE recorded_at IS NOT NULL

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gradewise.functions import grades
 from gradewise.functions.sqltext import ACTIVE, POPULAR, RATINGS, SCORED, letter_at
-from gradewise.operators import models
+from gradewise.operators import corrections, models
 from gradewise.operators import ratings as R
 from gradewise.plans.cleaning import records
 from gradewise.session import work_dir
@@ -96,6 +97,16 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     return models.assemble_features(training_ratings(spark, folder))
 
 
+def apply_corrections(spark: SparkSession, folder: str, since: str = "2026-01-01", out_dir: str | None = None) -> DataFrame:
+    """Ratings of the records before ``since`` (UTC), with those recorded from then on merged in, and the scores before the merge."""
+    out = out_dir or work_dir(spark, "kept-ratings")
+    recs = records(spark, folder)
+    new = F.coalesce(F.col("recorded_at") >= F.lit(f"{since} 00:00:00+00:00").cast("timestamp"), F.lit(False))
+    corrections.write_ratings(recs.where(~new), out)
+    corrections.merge_export(recs.where(new), out, f"since {since}")
+    return corrections.merged_ratings(spark, out)
+
+
 # ---- the same results as SQL (DuckDB dialect, over the raw tables), checked by the tests ----
 
 POSITIVE_GPA_ROWS_SQL = SCORED
@@ -137,3 +148,10 @@ RATING_SPLIT_SQL = (
 )
 
 RATING_FEATURES_SQL = f"SELECT sid, cid, gpa, score, [CAST(cid AS DOUBLE), gpa] AS features FROM ({RATINGS})"
+
+# Ratings after a merge with those of the rows recorded before it.
+CORRECTED_RATINGS_SQL = f"""
+SELECT r.sid, r.cid, r.gpa, r.score, o.score AS previous_score FROM ({RATINGS}) r
+LEFT JOIN ({RATINGS.replace("FROM grade_records", "FROM (FROM grade_records WHERE recorded_at IS NULL OR recorded_at < '2026-01-01 00:00:00+00')")}) o
+ON o.sid = r.sid AND o.cid = r.cid AND o.gpa = r.gpa
+"""

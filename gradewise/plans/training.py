@@ -431,8 +431,6 @@ def train_from_file(spark: SparkSession, path: str, fmt: str = "parquet", out_di
     raw = read_grade_records(spark, path, fmt)
     R.training_ratings(rename_id_columns(raw)).write.mode("errorifexists").parquet(f"{out}/ratings")
     ratings = spark.read.parquet(f"{out}/ratings")
-    if ratings.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        ratings = ratings.repartition(spark.sparkContext.defaultParallelism)
     metrics, fitted = train_metrics(spark, ratings, "all")
     fitted["clusters"].write.mode("errorifexists").parquet(f"{out}/clusters")
     fitted["kmeans"].write().save(f"{out}/kmeans")

@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Partitions that a written table is read back in at least.
+MIN_PARTITIONS = 8
 
 # Settings a session for these jobs should carry: adaptive execution (runtime
 # broadcast of small sides, partition coalescing, skew-join splitting), UTC, and
@@ -79,22 +81,21 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/gradewise-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialise(spark: SparkSession, df, name: str, min_partitions: int | None = None):
+def materialise(spark: SparkSession, df, name: str, min_partitions: int = MIN_PARTITIONS):
     """Write ``df`` as Parquet to a fresh folder under the checkpoint root and read it back.
 
     This cuts the lineage (a lost executor re-reads the table instead of
     recomputing the plan) and computes the plan once, where ``checkpoint()``
     computes it twice. Inputs that estimators scan many times are spread over
-    at least ``min_partitions`` (default: the default parallelism) when the
-    written table has fewer partitions than that, which only happens to small
-    tables.
+    at least ``min_partitions`` when the written table has fewer partitions than
+    that, which only happens to small tables. Which row goes where is open: estimators
+    that depend on it deal their rows themselves.
     """
     path = work_dir(spark, name)
     df.write.parquet(path)
     out = spark.read.parquet(path)
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if out.rdd.getNumPartitions() < target:
-        out = out.repartition(target)
+    if out.rdd.getNumPartitions() < min_partitions:
+        out = out.repartition(min_partitions)
     return out
 
 

@@ -336,3 +336,9 @@ def test_backtests(spark, folder):
     for r in lists.values():
         assert 0 < r["hits"] <= min(r["listed"], r["new_courses"]) and r["listed"] <= 7 * r["students"]
         assert r["precision"] == r["hits"] / r["listed"] and r["recall"] == r["hits"] / r["new_courses"]
+
+
+def test_forest_does_not_depend_on_how_ratings_are_partitioned(spark, small_folder):
+    ratings = R.training_ratings(records(spark, small_folder))
+    trees = {M.forest_classifier(M.fit_forest(ratings.repartition(n), 5)).toDebugString for n in (1, 3, 12)}
+    assert len({t.split("\n", 1)[1] for t in trees}) == 1
