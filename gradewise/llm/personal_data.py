@@ -12,6 +12,8 @@ scored in the scan without a join.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -46,6 +48,9 @@ _DATE = r"^(?:[0-9]{4}[-/.][0-9]{1,2}[-/.][0-9]{1,2}|[0-9]{1,2}[-/.][0-9]{1,2}[-
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _MARK = "\x01"
 _CONTEXT = 24
+# Long arrays are worked on in blocks of this even size: appending to or searching a whole one would take
+# time in proportion to the square of its length.
+_BLOCK = 32
 
 # Rows of text that the trees learn from, and the share of named candidates among those a threshold lets through.
 TRAINING_ROWS = 5000
@@ -54,15 +59,24 @@ TREES = 10
 DEPTH = 3
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` applied to a value that is computed once, however often ``use`` names it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _blocks(values: Column) -> Column:
+    """An array cut into arrays of _BLOCK elements; an empty one has no blocks."""
+    cut = lambda v: F.transform(F.sequence(F.lit(0), F.floor((F.size(v) - 1) / _BLOCK).cast("int")), lambda i: F.slice(v, i * _BLOCK + 1, F.lit(_BLOCK)))
+    return _with(values, lambda v: F.when(F.size(v) > 0, cut(v)).otherwise(F.slice(F.array(v), 1, 0)))
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """All matches in order: array of ``start``, ``end``, ``value``, ``before``; positions count characters from 0.
 
     Matches are set between marks and the text is cut at the marks, so pieces and matches alternate.
     """
     marked = F.regexp_replace(F.translate(text, _MARK, "\x02"), F.lit(pattern), F.lit(f"{_MARK}$0{_MARK}"))
-    spans = "array<struct<start:int,end:int,value:string,before:string>>"
-    zero = F.struct(F.lit(0).alias("at"), F.lit(False).alias("match"), F.lit("").alias("before"), F.array().cast(spans).alias("spans"))
-
+    none = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
     def step(state: Column, piece: Column) -> Column:
         end = state["at"] + F.length(piece)
         span = F.struct(state["at"].alias("start"), end.alias("end"), piece.alias("value"), F.right(state["before"], F.lit(_CONTEXT)).alias("before"))
@@ -71,7 +85,17 @@ def _matches(text: Column, pattern: str) -> Column:
             F.when(state["match"], F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"),
         )
 
-    return F.aggregate(F.split(marked, _MARK), zero, step, lambda state: state["spans"])
+    def located(blocks: Column) -> Column:
+        # Where each block starts in the text, so that blocks are worked on one by one.
+        add = lambda starts, block: F.array_append(starts, F.element_at(starts, -1) + F.aggregate(block, F.lit(0), lambda n, piece: n + F.length(piece)))
+
+        def spans(starts: Column) -> Column:
+            first = lambda i: F.struct(F.element_at(starts, i + 1).alias("at"), F.lit(False).alias("match"), F.lit("").alias("before"), none.alias("spans"))
+            return F.flatten(F.transform(blocks, lambda block, i: F.aggregate(block, first(i), step, lambda state: state["spans"])))
+
+        return _with(F.aggregate(blocks, F.array(F.lit(0)), add), spans)
+
+    return _with(_blocks(F.split(marked, _MARK)), located)
 
 
 def _digits(value: Column) -> Column:
@@ -163,17 +187,19 @@ def _candidates(text: Column) -> Column:
     )
 
 
-def _is_open(candidate: Column) -> Column:
-    """Whether no strict span overlaps a candidate; a secret may hold strict spans."""
+def _is_open(candidate: Column, near: Column) -> Column:
+    """Whether no strict span of the blocks ``near`` overlaps a candidate; a secret may hold strict spans."""
     overlaps = lambda s, c: (s["start"] < c["end"]) & (c["start"] < s["end"])
     holds = lambda c, s: (c["kind"] == KINDS.index("secret")) & (c["start"] <= s["start"]) & (s["end"] <= c["end"])
-    return ~F.exists("_strict", lambda s: overlaps(s, candidate) & ~holds(candidate, s))
+    return ~F.exists(near, lambda block: overlaps(block, candidate) & F.exists(block["spans"], lambda s: overlaps(s, candidate) & ~holds(candidate, s)))
 
 
 def _scanned(docs: DataFrame) -> DataFrame:
     """Every row with its strict spans and its loose candidates; a null text counts as empty."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.withColumn("_strict", strict_spans(text)).withColumn("_loose", _candidates(text))
+    end_of = lambda column, name, end: end(F.transform(column, lambda s: s[name])).alias(name)
+    near = F.transform(_blocks(F.col("_strict")), lambda b: F.struct(end_of(b, "start", F.array_min), end_of(b, "end", F.array_max), b.alias("spans")))
+    return docs.withColumn("_strict", strict_spans(text)).withColumn("_near", near).withColumn("_loose", _candidates(text))
 
 
 def _margin(model, span: Column) -> Column:
@@ -200,7 +226,7 @@ def fit_candidate_model(docs: DataFrame):
     rows = _scanned(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi"))
     table = (
         rows.withColumn("c", F.explode("_loose"))
-        .where(_is_open(F.col("c")))
+        .where(_is_open(F.col("c"), F.col("_near")))
         .select("doc_id", "c.*", F.col("c.named").cast("double").alias("label"))
         .repartition(2, "doc_id")
         .sortWithinPartitions("doc_id", "start", "kind")
@@ -234,9 +260,10 @@ def find_personal_data(docs: DataFrame, fitted) -> DataFrame:
         model, least = fitted
         # The boosted margin m stands for the probability 1 / (1 + exp(-2 m)).
         passed = lambda c: c["named"] | (1 / (1 + F.exp(-2 * _margin(model, c))) >= least)
-    added = F.transform(F.filter(F.filter("_loose", passed), _is_open), lambda c: F.struct(c["kind"].alias("kind"), c["start"].alias("start"), c["end"].alias("end")))
-    found = F.array_sort(F.array_union("_strict", added))
-    return rows.withColumn("base_spans", F.col("_strict")).withColumn("spans", found).drop("_strict", "_loose")
+    span = lambda c: F.struct(c["kind"].alias("kind"), c["start"].alias("start"), c["end"].alias("end"))
+    added = _with(F.col("_near"), lambda near: F.transform(F.filter(F.filter("_loose", passed), lambda c: _is_open(c, near)), span))
+    found = F.array_sort(F.concat("_strict", added))
+    return rows.withColumn("base_spans", F.col("_strict")).withColumn("spans", found).drop("_strict", "_near", "_loose")
 
 
 def masked(text: Column, spans: Column) -> Column:
@@ -244,16 +271,23 @@ def masked(text: Column, spans: Column) -> Column:
     names = F.array(*(F.lit(f"[{k.upper()}]") for k in KINDS))
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
-    def step(state: Column, span: Column) -> Column:
-        fresh = span["start"] >= state["at"]
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(fresh, F.concat(state["out"], gap, F.element_at(names, span["kind"] + 1))).otherwise(state["out"]).alias("out"),
-        )
+    def block_step(state: Column, block: Column) -> Column:
+        # Only this part of the text is searched for the block's places.
+        base = state["at"]
+        part = F.substring(text, base + 1, F.array_max(F.transform(block, lambda s: s["end"])) - base)
+
+        def fill(part: Column) -> Column:
+            def step(inner: Column, span: Column) -> Column:
+                gap = F.substring(part, inner["at"] - base + 1, span["start"] - inner["at"])
+                fresh = F.concat(inner["out"], gap, F.element_at(names, span["kind"] + 1))
+                return F.struct(F.greatest(inner["at"], span["end"]).alias("at"), F.when(span["start"] >= inner["at"], fresh).otherwise(inner["out"]).alias("out"))
+
+            return F.aggregate(block, F.struct(base.alias("at"), F.lit("").alias("out")), step)
+
+        return _with(_with(part, fill), lambda inner: F.struct(inner["at"].alias("at"), F.array_append(state["out"], inner["out"]).alias("out")))
 
-    zero = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rebuilt = F.aggregate(ordered, zero, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    zero = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+    rebuilt = F.aggregate(_blocks(ordered), zero, block_step, lambda s: F.concat(F.array_join(s["out"], ""), F.substring(text, s["at"] + 1, F.length(text))))
     return F.when(F.size(spans) > 0, rebuilt).otherwise(text)
 
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -80,3 +81,13 @@ def test_what_the_text_names_is_masked_in_any_format(spark):
         rows = P.find_personal_data(docs.where("doc_id < 11"), fitted).select("text", P.masked(F.col("text"), F.col("spans")).alias("m")).collect()
         found = {r.text: r.m for r in rows if fitted is None or cases[r.text]}
         assert found == {t: m or t for t, m in cases.items() if t in found}
+
+
+def test_a_long_log_takes_seconds(spark):
+    lines = [f"user{i}@mail.example.org from 10.0.{i % 250}.7 call 0171 555 {i % 10000:04d}" for i in range(16_000)]
+    docs = spark.createDataFrame([(1, " ".join(lines))], "doc_id long, text string")
+    start = time.monotonic()
+    row = P.find_personal_data(docs, None).select("base_spans", "spans", P.masked(F.col("text"), F.col("spans")).alias("m")).first()
+    assert time.monotonic() - start < 60
+    assert (len(row.base_spans), len(row.spans)) == (32_000, 48_000)
+    assert row.m == " ".join(["[EMAIL] from [IP] call [PHONE]"] * 16_000)
