@@ -1,4 +1,4 @@
-"""How students move through courses: usual orders of courses, and how long a pass takes.
+"""How students move through courses: usual orders of courses, how long a pass takes, and what later success builds on.
 
 Inputs are grade records with their id columns named sid and cid.
 """
@@ -7,16 +7,23 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradewise.functions import grades
 from gradewise.operators.cleaning import latest_per_attempt
+from gradewise.operators.histories import course_order_effect
 from gradewise.session import Scratch
 
 # Frequent paths shorter than this say little about a programme and are not returned.
 SHORTEST_PATH = 3
 
+# Share of a course's importance that it hands on to the courses it builds on.
+HANDED_ON = 0.85
+# Differences of mean scores up to this are rounding noise.
+LEAST_GAIN = 0.000001
+
 
 def course_starts(records: DataFrame) -> DataFrame:
     """(sid, cid, semester): the first semester in which a student has a letter grade in a course."""
@@ -94,3 +101,45 @@ def time_to_pass(records: DataFrame) -> DataFrame:
     at_risk = filled.withColumn("at_risk", F.sum("students").over(on))
     left = F.product(1 - F.col("passed") / F.col("at_risk")).over(up_to)
     return at_risk.select("cid", F.col("time").cast("int").alias("n"), "at_risk", "passed", (1 - left).alias("passed_share"))
+
+
+def course_links(records: DataFrame) -> DataFrame:
+    """(cid, prior_cid, share): courses in which students do better after another course, with each one's part in the gain.
+
+    The weight of a link is the gain in mean score times the students who had taken the prior course; the shares of a course sum to 1.
+    """
+    gain = F.col("mean_with") - F.col("mean_without")
+    links = course_order_effect(records).where(gain > LEAST_GAIN).select("cid", "prior_cid", (F.col("n_with") * gain).alias("weight"))
+    return links.select("cid", "prior_cid", (F.col("weight") / F.sum("weight").over(Window.partitionBy("cid"))).alias("share"))
+
+
+def gateway_courses(spark: SparkSession, records: DataFrame, tolerance: float = 1e-10) -> DataFrame:
+    """(cid, importance): how much success in other courses builds on a course, directly or through further courses.
+
+    Each course hands HANDED_ON of its importance to the courses it builds on, by their shares; one that builds on none hands it to
+    all alike. The rest is spread evenly, so importances are above 0 and sum to 1. The links stay a table in Spark. Each round
+    sums them there and brings back one number per course, until the summed error is below ``tolerance``. A round starts from the
+    mix of all earlier ones that comes closest to a solution, which takes far fewer rounds than going on from the last.
+    """
+    scratch = Scratch(spark, "gateway-courses")
+    links = scratch.save(course_links(records), "links")
+    courses = [r.cid for r in course_starts(records).select("cid").distinct().sort("cid").collect()]
+    place, n = {c: i for i, c in enumerate(courses)}, max(len(courses), 1)
+    idle = np.ones(len(courses), bool)
+    idle[[place[r.cid] for r in links.select("cid").distinct().collect()]] = False
+    schema = "cid long, importance double"
+    table = lambda values: spark.createDataFrame(list(zip(courses, values.tolist())), schema)
+
+    importance, results, changes = np.full(len(courses), 1 / n), [], []
+    while True:
+        handed = links.join(F.broadcast(table(importance)), "cid").groupBy("prior_cid").agg(F.sum(F.col("importance") * F.col("share")))
+        result = np.full(len(courses), (1 - HANDED_ON + HANDED_ON * importance[idle].sum()) / n)
+        for cid, received in handed.collect():
+            result[place[cid]] += HANDED_ON * received
+        results.append(result)
+        changes.append(result - importance)
+        # Handing on shrinks any error by HANDED_ON at least, which bounds what is left by the last change.
+        if np.abs(changes[-1]).sum() * HANDED_ON / (1 - HANDED_ON) <= tolerance:
+            return table(result)
+        steps = np.diff(changes, axis=0).T
+        importance = result - np.diff(results, axis=0).T @ np.linalg.lstsq(steps, changes[-1])[0] if steps.size else result

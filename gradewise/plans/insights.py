@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from gradewise.functions.sqltext import POSITIVE_GPA, RATINGS, RECORDS, SCORE, VALID
 from gradewise.operators import histories as H
 from gradewise.operators import insights as I
+from gradewise.operators import periods
 from gradewise.operators import ratings as R
 from gradewise.operators import similarity as S
 from gradewise.plans.cleaning import LATEST_PER_ATTEMPT_SQL, records
-from gradewise.session import materialise
+from gradewise.session import materialise, work_dir
 from gradewise.sources import tables
 
 RECORDS_VIEW = "grade_records"
@@ -49,6 +50,13 @@ def course_order_effect(spark: SparkSession, folder: str) -> DataFrame:
     return H.course_order_effect(records(spark, folder))
 
 
+def students_in_any_period(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Estimated distinct students from any semester to any later one, read from summaries written to ``out_dir``."""
+    out = out_dir or work_dir(spark, "semester-summaries")
+    periods.add_summaries(records(spark, folder), out)
+    return periods.students_in_periods(spark, out)
+
+
 def semester_insight(spark: SparkSession, folder: str, semester: int | None = None) -> DataFrame:
     """Attempts, students, courses, mean score and F share per semester (or for one semester)."""
     return I.semester_insight(records(spark, folder), semester)

@@ -19,6 +19,11 @@ def time_to_pass(spark: SparkSession, folder: str) -> DataFrame:
     return P.time_to_pass(records(spark, folder))
 
 
+def gateway_courses(spark: SparkSession, folder: str) -> DataFrame:
+    """Courses by how much success in other courses builds on them."""
+    return P.gateway_courses(spark, records(spark, folder))
+
+
 # ---- the same results as SQL (DuckDB dialect, over the raw tables), checked by the tests ----
 
 COURSE_PATHS_SQL = f"""
