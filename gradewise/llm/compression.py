@@ -37,11 +37,16 @@ def training_rows(labelled: DataFrame) -> DataFrame:
     """A bounded, repeatable choice of rows per class: ``doc_id``, ``label``, ``place`` from 1 on.
     Odd places are for the dictionary, even ones for calibration.
 
-    ``labelled`` has ``doc_id`` and ``label``. Rows are ordered by a hash of the doc_id; each task
-    keeps only the first rows of a class before the shuffle, so a class of any size is cheap.
+    ``labelled`` has ``doc_id`` and ``label``. The first rows of each class by a hash of the doc_id are taken. Only rows whose hash
+    is below a bound that lets about three times as many through are ordered, so a class of any size is cheap. The sizes
+    have a row per class, and the driver will hold a dictionary for each.
     """
+    known = labelled.where("label is not null and doc_id is not null")
+    sizes = known.groupBy("label").agg(F.count(F.lit(1)).alias("_size"))
+    place = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
+    low = known.join(F.broadcast(sizes), "label").where(place * F.col("_size") <= 6 * TRAINING_ROWS)
     order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ranked = labelled.where("label is not null and doc_id is not null").withColumn("place", F.row_number().over(order))
+    ranked = low.withColumn("place", F.row_number().over(order))
     return ranked.where(F.col("place") <= 2 * TRAINING_ROWS).select("doc_id", "label", "place")
 
 

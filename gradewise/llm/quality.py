@@ -90,9 +90,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> tuple[dict, list[float]]:
     if len(dictionaries) < 2:
         return dictionaries, [0.0, 0.0, 4.0 if 1 in dictionaries else -4.0 if 0 in dictionaries else 0.0]
     shares = dict(labelled.groupBy("label").count().collect())
-    rest = docs.join(F.broadcast(chosen.where("place % 2 = 0")), "doc_id")
+    texts = docs.select("doc_id", "text")
+    rest = texts.join(F.broadcast(chosen.where("place % 2 = 0")), "doc_id")
     if rest.isEmpty():
-        rest = docs.join(F.broadcast(chosen), "doc_id")
+        rest = texts.join(F.broadcast(chosen), "doc_id")
     # At most TRAINING_ROWS rows of three numbers for each of the two classes.
     found = np.array(compression_inputs(rest, dictionaries, "label").collect(), float).reshape(-1, 3)
     good = found[:, 0]

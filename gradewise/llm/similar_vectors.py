@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradewise.llm.components import connected_components
-from gradewise.llm.vectors import matrix, one_per_id, usable
+from gradewise.llm.vectors import common_shape, matrix, one_per_id, usable
 from gradewise.session import Scratch
 
 SIMILARITY = 0.95
@@ -162,13 +162,15 @@ def similar_vector_groups(spark: SparkSession, table: DataFrame) -> DataFrame:
     """One row per vec_id of ``table``: ``vec_id``, ``n_links``, ``component_id``, ``kept``.
 
     ``n_links`` counts the other vectors linked directly, ``component_id`` is the smallest vec_id reachable by links, and
-    ``kept`` marks the vector that has it. Vectors that are null, zero or not finite link with nothing. Rows that repeat a vec_id count
+    ``kept`` marks the vector that has it. Vectors that are null, zero, not finite or have another number of components than
+    most link with nothing. Rows that repeat a vec_id count
     once. Other columns are ignored. The driver holds the number of vectors per occupied grid cell; the cells are bounded
     by the grid, not by the table.
     """
     scratch = Scratch(spark, "similar-vectors")
     vectors = scratch.save(one_per_id(table), "vectors")
-    cells = usable(vectors).mapInArrow(_cells, "cell long, vec_id long, embedding array<double>")
+    size, _ = common_shape(usable(vectors)) or (0, 0.0)
+    cells = usable(vectors).where(F.size("embedding") == size).mapInArrow(_cells, "cell long, vec_id long, embedding array<double>")
     counts = {cell: n for cell, n in cells.groupBy("cell").count().collect() if n > CHUNK_ROWS}
     chunks = F.lit(1)
     if counts:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gradewise.llm.vectors import matrix, one_per_id, usable
+from gradewise.llm.vectors import common_shape, matrix, one_per_id, usable
 
 NEIGHBOURS = 20
 QUERY_EVERY = 20
@@ -174,14 +174,16 @@ def nearest_vectors(spark: SparkSession, table: DataFrame, queries: DataFrame) -
     """The NEIGHBOURS nearest rows of ``table`` found for each row of ``queries``: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both have ``vec_id`` and ``embedding``; a vector is no neighbour of its own vec_id. Ties go to the smaller vec_id. Vectors
-    that are null, zero or not finite take no part; other columns are ignored. The driver holds SAMPLE_ROWS vectors and
+    that are null, zero, not finite or have another number of components than most of ``table`` take no part; other columns are ignored. The driver holds SAMPLE_ROWS vectors and
     the counts of the tree's leaves. The result is empty when either side is.
     """
     vectors, queries = usable(one_per_id(table)), usable(one_per_id(queries))
-    longest = vectors.agg(F.max(F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x)))).first()[0]
+    shape = common_shape(vectors)
     schema = "query_id long, vec_id long, score double"
-    if longest is None:
+    if shape is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    size, longest = shape
+    vectors, queries = vectors.where(F.size("embedding") == size), queries.where(F.size("embedding") == size)
     chosen = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS)
     sample = np.array([r[0] for r in chosen.select("embedding").collect()])
     tree = Tree(_lifted(sample, longest))

@@ -22,6 +22,17 @@ def usable(vectors: DataFrame) -> DataFrame:
     return vectors.where("vec_id is not null").where(finite & F.exists("embedding", lambda x: x != 0))
 
 
+def common_shape(vectors: DataFrame) -> tuple[int, float] | None:
+    """The number of components that most vectors have (of equal counts the larger) and the greatest length among those vectors.
+
+    Vectors with another number of components cannot be compared with them. None for an empty table.
+    """
+    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))
+    found = vectors.groupBy(F.size("embedding").alias("size")).agg(F.count(F.lit(1)).alias("n"), F.max(norm).alias("longest"))
+    row = found.orderBy(F.desc("n"), F.desc("size")).first()
+    return row and (row["size"], row["longest"])
+
+
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long lists as the rows of a matrix."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

@@ -5,6 +5,7 @@ import zlib
 
 from gradewise.llm import language as L
 from gradewise.llm import quality as Q
+from gradewise.llm.compression import TRAINING_ROWS, training_rows
 
 SOUNDS = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ung", "ein", "ver"], "cc": ["eau", "ille", "oir", "ent"]}
 
@@ -62,3 +63,12 @@ def test_quality(spark, odd_docs, no_docs):
     for some in (marks.where("quality = 1"), marks.limit(0)):
         assert len({r.score for r in Q.score_quality(docs, Q.fit_quality(docs, some)).collect()}) == 1
     assert Q.score_quality(no_docs, model).count() == 0
+    clashing = docs.selectExpr("*", "'x' as label", "'y' as place", "0 as quality", "1 as difference")
+    assert Q.fit_quality(clashing, marks) == model
+    Q.fit_quality(odd_docs, marks)
+
+
+def test_training_rows_are_the_first_of_each_class_by_hash(spark):
+    labelled = spark.range(60_000).selectExpr("id as doc_id", "if(id % 50 = 0, 'few', 'many') as label")
+    ranked = labelled.selectExpr("*", "row_number() over (partition by label order by xxhash64(doc_id)) as place").where(f"place <= {2 * TRAINING_ROWS}")
+    assert sorted(map(tuple, training_rows(labelled).collect())) == sorted(map(tuple, ranked.collect()))

@@ -58,6 +58,12 @@ def test_search(spark, vectors):
     assert hits >= 0.9 * 100 * V.NEIGHBOURS and set(found) == set(range(0, 700, 7))
 
 
+def test_vectors_of_another_length_take_no_part(spark):
+    rows = table(spark, [(1, [1, 0]), (2, [1, 0]), (3, [1, 0, 0]), (4, [1]), (5, [])])
+    assert sorted(map(tuple, S.similar_vector_groups(spark, rows).collect())) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 0, 4, True), (5, 0, 5, True)]
+    assert sorted((r.query_id, r.vec_id) for r in V.nearest_vectors(spark, rows, rows).collect()) == [(1, 2), (2, 1)]
+
+
 def test_search_of_few_or_no_vectors(spark):
     few = table(spark, [(1, [1, 0]), (2, [1, 0]), (3, [0, 1])])
     rows = V.nearest_vectors(spark, few, few).orderBy("query_id", "rank").collect()
