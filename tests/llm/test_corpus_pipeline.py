@@ -27,6 +27,14 @@ def test_stages(spark, odd_docs, tmp_path):
     assert counts[:3] == [220, 200, 200] and counts[3] > 200 and counts[4] >= counts[3]
 
 
+def test_a_repeated_doc_id_does_not_bring_copies_back(spark):
+    one, other = " ".join(words(1, 40)), " ".join(words(2, 40))
+    docs = [(1, one), (5, one), (5, other), (5, other), (7, other + " end"), (None, one), (None, "alone"), (8, None), (8, "")]
+    table = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in docs], SCHEMA)
+    kept = corpus_pipeline.drop_near_duplicates(spark, table, "").select("doc_id", "text").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(1, one), (5, other), (None, "alone"), (8, None), (8, "")]))
+
+
 def test_run_on_odd_and_empty_tables(spark, odd_docs, tmp_path):
     rows = odd_docs.select("doc_id", "text", "lang", "source", "n_chars")
     rows.write.parquet(f"{tmp_path}/odd/documents.parquet")
