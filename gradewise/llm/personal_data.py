@@ -225,7 +225,9 @@ def fit_candidate_model(docs: DataFrame):
     chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
     rows = _scanned(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi"))
     table = (
-        rows.withColumn("c", F.explode("_loose"))
+        # A plain explode would make Spark look for texts without candidates before the join, which scans every text.
+        rows.withColumn("c", F.explode_outer("_loose"))
+        .where("c is not null")
         .where(_is_open(F.col("c"), F.col("_near")))
         .select("doc_id", "c.*", F.col("c.named").cast("double").alias("label"))
         .repartition(2, "doc_id")
