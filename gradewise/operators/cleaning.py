@@ -118,9 +118,12 @@ def data_quality_report(records: DataFrame) -> DataFrame:
 
     Rows are first grouped on all their columns (map-side combined, so re-sent
     batches collapse before the shuffle); every check is then a weighted count
-    over the distinct rows, and 'repeated' is the weight beyond one.
+    over the distinct rows, and 'repeated' is the weight beyond one. Long remarks are
+    compared by their SHA-256 digest, which no short remark is as long as, so they aren't shuffled.
     """
     cols = records.columns
+    long_text = F.length("remarks") >= 64
+    records = records.withColumn("remarks", F.when(long_text, F.sha2("remarks", 256)).otherwise(F.col("remarks")))
     grouped = records.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     n = F.col("_n")
     empty = ~not_empty(records)

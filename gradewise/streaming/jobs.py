@@ -17,13 +17,16 @@ checkpoint folder, so it can be stopped and restarted at any point:
 batch-style run); otherwise the query keeps running and is returned.
 
 The totals log is append-only and grows with every micro-batch that touches
-a key. ``course_counts`` and ``semester_figures`` read it whole, so a
-long-running deployment periodically writes the current totals to a new
-folder and points readers there.
+a key. Every ``COMPACT_EVERY`` micro-batches the current totals are therefore
+written once per key, in a folder inside the log. Readers take the newest of these
+compacted tables and only the log entries after it. Nothing is deleted: log files
+and compacted tables that are older may be removed while no job reads them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,6 +37,12 @@ from gradewise.operators import requests as Q
 from gradewise.plans.training import Scorer
 from gradewise.sources.records import RECORD_SCHEMA, REQUEST_SCHEMA, rename_id_columns
 
+COMPACT_EVERY = 50
+
+# Compacted tables of a log, listed in the order in which they were finished. Spark skips
+# folders with a leading underscore when it reads the log itself.
+_COMPACTIONS = "_compactions"
+
 
 def _source(spark: SparkSession, landing: str, schema, max_files: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
@@ -59,32 +68,57 @@ def ingest_attempts(spark: SparkSession, landing: str, table: str, checkpoint: s
     return _run(writer.option("path", table), trigger_once)
 
 
-def _log_totals(path: str):
+def _log_totals(path: str, keys: list[str], measures: list[str], compact_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(path)
+        if (batch_id + 1) % compact_every == 0:
+            compact_totals(batch.sparkSession, path, keys, measures, batch_id)
 
     return write
 
 
 def _running_totals(keyed: DataFrame, keys: list[str], measures: dict, log: str, checkpoint: str,
-                    trigger_once: bool) -> StreamingQuery:
+                    trigger_once: bool, compact_every: int) -> StreamingQuery:
     totals = keyed.groupBy(*keys).agg(*[expr.alias(name) for name, expr in measures.items()])
     writer = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_log_totals(log))
+        .foreachBatch(_log_totals(log, keys, list(measures), compact_every))
     )
     return _run(writer, trigger_once)
 
 
+def _newest_compaction(spark: SparkSession, log: str):
+    """The row (``through``, ``folder``) of the newest finished compaction, if there is one."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{log}/{_COMPACTIONS}/_SUCCESS")
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return None
+    return spark.read.parquet(f"{log}/{_COMPACTIONS}").orderBy(F.desc("through"), "folder").first()
+
+
 def _current_totals(spark: SparkSession, log: str, keys: list[str], measures: list[str]) -> DataFrame:
     """The latest total of every key: the largest logged value, since totals only grow."""
-    logged = spark.read.parquet(log)
+    logged, newest = spark.read.parquet(log), _newest_compaction(spark, log)
+    if newest:
+        compacted = spark.read.parquet(f"{log}/{newest.folder}")
+        logged = logged.where(F.col("batch_id") > newest.through).select(*keys, *measures).unionByName(compacted)
     return logged.groupBy(*keys).agg(*[F.max(m).alias(m) for m in measures])
 
 
+def compact_totals(spark: SparkSession, log: str, keys: list[str], measures: list[str], through: int) -> None:
+    """Write the current total of every key to a table of its own, for a log complete up to micro-batch ``through``.
+
+    The table counts only once it is listed, so a compaction that fails halfway changes nothing.
+    """
+    folder = f"_totals-{uuid.uuid4().hex}"
+    _current_totals(spark, log, keys, measures).write.parquet(f"{log}/{folder}")
+    listed = spark.range(1).select(F.lit(through).cast("bigint").alias("through"), F.lit(folder).alias("folder"))
+    listed.write.mode("append").parquet(f"{log}/{_COMPACTIONS}")
+
+
 def count_courses(spark: SparkSession, landing: str, log: str, checkpoint: str,
-                  max_files: int | None = None, trigger_once: bool = True) -> StreamingQuery:
+                  max_files: int | None = None, trigger_once: bool = True,
+                  compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Running attempts per (course, student) over arriving grade records.
 
     Counted rows have one of the twelve letters and a course. The state holds
@@ -92,7 +126,7 @@ def count_courses(spark: SparkSession, landing: str, log: str, checkpoint: str,
     """
     rows = rename_id_columns(_source(spark, landing, RECORD_SCHEMA, max_files))
     counted = rows.where(grades.is_valid_letter("grade") & F.col("cid").isNotNull())
-    return _running_totals(counted, ["cid", "sid"], {"n": F.count(F.lit(1))}, log, checkpoint, trigger_once)
+    return _running_totals(counted, ["cid", "sid"], {"n": F.count(F.lit(1))}, log, checkpoint, trigger_once, compact_every)
 
 
 def course_counts(spark: SparkSession, log: str) -> DataFrame:
@@ -104,7 +138,8 @@ def course_counts(spark: SparkSession, log: str) -> DataFrame:
 
 
 def track_semesters(spark: SparkSession, landing: str, log: str, checkpoint: str,
-                    max_files: int | None = None, trigger_once: bool = True) -> StreamingQuery:
+                    max_files: int | None = None, trigger_once: bool = True,
+                    compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Running totals per (semester, student, course) over arriving grade records.
 
     No watermark is set: a row recorded years after its semester still updates
@@ -117,7 +152,7 @@ def track_semesters(spark: SparkSession, landing: str, log: str, checkpoint: str
         "total": F.sum(grades.encode("grade")),
         "fails": F.count(F.when(F.col("grade") == grades.FAIL, F.lit(1))),
     }
-    return _running_totals(counted, ["semester", "sid", "cid"], measures, log, checkpoint, trigger_once)
+    return _running_totals(counted, ["semester", "sid", "cid"], measures, log, checkpoint, trigger_once, compact_every)
 
 
 def semester_figures(spark: SparkSession, log: str) -> DataFrame:
