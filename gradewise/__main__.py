@@ -19,10 +19,10 @@ import inspect
 import json
 import sys
 
-from gradewise.plans import candidates, cleaning, insights, ratings, requests, training
+from gradewise.plans import candidates, cleaning, insights, pathways, planning, ratings, requests, training
 from gradewise.session import build_session
 
-MODULES = [cleaning, ratings, candidates, requests, insights, training]
+MODULES = [cleaning, ratings, candidates, requests, insights, pathways, planning, training]
 
 
 def jobs() -> dict:

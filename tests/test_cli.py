@@ -13,7 +13,7 @@ def test_lists_jobs(capsys):
     assert main(["--list"]) == 0
     out = capsys.readouterr().out
     assert "training_ratings" in out and "recommend_courses" in out
-    assert "records" in jobs()
+    assert {"records", "course_paths", "seat_forecast"} <= set(jobs())
 
 
 def test_writes_result(spark, small_folder):
