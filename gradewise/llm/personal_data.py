@@ -52,7 +52,7 @@ _CONTEXT = 24
 # time in proportion to the square of its length.
 _BLOCK = 32
 
-# Rows of text that the trees learn from, and the share of named candidates among those a threshold lets through.
+# Rows of text that the trees learn from, and the share of personal data among those a threshold lets through.
 TRAINING_ROWS = 5000
 PRECISION = 0.95
 TREES = 10
@@ -218,9 +218,10 @@ def _margin(model, span: Column) -> Column:
 def fit_candidate_model(docs: DataFrame):
     """Trees and their threshold from TRAINING_ROWS rows of ``docs``, chosen by a hash of their doc_id.
 
-    Half of the rows grow the trees, the other half set the threshold: the lowest from 0.5 on at which PRECISION of the
-    candidates let through are named. None if the rows have no named or no other candidates,
-    or if no threshold is precise enough.
+    Half of the rows grow the trees, the other half set the threshold. Texts don't name all personal data, so a candidate without a
+    name may still be some. The threshold with the largest share of named candidates tells how often texts name it; the lowest
+    threshold from 0.5 on that reaches PRECISION of this share is taken. None if the rows have no named or no other
+    candidates, or if no threshold lets a named one through.
     """
     chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
     rows = _scanned(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi"))
@@ -245,7 +246,8 @@ def fit_candidate_model(docs: DataFrame):
         shares = scored.agg(*(F.avg(F.when(F.col("p") >= c, F.col("label"))).alias(f"c{i}") for i, c in enumerate(cuts))).first()
     finally:
         table.unpersist()
-    precise = [c for c, share in zip(cuts, shares) if share is not None and share >= PRECISION]
+    often = max((share for share in shares if share), default=None)
+    precise = [c for c, share in zip(cuts, shares) if often and share and share >= PRECISION * often]
     return (model, precise[0]) if precise else None
 
 

@@ -57,6 +57,27 @@ def test_trees_add_secrets_and_masking_covers_all_spans(spark, odd_docs, no_docs
     assert P.find_personal_data(odd_docs, P.fit_candidate_model(odd_docs)).count() == odd_docs.count()
 
 
+def test_trees_find_planted_secrets_that_no_word_names(spark):
+    r = random.Random(5)
+    token = lambda: "".join(r.choice("0123456789abcdef") for _ in range(r.choice((32, 40))))
+    word = lambda: "".join(r.choice(("heit", "schaft", "ungen", "ver", "keit", "bau")) for _ in range(7))
+    planted, texts = {}, []
+    for i in range(1200):
+        value = token() if i % 3 == 0 else word() if i % 3 == 1 else f"{r.randrange(10**7, 10**8)}-{r.randrange(100)}"
+        before = "we saw secret: " if i % 3 == 0 and i % 4 else "we saw this: "
+        texts.append((i, f"{before}{value} and went on"))
+        if i % 3 == 0:
+            planted[i] = (len(before), len(before) + len(value), bool(i % 4))
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    rows = P.find_personal_data(docs, P.fit_candidate_model(docs)).select("doc_id", "base_spans", "spans").collect()
+    added = {(row.doc_id, s.start, s.end) for row in rows for s in row.spans if s not in row.base_spans}
+    right = {(i, start, end) for i, (start, end, _) in planted.items()}
+    unnamed = {(i, start, end) for i, (start, end, named) in planted.items() if not named}
+    assert len(unnamed) == 100
+    assert len(added & right) >= 0.95 * len(added) and len(added & right) >= 0.95 * len(right)
+    assert len(added & unnamed) >= 0.9 * len(unnamed)
+
+
 def test_overlapping_spans_are_masked_once(spark):
     spans = "array(named_struct('kind', 0, 'start', 2, 'end', 6), named_struct('kind', 3, 'start', 4, 'end', 8), named_struct('kind', 1, 'start', 8, 'end', 9))"
     df = spark.range(1).select(F.lit("ab😀defghijk").alias("t"), F.expr(spans).alias("s"))
