@@ -1,12 +1,12 @@
-"""Groups of nearly equal vectors by a subspace pigeonhole join.
+"""Groups of nearly equal vectors: all pairs in blocks, on short codes, by a bound from a part of the components.
 
-For unit vectors, a cosine of at least SIMILARITY means a squared distance of at most 2 - 2 * SIMILARITY. After a
-rotation the components are cut into BLOCKS parts; in at least one of them a linked pair is no further apart than
-that part's share of the distance. So the vectors are range-joined in each part on a grid over its first
-components, and the pairs within the share are checked on the whole vectors. No linked pair can be missed.
+Every vector becomes a code: its direction with 16 bits a component. The codes are dealt into chunks and every two chunks
+meet in one task, so a vector is copied once per chunk, and only its code. For unit vectors x and y split into head and
+tail, x·y is at most head(x)·head(y) + |tail(x)| |tail(y)|. Only pairs for which that reaches SIMILARITY are compared
+whole, and pairs that are too close to SIMILARITY for codes to tell are decided on the vectors themselves. No linked pair can be missed.
 
-A pair may be near in several parts: it counts in the first of them. Within a task, pairs only add to counts and
-to a union of groups; what leaves it is one row per linked vector. Crowded grid cells are split into chunks that meet in pairs.
+Within a task, pairs only add to counts and to a union of groups; what leaves it is one row per linked vector, and the
+undecided pairs. The time grows with the square of the number of vectors, the copies with that number over CHUNK_ROWS.
 """
 
 from __future__ import annotations
@@ -19,31 +19,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradewise.llm.components import connected_components
-from gradewise.llm.vectors import common_shape, matrix, one_per_id, usable
+from gradewise.llm.vectors import DOUBLES, common_shape, matrix, one_per_id, usable
 from gradewise.session import Scratch
 
 SIMILARITY = 0.95
-BLOCKS = 8
-# Components of a part that its grid is laid over.
-GRID = 2
-# Vectors of one cell that a task compares with each other or with as many others.
-CHUNK_ROWS = 16_384
-# Pairs compared at a time. More than that are first narrowed down by the part's next component.
-TILE_PAIRS = 1 << 18
-# Rows are cut into so many strips along a component.
-STRIPS = 4
+# Vectors of a chunk, and components of all of them.
+CHUNK_ROWS = 131_072
+CHUNK_VALUES = 1 << 23
+# Chunks of a smaller table, so that several tasks share the work.
+LEAST_CHUNKS = 4
+# Share of the components in the head.
+HEAD = 3 / 8
+# Rows and columns compared at a time.
+TILE = 512, 2048
 
-_MARGIN = 1e-9
-
-
-def _parts(width: int) -> list[slice]:
-    edges = np.linspace(0, width, min(BLOCKS, width) + 1).astype(int)
-    return [slice(a, b) for a, b in zip(edges[:-1], edges[1:])]
-
-
-def _budget(part: slice, width: int) -> float:
-    """A part's share of the squared distance, in proportion to its components."""
-    return (2 - 2 * SIMILARITY) * (part.stop - part.start) / width + _MARGIN
+_SCALE = 32767
+_ROUNDING = 1e-5
 
 
 def _rotation(width: int) -> np.ndarray:
@@ -56,31 +47,23 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
 
 
-def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each vector once per part and grid cell it belongs to or may have a partner in.
-
-    Cells are twice as wide as the allowed distance. A vector also visits the cell before its own if that
-    is within reach, so two near vectors always meet in the cell of the smaller numbers.
-    """
+def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The direction of each vector in units of its largest component."""
     for batch in batches:
         vectors = matrix(batch.column("embedding"))
-        if not len(vectors):
-            continue
-        width = vectors.shape[1]
-        turned = _unit(vectors) @ _rotation(width)
-        for number, part in enumerate(_parts(width)):
-            reach = np.sqrt(_budget(part, width))
-            grid = turned[:, part][:, :GRID] / (2 * reach)
-            home = np.floor(grid).astype(np.int64)
-            for step in np.ndindex(*[2] * grid.shape[1]):
-                inside = np.flatnonzero(((grid - home <= 0.5 + _MARGIN) | (np.array(step) == 0)).all(axis=1))
-                cell = np.full(len(inside), number, np.int64)
-                for axis in range(grid.shape[1]):
-                    cell = cell * 65536 + home[inside, axis] - step[axis] + 32768
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(cell), batch.column("vec_id").take(pa.array(inside)), batch.column("embedding").take(pa.array(inside))],
-                    names=["cell", "vec_id", "embedding"],
-                )
+        if len(vectors):
+            codes = np.rint(vectors / np.abs(vectors).max(axis=1, keepdims=True) * _SCALE).astype(np.int16)
+            yield pa.RecordBatch.from_arrays([batch.column("vec_id"), pa.array([c.tobytes() for c in codes], pa.binary())], names=["vec_id", "code"])
+
+
+def _decode(codes: pa.ChunkedArray) -> np.ndarray:
+    """Unit vectors of the codes, rotated so that every component carries its share."""
+    parts = []
+    for chunk in codes.chunks:
+        if len(chunk):
+            values = np.frombuffer(b"".join(chunk.to_pylist()), np.int16).reshape(len(chunk), -1)
+            parts.append((_unit(values.astype(float)) @ _rotation(values.shape[1])).astype(np.float32))
+    return np.concatenate(parts)
 
 
 def merge(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -95,67 +78,62 @@ def merge(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray
             labels = labels[labels]
 
 
-def _within_reach(near: np.ndarray, rows: np.ndarray, columns: np.ndarray, axis: int, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Groups of rows, each with all columns that can be near them.
-
-    Rows are cut into strips along one component after the other, and a strip keeps the columns within reach of it. All
-    pairs are left only where few remain or no component is left.
-    """
-    if not len(rows) or not len(columns):
-        return
-    if len(rows) * len(columns) <= TILE_PAIRS:
-        yield rows, columns
-    elif axis >= near.shape[1]:
-        step = max(TILE_PAIRS // len(columns), 1)
-        yield from ((rows[at : at + step], columns) for at in range(0, len(rows), step))
-    else:
-        rows, columns = rows[np.argsort(near[rows, axis])], columns[np.argsort(near[columns, axis])]
-        places = near[columns, axis]
-        for strip in np.array_split(rows, STRIPS):
-            if len(strip):
-                low, high = near[strip[0], axis] - reach, near[strip[-1], axis] + reach
-                yield from _within_reach(near, strip, columns[np.searchsorted(places, low) : np.searchsorted(places, high, "right")], axis + 1, reach)
+def _alike(unit: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of a row and a column whose heads allow for a link, each pair once."""
+    cut = int(np.ceil(unit.shape[1] * HEAD))
+    heads = np.hstack([unit[:, :cut], np.sqrt((unit[:, cut:] ** 2).sum(axis=1, keepdims=True))])
+    same = rows is columns
+    for at in range(0, len(rows), TILE[0]):
+        tile = heads[rows[at : at + TILE[0]]]
+        for start in range(at if same else 0, len(columns), TILE[1]):
+            others = heads[columns[start : start + TILE[1]]]
+            i, j = np.divmod(np.flatnonzero(tile @ others.T >= SIMILARITY - _ROUNDING), len(others))
+            i, j = rows[at + i], columns[start + j]
+            yield (i[i < j], j[i < j]) if same else (i, j)
 
 
 def _compare(key: tuple, table: pa.Table) -> pa.Table:
-    """Links inside one chunk of a cell, or between two: how many each vector has, and the group it falls in."""
+    """Links inside one chunk, or between two: how many each vector has, and the group it falls in.
+
+    Pairs that the codes leave open come as ``vec_id`` and ``other``.
+    """
     table = table.sort_by("vec_id")
     ids, side = table.column("vec_id").to_numpy(), table.column("side").to_numpy()
-    unit = _unit(matrix(table.column("embedding")))
-    width, number = unit.shape[1], key[0].as_py() // 65536 ** min(GRID, _parts(unit.shape[1])[0].stop)
-    turned, parts = unit @ _rotation(width), _parts(width)
-    grid = np.stack([np.floor(turned[:, parts[number].start + i] / (2 * np.sqrt(_budget(parts[number], width)))) for i in range(min(GRID, parts[0].stop))], axis=1).astype(np.int64)
-    home = np.full(len(ids), number, np.int64)
-    for axis in range(grid.shape[1]):
-        home = home * 65536 + grid[:, axis] + 32768
-    near = turned[:, parts[number]]
-    # A product of these rows is a squared distance. Single precision will do, since what it lets through is checked again.
-    lengths, ones = (near * near).sum(axis=1)[:, None], np.ones((len(ids), 1))
-    left, right = np.hstack([-2 * near, lengths, ones]).astype(np.float32), np.hstack([near, ones, lengths]).astype(np.float32)
-    least = np.float32(_budget(parts[number], width) + 1e-5)
-    counts, labels = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    rows, columns = (np.flatnonzero(side == 0), np.flatnonzero(side == 1)) if side.any() else (np.arange(len(ids)),) * 2
-    for tile, others in _within_reach(near, rows, columns, GRID, np.sqrt(_budget(parts[number], width)) + _MARGIN):
-        i, j = np.divmod(np.flatnonzero(left[tile] @ right[others].T <= least), len(others))
-        i, j = tile[i], others[j]
-        if not side.any():
-            i, j = i[i < j], j[i < j]
+    unit = _decode(table.column("code"))
+    # A code is off by half a unit in each component at most, and a unit vector has no component above 1.
+    doubt = np.sqrt(unit.shape[1]) / _SCALE + _ROUNDING
+    counts, labels, open_pairs = np.zeros(len(ids), np.int64), np.arange(len(ids)), [np.zeros((2, 0), np.int64)]
+    rows = np.arange(len(ids))
+    for i, j in _alike(unit, *((rows, rows) if key[0] == key[1] else (rows[side == 0], rows[side == 1]))):
         for low in range(0, len(i), 65536):
             a, b = i[low : low + 65536], j[low : low + 65536]
-            linked = (unit[a] * unit[b]).sum(axis=1) >= SIMILARITY
+            cosine = np.einsum("ij,ij->i", unit[a], unit[b])
+            unsure = np.abs(cosine - SIMILARITY) <= doubt
+            open_pairs.append(np.stack([ids[a[unsure]], ids[b[unsure]]]))
+            linked = (cosine >= SIMILARITY) & ~unsure
             a, b = a[linked], b[linked]
-            apart = (turned[a] - turned[b]) ** 2
-            first = np.argmax([apart[:, p].sum(axis=1) <= _budget(p, width) for p in parts], axis=0) if len(a) else a
-            # The pair belongs to this cell if the cell has the smaller number of both along each axis.
-            smaller = np.full(len(a), number, np.int64)
-            for axis in range(grid.shape[1]):
-                smaller = smaller * 65536 + np.minimum(grid[a, axis], grid[b, axis]) + 32768
-            own = (first == number) & (smaller == key[0].as_py())
-            a, b = a[own], b[own]
-            counts += np.bincount(a, minlength=len(ids)) + np.bincount(b, minlength=len(ids))
-            labels = merge(labels, a, b)
-    linked = np.flatnonzero(counts)
-    return pa.table({"vec_id": ids[linked], "n_links": counts[linked], "root": ids[labels[linked]]})
+            if len(a):
+                np.add.at(counts, a, 1), np.add.at(counts, b, 1)
+                labels = merge(labels, a, b)
+    linked, (a, b) = np.flatnonzero(counts), np.concatenate(open_pairs, axis=1)
+    return pa.table({
+        "vec_id": np.concatenate([ids[linked], a]),
+        "n_links": np.concatenate([counts[linked], np.zeros(len(a), np.int64)]),
+        "root": np.concatenate([ids[labels[linked]], a]),
+        "other": pa.array(np.concatenate([np.zeros(len(linked), np.int64), b]), mask=np.arange(len(linked) + len(a)) < len(linked)),
+    })
+
+
+def _decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs whose vectors are linked, as a link of either end."""
+    for batch in batches:
+        if batch.num_rows:
+            linked = (_unit(matrix(batch.column("left"))) * _unit(matrix(batch.column("right")))).sum(axis=1) >= SIMILARITY
+            a, b = (batch.column(c).to_numpy()[linked] for c in ("vec_id", "other"))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([a, b])), pa.array(np.ones(2 * len(a), np.int64)), pa.array(np.tile(np.minimum(a, b), 2))],
+                names=["vec_id", "n_links", "root"],
+            )
 
 
 def similar_vector_groups(spark: SparkSession, table: DataFrame) -> DataFrame:
@@ -163,26 +141,28 @@ def similar_vector_groups(spark: SparkSession, table: DataFrame) -> DataFrame:
 
     ``n_links`` counts the other vectors linked directly, ``component_id`` is the smallest vec_id reachable by links, and
     ``kept`` marks the vector that has it. Vectors that are null, zero, not finite or have another number of components than
-    most link with nothing. Rows that repeat a vec_id count
-    once. Other columns are ignored. The driver holds the number of vectors per occupied grid cell; the cells are bounded
-    by the grid, not by the table.
+    most link with nothing. Rows that repeat a vec_id count once. Other columns are ignored.
     """
     scratch = Scratch(spark, "similar-vectors")
-    vectors = scratch.save(one_per_id(table), "vectors")
-    size, _ = common_shape(usable(vectors)) or (0, 0.0)
-    cells = usable(vectors).where(F.size("embedding") == size).mapInArrow(_cells, "cell long, vec_id long, embedding array<double>")
-    counts = {cell: n for cell, n in cells.groupBy("cell").count().collect() if n > CHUNK_ROWS}
-    chunks = F.lit(1)
-    if counts:
-        many = F.create_map(*(F.lit(x) for cell, n in counts.items() for x in (cell, -(-n // CHUNK_ROWS))))
-        chunks = F.coalesce(F.element_at(many, F.col("cell")), F.lit(1))
-    own = F.pmod(F.xxhash64("vec_id"), F.col("chunks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
+    # Kept in the type they came in, which takes half the room of doubles for most tables.
+    vectors = scratch.save(one_per_id(table).withColumn("embedding", F.col("embedding").cast(table.schema["embedding"].dataType)), "vectors")
+    whole = usable(vectors.withColumn("embedding", F.col("embedding").cast(DOUBLES)))
+    size, _ = common_shape(whole) or (1, 0.0)
+    whole = whole.where(F.size("embedding") == size)
+    chunks = max(LEAST_CHUNKS, -(-whole.count() // max(min(CHUNK_ROWS, CHUNK_VALUES // size), 1)))
+    own = F.pmod(F.xxhash64("vec_id"), F.lit(chunks)).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)))
     meetings = (
-        cells.withColumn("chunks", chunks.cast("int")).withColumn("own", own).withColumn("other", other)
-        .select("cell", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), (F.col("own") > F.col("other")).cast("int").alias("side"), "vec_id", "embedding")
+        whole.mapInArrow(_encode, "vec_id long, code binary").withColumn("own", own).withColumn("other", other)
+        .select(F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), (F.col("own") > F.col("other")).cast("int").alias("side"), "vec_id", "code")
     )
-    linked = scratch.save(meetings.groupBy("cell", "low", "high").applyInArrow(_compare, "vec_id long, n_links long, root long"), "linked")
+    found = scratch.save(meetings.groupBy("low", "high").applyInArrow(_compare, "vec_id long, n_links long, root long, other long"), "found")
+    left = whole.select("vec_id", F.col("embedding").alias("left"))
+    right = whole.select(F.col("vec_id").alias("other"), F.col("embedding").alias("right"))
+    undecided = found.where("other is not null").select("vec_id", "other").join(left, "vec_id").join(right, "other")
+    decided = undecided.mapInArrow(_decide, "vec_id long, n_links long, root long")
+    linked = scratch.save(found.where("other is null").select("vec_id", "n_links", "root").unionByName(decided), "linked")
+    scratch.drop("found")
     groups = connected_components(spark, linked.select(F.col("vec_id").alias("a"), F.col("root").alias("b")), scratch)
     counted = linked.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     return (

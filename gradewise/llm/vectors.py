@@ -12,8 +12,8 @@ DOUBLES = "array<double>"
 
 def one_per_id(table: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` as doubles, one row per vec_id: rows that repeat it count once, with the least vector."""
-    rows = table.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast(DOUBLES).alias("embedding"))
-    return rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    rows = table.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
+    return rows.groupBy("vec_id").agg(F.min("embedding").cast(DOUBLES).alias("embedding"))
 
 
 def usable(vectors: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Vector search and vector groups against comparing all pairs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gradewise.llm import similar_vectors as S
@@ -41,6 +42,28 @@ def test_groups(spark, vectors, monkeypatch):
     assert S.similar_vector_groups(spark, table(spark, useless)).count() == len(useless)
 
 
+def test_vectors_meet_as_codes_and_close_pairs_are_decided_on_the_vectors(spark):
+    """Made-up pairs at, just above and just below the threshold, closer to it than a code can tell."""
+    rows, want = [], []
+    for k, shift in enumerate((0, 1e-9, -1e-9, 1e-5, -1e-5, 1e-3, -1e-3)):
+        cosine = S.SIMILARITY + shift
+        a, b = np.zeros(32), np.zeros(32)
+        a[2 * k + 3], b[2 * k + 3], b[2 * k + 4] = 1, cosine, (1 - cosine**2) ** 0.5
+        rows += [(2 * k, a.tolist()), (2 * k + 1, (5 * b).tolist())]
+        if shift:
+            want += [(2 * k, int(shift > 0), 2 * k), (2 * k + 1, int(shift > 0), 2 * k + (shift < 0))]
+    doubles = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = S.similar_vector_groups(spark, doubles).where("vec_id > 1").select("vec_id", "n_links", "component_id")
+    assert sorted(map(tuple, found.collect())) == want
+
+
+def test_copies_of_a_vector_grow_with_chunks_only():
+    """A task gets a code of 16 bits a component, and all its vectors at once."""
+    batch = pa.RecordBatch.from_pydict({"vec_id": [1, 2], "embedding": [[0.5] * 64, [1.0] + [0.0] * 63]})
+    codes = pa.Table.from_batches(S._encode([batch]))
+    assert codes.num_rows == 2 and all(len(c) == 128 for c in codes["code"].to_pylist())
+
+
 def test_search(spark, vectors):
     rows, useless, points = vectors
     everything = table(spark, rows + rows[:3] + useless)
