@@ -102,6 +102,19 @@ def test_alerts_are_raised_withdrawn_and_raised_again(spark):
     assert _alerts(spark, base) == [(1, 20231, 3, 2.0), (1, 20232, 4, 0.0)]
 
 
+def test_alerts_keep_one_state_for_many_students(spark, monkeypatch):
+    """The same alerts whether students share a state or not, and no more states than buckets."""
+    monkeypatch.setattr(alerts, "BUCKETS", 2)
+    base = tempfile.mkdtemp(prefix="run-alerts-")
+    for day, grade in enumerate(("A", "B", "C", "D")):
+        _land(spark, f"{base}/landing", [_grade(20211 + day, grade if s % 2 else "B", day, student=s) for s in range(20)])
+    query = alerts.watch_grades(spark, f"{base}/landing", f"{base}/log", f"{base}/ck")
+    assert sorted(r.sid for r in alerts.grade_alerts(spark, f"{base}/log").collect()) == list(range(1, 20, 2))
+    states = spark.read.format("statestore").load(f"{base}/ck")
+    assert states.count() == 2
+    assert not query.isActive and spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_alerts_equal_sql(spark, odd_folder, small_folder):
     for folder in (small_folder, odd_folder):
         base = tempfile.mkdtemp(prefix="run-alerts-")
