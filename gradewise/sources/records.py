@@ -73,6 +73,9 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # marker becomes null. It is a control character that does not occur in text.
 CSV_READ_NULL = "\u0000"
 
+# Quoted line breaks keep a CSV file from being split, so a task reads a whole file: files hold no more rows than this.
+CSV_FILE_ROWS = 1_000_000
+
 _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -117,7 +120,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     opts = dict(_CSV_OPTIONS)
     opts.pop("mode")
     opts.pop("multiLine")
-    df.write.mode(mode).options(**opts).option("emptyValue", '""').option("nullValue", "").csv(path)
+    df.write.mode(mode).options(**opts).option("maxRecordsPerFile", CSV_FILE_ROWS).option("emptyValue", '""').option("nullValue", "").csv(path)
 
 
 def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 import pytest
 
 from helpers import spark_rows
-from gradewise.sources import factors, tables
+from gradewise.sources import factors, records, tables
 from gradewise.sources.records import RECORD_SCHEMA, read_grade_records, write_csv, write_json_lines
 
 AWKWARD = [
@@ -34,6 +34,15 @@ def test_csv_round_trip(spark, awkward):
     assert spark_rows(back) == spark_rows(awkward)
 
 
+def test_long_csv_exports_are_cut_into_files(spark, awkward, monkeypatch):
+    monkeypatch.setattr(records, "CSV_FILE_ROWS", 2)
+    path = tempfile.mkdtemp(prefix="run-csv-") + "/export"
+    write_csv(awkward.coalesce(1), path)
+    back = read_grade_records(spark, path, "csv")
+    assert len(back.inputFiles()) == 3
+    assert spark_rows(back) == spark_rows(awkward)
+
+
 def test_csv_with_swapped_columns_fails(spark, awkward):
     path = tempfile.mkdtemp(prefix="run-csv-") + "/swapped"
     first, second, *rest = awkward.columns
