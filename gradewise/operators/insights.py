@@ -142,20 +142,24 @@ def grade_cube(records: DataFrame, catalog: DataFrame) -> DataFrame:
 
     (department, level, semester, totalled, attempts, students, mean_score, f_share). ``totalled`` names the columns that a row sums over,
     which tells a total from the group of courses without a department. Records are summed per student and course
-    first, and each of the eight groupings per student next, so that distinct students are a plain count.
+    first, and each of the eight groupings per student next, so that distinct students are a plain count. All records of
+    a student are brought together once, and the eight groupings are made where they are.
     """
-    rows = _valid(records)
+    # Records without a student count for none, so they need not meet.
+    place = F.coalesce("sid", F.xxhash64("cid", "semester"))
+    rows = _valid(records).withColumn("place", place).repartition("place")
     score = grades.encode("grade")
-    sums = rows.groupBy("sid", "cid", "semester").agg(
+    sums = rows.groupBy("place", "sid", "cid", "semester").agg(
         F.count(F.lit(1)).alias("n"), F.sum(score).alias("total"), F.count(F.when(F.col("grade") == grades.FAIL, 1)).alias("fails")
     )
     courses = catalog.groupBy(F.col("course_id").alias("cid")).agg(F.max(F.struct("department", "level")).alias("c"))
-    joined = sums.join(courses, "cid", "left").select("sid", "semester", "n", "total", "fails", "c.department", "c.level")
+    joined = sums.join(courses, "cid", "left").select("place", "sid", "semester", "n", "total", "fails", "c.department", "c.level")
     kept = ["department", "level", "semester"]
-    groupings = [[F.col("sid"), *(F.col(c) for i, c in enumerate(kept) if mask >> i & 1)] for mask in range(8)]
-    names = F.concat_ws(",", *(F.when(F.grouping(c) == 1, F.lit(c)) for c in kept))
-    per_student = joined.groupingSets(groupings, "sid", *kept).agg(
-        names.alias("totalled"), F.sum("n").alias("n"), F.sum("total").alias("total"), F.sum("fails").alias("fails")
+    totals = [",".join(c for i, c in enumerate(kept) if mask >> i & 1) for mask in range(8)]
+    each = joined.withColumn("totalled", F.explode(F.array(*map(F.lit, totals))))
+    each = each.withColumns({c: F.when(~F.contains("totalled", F.lit(c)), F.col(c)) for c in kept})
+    per_student = each.groupBy("place", "sid", *kept, "totalled").agg(
+        F.sum("n").alias("n"), F.sum("total").alias("total"), F.sum("fails").alias("fails")
     )
     return per_student.groupBy(*kept, "totalled").agg(
         F.sum("n").alias("attempts"), F.count("sid").alias("students"),

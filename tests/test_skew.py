@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import assert_same
 from gradewise.functions.grades import LETTERS
@@ -71,3 +72,11 @@ def test_hot_keys_give_whole_results(frames, job, sql):
 def test_hot_course_pairs_whole(frames):
     records, con = frames
     assert_same(similarity.coenrollment(ratings.training_ratings(records)), con, insights_sql.COENROLLMENT_SQL)
+
+
+def test_grade_cube_moves_records_once(spark):
+    records = rename_id_columns(spark.createDataFrame(skewed_rows(), RECORD_SCHEMA))
+    catalog = spark.createDataFrame([(HOT_COURSE, "Law", 1)], "course_id long, department string, level int")
+    plan = insights.grade_cube(records, F.broadcast(catalog))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(place") == 1
+    assert "Exchange hashpartitioning(sid" not in plan
