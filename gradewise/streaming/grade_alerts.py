@@ -28,7 +28,7 @@ from gradewise.sources.records import RECORD_SCHEMA, rename_id_columns
 from gradewise.streaming.jobs import _run, _source
 
 LEAST_FALLS = 3
-# Groups of students that share a state. A stream keeps the number it was started with in its checkpoint's state.
+# Groups of students that share a state. With another number, a stream needs a new checkpoint.
 BUCKETS = 256
 
 _STATE_SCHEMA = "latest binary, changes bigint"
