@@ -13,24 +13,24 @@ Two documents are linked when their sets' Jaccard similarity is at least
 3. Pairs are confirmed on the full sets, in two passes: first each class against the
    smallest class of its tentative group, then every pair whose ends are still
    in different groups. So a group of n near copies costs about n comparisons, not n².
-4. Forms and templates make crowds: so many texts are alike that a linked pair need not stand next to each other in
-   any tree. Classes from crowds get longer signatures and are sorted in fresh orders, next to classes of other groups
-   only, round by round. How deep a class and its last neighbour agree tells how likely a partner was out of sight;
-   the class is done when the chance that all trees missed one is below MISS. Each round confirms the few most alike pairs of each class.
-
-A true pair is lost only if no tree puts it together. For a pair at the threshold, the chance is below MISS at any density, and
-below 0.0002 outside crowds. In a crowd whose texts are more than about two thirds alike without being linked,
-signatures cannot tell partners from others so well; there the chance can be higher for pairs close to the threshold.
+4. The forest looks at a bounded number of neighbours, so links between groups are then searched exactly. Two sets
+   that are similar enough share one of the first shingles of each, in any common order of all shingles. Rare shingles come
+   first, so few classes meet. Those that meet in different groups are compared by the parities of their sets,
+   which give a lower bound of how much two sets differ, and what that leaves is confirmed on the full sets.
+
+So no link between groups is lost, however crowded a region is. In a crowd of n texts that share rare shingles without being
+linked, the parities of all n² pairs are compared, in blocks of bounded size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradewise.llm.components import connected_components
@@ -48,8 +48,6 @@ LEAST_DEPTH = 2
 # Next neighbours in each tree whose signatures a class is compared with, and how many of the most alike are kept.
 NEIGHBOURS = 32
 BEST = 2
-# Chance to miss a linked pair above which a crowded class is searched again.
-MISS = 0.001
 # Pairs whose signatures agree in fewer of their SIGNATURE values are not confirmed. At the
 # similarity threshold 48 agree on average with a deviation of 3.5, so 28 is over five deviations off.
 LEAST_AGREEING = 28
@@ -58,20 +56,11 @@ _ODD = mix(np.arange(1, SIGNATURE + 1, dtype=np.uint64)) | np.uint64(1)
 _FLIP = mix(np.arange(1001, SIGNATURE + 1001, dtype=np.uint64))
 _SHORT = np.uint64(0xD6E8FEB86659FD93)
 
-# The second search: length of the signatures (a byte a value), trees a round, and values that a tree sorts by.
-CROWD_SIGNATURE = 1024
-CROWD_TREES = 64
-CROWD_DEPTH = 24
-# Pairs of each class that a round confirms, and the least similarity that signatures must show for that. At the
-# similarity threshold the estimate deviates by 0.02.
-CROWD_BEST = 3
-LEAST_ESTIMATE = 0.66
-# Rows carried over from one batch of a sorted run to the next.
-CROWD_TAIL = 1024
-
-_CROWD_ODD = mix(np.arange(2001, CROWD_SIGNATURE + 2001, dtype=np.uint64)) | np.uint64(1)
-_CROWD_FLIP = mix(np.arange(5001, CROWD_SIGNATURE + 5001, dtype=np.uint64))
-_TOGETHER = SIMILARITY_PERCENT / 100
+# Shingles counted at once, and the most that are known as frequent. They only order the search: it is exact in any order.
+COUNTED = 1 << 21
+FREQUENT = 1 << 18
+# Classes with a common shingle are compared in blocks of about this many.
+BLOCK = 2048
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -113,16 +102,31 @@ def signature(shingles: np.ndarray) -> bytes:
     return (mix(low) >> np.uint64(48)).astype(">u2").tobytes()
 
 
+def parities(shingles: np.ndarray) -> bytes:
+    """For each of at least 256 buckets, whether it holds an odd number of the shingles.
+
+    Two sets differ in at least as many shingles as their parities differ in bits. There are about four
+    to eight buckets a shingle, up to 65,536, always a power of two.
+    """
+    buckets = 1 << min(max(8, int(4 * len(shingles) - 1).bit_length()), 16)
+    held = np.bincount((shingles & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets)
+    return np.packbits((held & 1).astype(np.uint8)).tobytes()
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, prints, signs = [], [], []
+        sizes, prints, signs, odd = [], [], [], []
         for s in shingle_sets(batch.column("text")):
             sizes.append(len(s))
             prints.append(fingerprint(s))
             signs.append(signature(s) if len(s) else None)
+            odd.append(parities(s) if len(s) else None)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(signs, pa.binary())],
-            names=["doc_id", "text_hash", "n_shingles", "print", "signature"],
+            [
+                batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()),
+                pa.array(prints, pa.binary()), pa.array(signs, pa.binary()), pa.array(odd, pa.binary()),
+            ],
+            names=["doc_id", "text_hash", "n_shingles", "print", "signature", "parities"],
         )
 
 
@@ -137,11 +141,7 @@ def _best(rows: np.ndarray, alike: np.ndarray) -> np.ndarray:
 
 
 def _neighbours(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The most alike pairs of each row and those shortly before it in one sorted run of the forest.
-
-    A row whose last neighbour still agrees on the first values stands in a crowd and may have partners further away. It is
-    also returned alone.
-    """
+    """The most alike pairs of each row and those shortly before it in one sorted run of the forest."""
     kept = None
     for frame in frames:
         if not len(frame):
@@ -161,8 +161,6 @@ def _neighbours(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if not near.any():
                 break
             a, b = a[near], b[near]
-            if step == NEIGHBOURS:
-                yield pd.DataFrame({"a": prints[b], "b": None})
             agreeing = (values[b] == values[a]).sum(axis=1)
             enough = agreeing >= LEAST_AGREEING
             early.append(a[enough]), late.append(b[enough]), alike.append(agreeing[enough])
@@ -174,7 +172,7 @@ def _neighbours(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def search_forest(classes: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of fingerprints that some tree of the forest puts next to each other, and crowded classes: ``a`` alone.
+    """Pairs ``a``, ``b`` of fingerprints that some tree of the forest puts next to each other.
 
     The trees are cut into sorted ranges of similar size, whatever the values, so a crowded
     region spreads over tasks. A pair at a cut is met in the other trees. ``classes`` has ``print`` and ``signature``.
@@ -227,100 +225,174 @@ def _class_texts(docs: DataFrame, sketches: DataFrame, needed: DataFrame) -> Dat
     return rows.select("print", "text").mapInArrow(matching, "print binary, text string").dropDuplicates(["print"])
 
 
-def _crowd_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _different_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, np.ndarray]]:
+    """Fingerprint and shingles of each different set of a task's texts."""
+    seen = set()
     for batch in batches:
-        out = []
         for shingles in shingle_sets(batch.column("text")):
-            low = np.full(CROWD_SIGNATURE, np.iinfo(np.uint64).max)
-            for at in range(0, len(shingles), 1024):
-                for i in range(0, CROWD_SIGNATURE, 64):
-                    part = (shingles[None, at : at + 1024] ^ _CROWD_FLIP[i : i + 64, None]) * _CROWD_ODD[i : i + 64, None]
-                    np.minimum(low[i : i + 64], part.min(axis=1), out=low[i : i + 64])
-            out.append((mix(low) >> np.uint64(56)).astype(np.uint8).tobytes())
-        yield pa.RecordBatch.from_arrays([batch.column("print"), pa.array(out, pa.binary())], names=["print", "signature"])
-
-
-def _crowd_trees(turn: int) -> Callable:
-    """Every class once for each tree of a round, with the values that the tree sorts by and a bit of every value."""
+            name = fingerprint(shingles)
+            if name is not None and name not in seen:
+                seen.add(name)
+                yield name, shingles
+
+
+def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shingles that several sets of a run of texts hold, with the number of these sets."""
+
+    def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
+        shingles, n = np.unique(np.concatenate(sets), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(shingles[n > 1].view(np.int64)), pa.array(n[n > 1])], names=["shingle", "n"])
+
+    sets, size = [], 0
+    for _, shingles in _different_sets(batches):
+        sets.append(shingles)
+        size += len(shingles)
+        if size >= COUNTED:
+            yield counted(sets)
+            sets, size = [], 0
+    if sets:
+        yield counted(sets)
+
+
+def frequent_shingles(docs: DataFrame, scratch: Scratch) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent shingles, sorted, and about how many texts hold each; at most FREQUENT."""
+    counts = scratch.save(docs.select("text").mapInArrow(_repeated, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")), "counts")
+    levels = counts.groupBy(F.floor(F.log2("n")).alias("level")).count().orderBy(F.desc("level")).collect()
+    least, room = 64, FREQUENT
+    for row in levels:
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row["level"]
+    top = counts.where(F.floor(F.log2("n")) >= least).toPandas()
+    shingles, n = top["shingle"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
+    order = np.argsort(shingles)
+    return shingles[order], n[order]
+
+
+def _first_shingles(frequent: np.ndarray, counts: np.ndarray) -> Callable:
+    """The rarest shingles of each set, so many that two sets that are similar enough have one in common."""
+    frequent, counts = np.append(frequent, np.iinfo(np.uint64).max), np.append(counts, 0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(-1, CROWD_SIGNATURE)
-            bits = pa.array([b.tobytes() for b in np.packbits(values & 1, axis=1)], pa.binary())
-            for tree in range(CROWD_TREES):
-                order = np.random.default_rng([turn, tree]).choice(CROWD_SIGNATURE, CROWD_DEPTH, replace=False)
-                keys = pa.array([k.tobytes() for k in values[:, order]], pa.binary())
-                trees = pa.array(np.full(len(values), tree, np.int32))
-                yield pa.RecordBatch.from_arrays([trees, keys, batch.column("print"), batch.column("home"), bits], names=["tree", "key", "print", "home", "bits"])
+        sets = _different_sets(batches)
+        while some := list(islice(sets, 500)):
+            firsts = []
+            for _, shingles in some:
+                at = np.searchsorted(frequent, shingles)
+                often = np.where(frequent[at] == shingles, counts[at], 0)
+                shared = -(-SIMILARITY_PERCENT * len(shingles) // 100)
+                firsts.append(shingles[np.argsort(often, kind="stable")[: len(shingles) - shared + 1]].view(np.int64))
+            prints = pa.array([name for name, _ in some], pa.binary())
+            yield pa.RecordBatch.from_arrays([prints, pa.array(firsts, pa.list_(pa.int64()))], names=["print", "shingles"])
 
     return run
 
 
-def _strangers(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Compare each row with the NEIGHBOURS rows of other groups before it in one sorted run.
-
-    Returns the most alike pairs, seen from both ends, and for each row the logarithm of the chance that a partner
-    before it was out of sight. Nothing is known of what stood before the run, so its first rows count as if they had seen nothing.
-    """
-    kept = None
+def _folded(parity: bytes, size: int) -> np.ndarray:
+    """The parities of a set for fewer buckets."""
+    bits = np.frombuffer(parity, np.uint64)
+    while bits.nbytes > size:
+        bits = bits[: len(bits) // 2] ^ bits[len(bits) // 2 :]
+    return bits
+
+
+def _similar_in_block(block: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Pairs of different groups whose parities allow them to be linked, and how far apart they seem."""
+    prints, sizes, parity = block["print"].to_numpy(), block["n_shingles"].to_numpy(), block["parities"].to_numpy()
+    home, part = pd.factorize(block["home"])[0], block["part"].to_numpy()
+    within = block["low"].iat[0] == block["high"].iat[0]
+    length = np.array([len(p) for p in parity])
+    for size in np.unique(length):
+        # Sets that are similar enough have at most twice as many buckets.
+        others = np.flatnonzero((length == size) | (length == 2 * size))
+        table = np.stack([_folded(parity[i], size) for i in others])
+        for i in np.flatnonzero(length == size):
+            fits = (home[others] != home[i]) & ((length[others] > size) | (others > i))
+            if not within:
+                fits &= part[others] != part[i]
+            near = np.flatnonzero(fits)
+            if not len(near):
+                continue
+            differ = np.bitwise_count(table[near] ^ _folded(parity[i], size)).sum(axis=1, dtype=np.int64)
+            both = sizes[others[near]] + sizes[i]
+            keep = (100 + SIMILARITY_PERCENT) * differ <= (100 - SIMILARITY_PERCENT) * both
+            if keep.any():
+                yield pd.DataFrame({"a": prints[i], "b": prints[others[near[keep]]], "apart": differ[keep] / both[keep]})
+
+
+def _similar(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Apply ``_similar_in_block`` to each block of rows that are sorted by block."""
+    rest = None
     for frame in frames:
         if not len(frame):
             continue
-        fresh = len(frame)
-        frame = frame if kept is None else pd.concat([kept, frame], ignore_index=True)
-        tree, prints = frame["tree"].to_numpy(), frame["print"].to_numpy()
-        home = pd.factorize(frame["home"])[0]
-        values = np.frombuffer(b"".join(frame["key"]), np.uint8).reshape(len(frame), CROWD_DEPTH)
-        bits = np.frombuffer(b"".join(frame["bits"]), np.uint64).reshape(len(frame), -1)
-        opens = np.r_[True, (home[1:] != home[:-1]) | (tree[1:] != tree[:-1])]
-        run_start = np.flatnonzero(opens)[np.cumsum(opens) - 1]
-        rows = np.arange(len(frame) - fresh, len(frame))
-        last, missed, pairs = rows - 1, np.zeros(fresh), []
-        for step in range(NEIGHBOURS):
-            # Step over a run of rows from the same group.
-            same = (last >= 0) & (home[last] == home[rows]) & (tree[last] == tree[rows])
-            last = np.where(same, run_start[last] - 1, last)
-            there = (last >= 0) & (tree[last] == tree[rows])
-            # All before it in this tree was seen: a partner is found if it stands before the row rather than after it.
-            missed[(last >= 0) & ~there] = np.log(0.5)
-            a, b = last[there], rows[there]
-            alike = 1 - np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1) * (2 / CROWD_SIGNATURE)
-            if step == NEIGHBOURS - 1:
-                agree = np.cumprod(values[a] == values[b], axis=1).sum(axis=1)
-                missed[there] = np.log(1 - _TOGETHER ** (agree + 1.0))
-            enough = alike >= LEAST_ESTIMATE
-            pairs.append((a[enough], b[enough], alike[enough]))
-            last = np.where(there, last - 1, last)
-        a, b, alike = map(np.concatenate, zip(*pairs))
-        for one, other in ((a, b), (b, a)):
-            keep = _best(one, alike)
-            yield pd.DataFrame({"print": prints[one[keep]], "other": prints[other[keep]], "alike": alike[keep], "missed": 0.0})
-        yield pd.DataFrame({"print": prints[rows], "other": None, "alike": 0.0, "missed": missed})
-        kept = frame.iloc[-CROWD_TAIL:]
-
-
-def _search_crowds(spark: SparkSession, crowd: DataFrame, texts: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:
-    """``groups`` with those joined that a search in fresh orders links; ``crowd`` has the ``print`` of the classes to search."""
-    signed = texts.join(crowd, "print").mapInArrow(_crowd_signatures, "print binary, signature binary").withColumn("missed", F.lit(0.0))
-    crowd, turn = scratch.save(signed, "crowd-0"), 0
-    while not crowd.isEmpty():
-        turn += 1
-        homes = groups.select(F.col("node").alias("print"), F.col("component").alias("home"))
-        placed = crowd.join(homes, "print", "left").select("print", F.coalesce("home", "print").alias("home"), "signature")
-        rows = placed.mapInArrow(_crowd_trees(turn), "tree int, key binary, print binary, home binary, bits binary")
-        ordered = rows.repartitionByRange("tree", "key", "print").sortWithinPartitions("tree", "key", "print")
-        seen = scratch.save(ordered.mapInPandas(_strangers, "print binary, other binary, alike double, missed double"), f"seen-{turn}")
-        best = F.slice(F.sort_array(F.collect_set(F.when(F.col("other").isNotNull(), F.struct("alike", F.col("other").alias("b")))), False), 1, CROWD_BEST)
-        pairs = seen.where("other is not null").groupBy(F.col("print").alias("a")).agg(best.alias("best")).select("a", F.explode("best.b").alias("b"))
-        links = scratch.save(confirmed(_ordered_pairs(pairs), texts), f"links-{turn}")
+        frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
+        keys = frame[["shingle", "low", "high"]].to_numpy()
+        starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(axis=1)])
+        for begin, end in zip(starts[:-1], starts[1:]):
+            yield from _similar_in_block(frame.iloc[begin:end])
+        rest = frame.iloc[starts[-1] :]
+    if rest is not None:
+        yield from _similar_in_block(rest)
+
+
+def pairs_between_groups(docs: DataFrame, sketches: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:
+    """Pairs ``a``, ``b`` of classes in different groups, among them every linked one; ``home_a``, ``home_b`` and ``apart`` go with them."""
+    found = docs.select("text").mapInArrow(_first_shingles(*frequent_shingles(docs, scratch)), "print binary, shingles array<long>")
+    rows = found.select(F.xxhash64("print").alias("class"), F.explode("shingles").alias("shingle"))
+    same = Window.partitionBy("shingle")
+    met = rows.withColumn("several", F.min("class").over(same) != F.max("class").over(same)).where("several").select("class", "shingle").distinct()
+
+    classes = sketches.where("print is not null").groupBy("print").agg(F.min("n_shingles").alias("n_shingles"), F.min("parities").alias("parities"))
+    placed = classes.join(groups.select(F.col("node").alias("print"), F.col("component").alias("home")), "print", "left").select(
+        F.xxhash64("print").alias("class"), "print", F.coalesce("home", "print").alias("home"), "n_shingles", "parities"
+    )
+    placed = scratch.save(placed, "placed")
+    apart = (
+        met.join(placed.select("class", F.xxhash64("home").alias("group")), "class")
+        .withColumn("several", F.min("group").over(same) != F.max("group").over(same))
+        .withColumn("size", F.count("*").over(same)).withColumn("holders", F.bit_xor("class").over(same))
+        .where("several").select("class", "shingle", "size", "holders")
+    )
+    # Of shingles that the same classes hold, one is enough.
+    apart = scratch.save(apart, "met")
+    one = apart.groupBy("size", "holders").agg(F.min("shingle").alias("shingle")).select("shingle")
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    dealt = (
+        apart.join(one, "shingle", "left_semi").withColumn("part", F.pmod(F.xxhash64("class"), blocks).cast("int"))
+        .join(placed, "class")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .select("shingle", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "print", "home", "n_shingles", "parities")
+    )
+    ordered = dealt.repartition("shingle", "low", "high").sortWithinPartitions("shingle", "low", "high")
+    pairs = ordered.mapInPandas(_similar, "a binary, b binary, apart double")
+    return scratch.save(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "apart").distinct(), "between")
+
+
+def _different_homes(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose ends are in different groups, with these as ``home_a`` and ``home_b``."""
+    home = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"home_{end}"))
+    both = pairs.join(home("a"), "a", "left").join(home("b"), "b", "left")
+    return both.withColumn("home_a", F.coalesce("home_a", "a")).withColumn("home_b", F.coalesce("home_b", "b")).where("home_a <> home_b")
+
+
+def join_groups(spark: SparkSession, docs: DataFrame, sketches: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:
+    """``groups`` with those joined that any link connects.
+
+    The closest pair of each two groups is confirmed first, then all pairs whose ends are still in different groups.
+    """
+    pairs = pairs_between_groups(docs, sketches, groups, scratch)
+    if pairs.isEmpty():
+        return groups
+    texts = scratch.save(_class_texts(docs, sketches, pairs.select(F.explode(F.array("a", "b")).alias("print")).distinct()), "texts-between")
+    closest = _different_homes(pairs, groups).groupBy(F.least("home_a", "home_b"), F.greatest("home_a", "home_b")).agg(F.min_by(F.struct("a", "b"), "apart").alias("p"))
+    for turn in ("closest", "all"):
+        chosen = closest.select("p.a", "p.b") if turn == "closest" else _different_homes(pairs, groups).join(closest.select("p.a", "p.b"), ["a", "b"], "left_anti").select("a", "b")
+        links = scratch.save(confirmed(chosen, texts), f"links-{turn}")
         if not links.isEmpty():
             known = groups.select(F.col("component").alias("a"), F.col("node").alias("b"))
             groups = connected_components(spark, known.unionByName(links), scratch, f"joined-{turn}")
-        chance = seen.where("other is null").groupBy("print").agg(F.sum("missed").alias("more"))
-        left = crowd.join(chance, "print").select("print", "signature", (F.col("missed") + F.col("more")).alias("missed"))
-        crowd = scratch.save(left.where(F.col("missed") > float(np.log(MISS))), f"crowd-{turn}")
-        for name in (f"seen-{turn}", f"crowd-{turn - 1}"):
-            scratch.drop(name)
     return groups
 
 
@@ -341,12 +413,11 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     scratch = Scratch(spark, "near-duplicates")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = scratch.save(
-        docs.withColumn("text_hash", hash_of("text")).mapInArrow(_sketch, "doc_id long, text_hash long, n_shingles long, print binary, signature binary"), "sketches"
+        docs.withColumn("text_hash", hash_of("text")).mapInArrow(_sketch, "doc_id long, text_hash long, n_shingles long, print binary, signature binary, parities binary"), "sketches"
     )
     classes = sketches.where("print is not null").groupBy("print").agg(F.min("signature").alias("signature"))
-    found = scratch.save(search_forest(classes), "found")
-    pairs, crowd = scratch.save(_ordered_pairs(found.where("b is not null")), "pairs"), found.where("b is null").select(F.col("a").alias("print")).distinct()
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("print")).unionByName(crowd).distinct()
+    pairs = scratch.save(_ordered_pairs(search_forest(classes)), "pairs")
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("print")).distinct()
     texts = scratch.save(_class_texts(docs, sketches, needed), "texts")
 
     tentative = connected_components(spark, pairs, scratch, "tentative")
@@ -363,7 +434,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     links = confirmed(open_pairs, texts).unionByName(stars)
     groups = connected_components(spark, links, scratch, "groups")
 
-    groups = _search_crowds(spark, crowd, texts, groups, scratch)
+    groups = join_groups(spark, docs, sketches, groups, scratch)
 
     placed = sketches.select("doc_id", "text_hash", "n_shingles", "print").join(
         groups.withColumnRenamed("node", "print"), "print", "left"

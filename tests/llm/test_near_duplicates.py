@@ -4,6 +4,7 @@ import random
 
 from conftest import row, words
 
+from gradewise.llm import near_duplicates
 from gradewise.llm.near_duplicates import near_duplicate_groups
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, a string, b string, c string, d string"
@@ -58,3 +59,19 @@ def test_linked_pairs_in_a_crowd_of_similar_forms_are_found(spark):
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     groups = {row.doc_id: row.component_id for row in near_duplicate_groups(spark, docs).collect()}
     assert groups == {i: i % 1500 for i in range(1600)}
+
+
+def test_links_that_the_forest_does_not_see_are_found(spark, monkeypatch):
+    r, texts = random.Random(9), []
+    for base in range(30):
+        start = words(300 + base, r.choice([3, 12, 60, 400]))
+        for _ in range(5):
+            copy = list(start)
+            for _ in range(r.randrange(1 + len(copy) // 40 + 1)):
+                copy[r.randrange(len(copy))] = "edit%d" % r.randrange(1000)
+            texts.append((len(texts), " ".join(copy)))
+    docs = spark.createDataFrame([row(*t) for t in texts], SCHEMA)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 2)
+    search = near_duplicates.search_forest
+    monkeypatch.setattr(near_duplicates, "search_forest", lambda classes: search(classes).limit(0))
+    assert got(spark, docs) == brute(texts)
