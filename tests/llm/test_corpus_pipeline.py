@@ -8,6 +8,7 @@ from conftest import words
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
 
 import corpus_pipeline
+from gradewise.llm import near_duplicates
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -35,6 +36,14 @@ def test_a_repeated_doc_id_does_not_bring_copies_back(spark):
     assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(1, one), (5, other), (None, "alone"), (8, None), (8, "")]))
 
 
+def test_copies_that_the_forest_does_not_see_are_dropped(spark, monkeypatch):
+    docs = [(10 * i + k, " ".join(words(i, 60) + [f"end{k}"]), "en", "s", 0) for i in range(20) for k in range(3)]
+    search = near_duplicates.search_forest
+    monkeypatch.setattr(near_duplicates, "search_forest", lambda classes: search(classes).limit(0))
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(docs, SCHEMA), "").collect()
+    assert sorted(row.doc_id for row in kept) == [10 * i for i in range(20)]
+
+
 def test_run_on_odd_and_empty_tables(spark, odd_docs, tmp_path):
     rows = odd_docs.select("doc_id", "text", "lang", "source", "n_chars")
     rows.write.parquet(f"{tmp_path}/odd/documents.parquet")
