@@ -71,6 +71,17 @@ def test_factor_predictions_equal_model_transform(spark, fitted):
     assert joined.agg(F.max(F.abs(F.col("p") - F.col("q")))).first()[0] < 1e-4
 
 
+def test_students_factors_go_to_few_course_blocks_with_the_same_model(fitted):
+    assert M.als_estimator().getNumItemBlocks() <= 2
+    data = M.dealt(fitted.train).select(F.col("sid").cast("int"), F.col("cid").cast("int"), F.col("score").cast("float"))
+    other = M.als_estimator().setNumItemBlocks(10).fit(data)
+    both = fitted.als.transform(fitted.test).join(
+        other.transform(fitted.test).select("sid", "cid", "gpa", F.col("prediction").alias("p")), ["sid", "cid", "gpa"]
+    )
+    found = both.agg(F.count(F.lit(1)).alias("n"), F.max(F.abs(F.col("prediction") - F.col("p"))).alias("apart")).first()
+    assert found["n"] > 1000 and found["apart"] < 0.01
+
+
 def test_unrolled_dot_equals_general_dot(spark):
     df = spark.createDataFrame([([0.5, 1.5, -2.0], [2.0, 0.25, 1.0]), ([1.0], [1.0, 2.0]), (None, [1.0])], "u array<float>, v array<float>")
     got = df.select(dot("u", "v", 3).alias("a"), dot("u", "v").alias("b")).collect()
