@@ -9,9 +9,8 @@ taken then follows from a seeded hash.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from gradewise.session import Scratch
 
@@ -26,10 +25,9 @@ BUCKET_ROWS = 1000
 SEARCH_WORDS = 50_000
 
 
-@F.pandas_udf(LongType())
-def word_count(texts: pd.Series) -> pd.Series:
+def word_count(text: str) -> Column:
     """Words separated by spaces and the control characters tab to carriage return; 0 for null."""
-    return texts.map(lambda text: len(text.encode().split()) if text else 0).astype("int64")
+    return F.coalesce(F.regexp_count(F.col(text).cast("string"), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -128,7 +126,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame) -> DataFrame:
     together. Equal inputs give equal mixes, however they are partitioned. A task holds a source's lengths, not its documents.
     """
     scratch = Scratch(spark, "mix")
-    docs = docs.drop("size", "source_size", "target", "copies", "_place").withColumn("size", word_count(F.col("text").cast("string")))
+    docs = docs.drop("size", "source_size", "target", "copies", "_place").withColumn("size", word_count("text"))
     docs = docs.withColumn("source", F.col("source").cast("string")).withColumn("_place", F.xxhash64(F.lit(SEED), "doc_id", "text"))
     rows = scratch.save(docs.select("source", "size", F.col("_place").alias("place")), "rows")
     targets = source_targets(rows).withColumnRenamed("source", "_source")

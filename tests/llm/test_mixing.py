@@ -41,6 +41,13 @@ def test_mix(spark, odd_docs, no_docs):
     assert mix_sources(spark, odd_docs).count() == odd_docs.count()
 
 
+def test_words_are_counted_without_a_python_step_next_to_the_texts(spark, odd_docs, odd_texts):
+    mixed = mix_sources(spark, odd_docs)
+    assert "EvalPython" not in mixed._jdf.queryExecution().executedPlan().toString()
+    expected = [(i, len((text or "").encode().split())) for i, text in odd_texts]
+    assert sorted(map(str, ((r.doc_id, r.size) for r in mixed.collect()))) == sorted(map(str, expected))
+
+
 def test_budget_is_met_whenever_a_subset_can():
     for lengths, counts in (([3, 5, 9], [2, 1, 2]), ([4, 6], [3, 2]), ([7], [3])):
         sums = {sum(n * k for n, k in zip(lengths, ks)) for ks in product(*(range(c + 1) for c in counts))}
